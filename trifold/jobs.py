@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trifold.plans import genes as gn
 from trifold.plans import photos as ph
 from trifold.sources.tables import Tables
 
@@ -130,3 +131,115 @@ def late_photo_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per locality, photos uploaded more than 30 days after being taken."""
     t = Tables(spark, root)
     return ph.late_photo_arrivals(t.photos, t.places)
+
+
+# ---------------------------------------------------------------- genes
+
+
+def cancer_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cancer diagnosis token of each patient record."""
+    return gn.cancer_diagnoses(Tables(spark, root).patients)
+
+
+def cancer_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Patient records with at least one cancer diagnosis, with the first one."""
+    return gn.cancer_cohort(Tables(spark, root).patients)
+
+
+def active_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Expression readings counted as active."""
+    return gn.active_readings(Tables(spark, root).expression)
+
+
+def cancer_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per cancer type, diagnosis and active gene-42 reading pairs."""
+    t = Tables(spark, root)
+    return gn.cancer_type_counts(t.patients, t.expression)
+
+
+def distinct_cancer_patient_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per cancer type, distinct patients with an active gene-42 reading."""
+    t = Tables(spark, root)
+    return gn.distinct_cancer_patient_counts(t.patients, t.expression)
+
+
+def cancer_gene_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per cancer type and gene, diagnosis and active reading pairs."""
+    t = Tables(spark, root)
+    return gn.cancer_gene_activity(t.patients, t.expression)
+
+
+def expression_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Expression readings the gene jobs cannot use, with reasons."""
+    t = Tables(spark, root)
+    return gn.expression_quarantine(t.expression, t.patients)
+
+
+def orphan_expression_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Expression patient ids matching no patient record."""
+    t = Tables(spark, root)
+    return gn.orphan_expression_patients(t.expression, t.patients)
+
+
+def patient_gene_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Each cancer patient record's basket of distinct active genes."""
+    t = Tables(spark, root)
+    return gn.patient_gene_baskets(t.patients, t.expression)
+
+
+def frequent_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Genes active in at least 30% of cancer patients' baskets."""
+    t = Tables(spark, root)
+    return gn.frequent_genes(t.patients, t.expression)
+
+
+def frequent_gene_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Gene sets of size one and two in at least 30% of cancer baskets."""
+    t = Tables(spark, root)
+    return gn.frequent_gene_sets(t.patients, t.expression).select("items", "support")
+
+
+def frequent_gene_sets_deep(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent gene sets of every size, level by level until a level is empty."""
+    t = Tables(spark, root)
+    return gn.frequent_gene_sets(t.patients, t.expression, max_size=None)
+
+
+def gene_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Confident association rules among frequent gene sets of cancer patients."""
+    t = Tables(spark, root)
+    return gn.gene_association_rules(gn.frequent_gene_sets(t.patients, t.expression))
+
+
+def itemset_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent gene sets as ``support⇥gene⇥gene`` text lines."""
+    t = Tables(spark, root)
+    return gn.itemset_lines(gn.frequent_gene_sets(t.patients, t.expression))
+
+
+def rule_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Gene association rules as ``lhs⇥rhs⇥confidence`` text lines."""
+    t = Tables(spark, root)
+    return gn.rule_lines(gn.gene_association_rules(gn.frequent_gene_sets(t.patients, t.expression)))
+
+
+def rules_by_cancer_type(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent gene pairs and confident rules within each cancer type."""
+    t = Tables(spark, root)
+    return gn.rules_by_cancer_type(t.patients, t.expression)
+
+
+def itemset_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Association rules from the stored table of gene sets."""
+    return gn.itemset_rules(Tables(spark, root).gene_itemsets)
+
+
+def itemset_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Every antecedent/consequent split of each stored gene set."""
+    return gn.itemset_splits(Tables(spark, root).gene_itemsets)
+
+
+def itemset_support(spark: SparkSession, root: str) -> DataFrame:
+    """Support of each stored gene set recounted over current cancer baskets."""
+    t = Tables(spark, root)
+    return gn.itemset_support(t.gene_itemsets, t.patients, t.expression)
