@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import photos as ph
 from trifold.sources.tables import Tables
@@ -243,3 +244,121 @@ def itemset_support(spark: SparkSession, root: str) -> DataFrame:
     """Support of each stored gene set recounted over current cancer baskets."""
     t = Tables(spark, root)
     return gn.itemset_support(t.gene_itemsets, t.patients, t.expression)
+
+
+# ---------------------------------------------------------------- cytometry
+
+
+def sample_researchers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per researcher named on each sample."""
+    return cy.sample_researchers(Tables(spark, root).experiments)
+
+
+def researcher_measurement_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid measurements credited to every researcher of their sample."""
+    t = Tables(spark, root)
+    return cy.researcher_measurement_counts(t.measurements, t.experiments)
+
+
+def measurement_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Measurement records the cytometry jobs cannot use, with reasons."""
+    return cy.measurement_quarantine(Tables(spark, root).measurements)
+
+
+def marker_features(spark: SparkSession, root: str) -> DataFrame:
+    """Gated records with their first 14 markers as a feature vector."""
+    return cy.marker_features(Tables(spark, root).measurements, dimensions=14)
+
+
+def sample_marker_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, gated events and the mean of each marker."""
+    return cy.sample_marker_summary(Tables(spark, root).measurements)
+
+
+def orphan_measurement_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Measurement sample ids with no metadata record."""
+    t = Tables(spark, root)
+    return cy.orphan_measurement_samples(t.measurements, t.experiments)
+
+
+def cluster_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Ten rounds of k-means from the stored centres."""
+    t = Tables(spark, root)
+    return cy.cluster_measurements(t.measurements, t.centroids)
+
+
+def cluster_measurements_random_init(spark: SparkSession, root: str) -> DataFrame:
+    """k-means with five centres drawn at random in the unit cube."""
+    return cy.cluster_measurements_random_init(Tables(spark, root).measurements)
+
+
+def recluster_without_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Trim each cluster's farthest tenth, then k-means from the same centres."""
+    t = Tables(spark, root)
+    return cy.recluster_without_outliers(t.measurements, t.centroids)
+
+
+def cluster_then_trim(spark: SparkSession, root: str) -> DataFrame:
+    """k-means, then outlier trimming and re-clustering from its result."""
+    t = Tables(spark, root)
+    return cy.cluster_then_trim(t.measurements, t.centroids)
+
+
+def measurement_cluster_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid measurement with its nearest stored centre."""
+    t = Tables(spark, root)
+    return cy.measurement_cluster_assignment(t.measurements, t.centroids)
+
+
+def centroid_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Live sizes of the stored centres."""
+    t = Tables(spark, root)
+    return cy.centroid_sizes(t.measurements, t.centroids)
+
+
+def trimmed_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements surviving outlier trimming against the stored centres."""
+    t = Tables(spark, root)
+    return cy.trimmed_measurements(t.measurements, t.centroids)
+
+
+def cluster_means_one_round(spark: SparkSession, root: str) -> DataFrame:
+    """One k-means update from the stored centres."""
+    t = Tables(spark, root)
+    return cy.cluster_means_one_round(t.measurements, t.centroids)
+
+
+def centroid_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The clustering result as tab-separated centroid lines."""
+    t = Tables(spark, root)
+    return cy.centroid_lines(cy.cluster_measurements(t.measurements, t.centroids))
+
+
+def kmeans_cost_per_round(spark: SparkSession, root: str) -> DataFrame:
+    """k-means cost and surviving centres per round."""
+    t = Tables(spark, root)
+    return cy.kmeans_cost_per_round(t.measurements, t.centroids)
+
+
+def kmeans_until_converged(spark: SparkSession, root: str) -> DataFrame:
+    """k-means until no point changes centre."""
+    t = Tables(spark, root)
+    return cy.kmeans_until_converged(t.measurements, t.centroids)
+
+
+def sample_cluster_composition(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each sample's points in each final cluster."""
+    t = Tables(spark, root)
+    return cy.sample_cluster_composition(t.measurements, t.centroids)
+
+
+def researcher_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per researcher, their samples' points per final cluster."""
+    t = Tables(spark, root)
+    return cy.researcher_cluster_counts(t.measurements, t.experiments, t.centroids)
+
+
+def approx_cluster_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched distance quantiles per stored centre."""
+    t = Tables(spark, root)
+    return cy.approx_cluster_distance_quantiles(t.measurements, t.centroids)
