@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import photos as ph
-from trifold.sources.tables import Tables
+from trifold.plans import upserts as up
+from trifold.session import fresh_state_path
+from trifold.sources.tables import Tables, table_path
+from trifold.streaming import queries as sq
 
 # ---------------------------------------------------------------- photos
 
@@ -362,3 +365,69 @@ def approx_cluster_distance_quantiles(spark: SparkSession, root: str) -> DataFra
     """Sketched distance quantiles per stored centre."""
     t = Tables(spark, root)
     return cy.approx_cluster_distance_quantiles(t.measurements, t.centroids)
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_top_localities(spark: SparkSession, root: str) -> DataFrame:
+    """Top 50 localities from a bounded-memory heavy-hitter summary."""
+    t = Tables(spark, root)
+    return ph.approx_top_localities(t.photos, t.places)
+
+
+def approx_locality_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each locality's frequent cleaned tags from per-locality summaries."""
+    t = Tables(spark, root)
+    return ph.approx_locality_tag_counts(t.photos, t.places)
+
+
+def approx_frequent_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Genes active in at least 30% of cancer baskets, estimated in one pass."""
+    t = Tables(spark, root)
+    return gn.approx_frequent_genes(t.patients, t.expression)
+
+
+# ---------------------------------------------------------------- streams and upserts
+
+
+def streaming_locality_photo_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Locality photo counts kept current over the photo table read as a stream."""
+    t = Tables(spark, root)
+    state = fresh_state_path(spark, "streaming_locality_photo_counts")
+    return sq.locality_photo_counts(spark, table_path(root, "photos"), t.places, state)
+
+
+def hourly_locality_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Photo records per locality and upload hour, maintained over a stream."""
+    t = Tables(spark, root)
+    state = fresh_state_path(spark, "hourly_locality_uploads")
+    return sq.hourly_locality_uploads(spark, table_path(root, "photos"), t.places, state)
+
+
+def streaming_cancer_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Cancer type counts kept current over the readings read as a stream."""
+    t = Tables(spark, root)
+    state = fresh_state_path(spark, "streaming_cancer_type_counts")
+    return sq.cancer_type_counts(spark, table_path(root, "expression"), t.patients, state)
+
+
+def streaming_researcher_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Researcher measurement counts kept current over a measurement stream."""
+    t = Tables(spark, root)
+    state = fresh_state_path(spark, "streaming_researcher_counts")
+    return sq.researcher_counts(spark, table_path(root, "measurements"), t.experiments, state)
+
+
+def streaming_top_locality_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The top-locality tag report, republished after every batch of a photo stream."""
+    t = Tables(spark, root)
+    state = fresh_state_path(spark, "streaming_top_locality_tags")
+    return sq.top_locality_tags(spark, table_path(root, "photos"), t.places, state)
+
+
+def locality_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """A locality count table maintained by merging daily photo batches."""
+    t = Tables(spark, root)
+    table = fresh_state_path(spark, "locality_counts_upsert")
+    return up.merge_daily_batches(spark, t.photos, t.places, table)

@@ -265,3 +265,21 @@ def rule_lines(rules: DataFrame) -> DataFrame:
 
     line = F.concat_ws("\t", side("antecedent"), side("consequent"), F.col("confidence").cast("string"))
     return rules.select("antecedent", "consequent", line.alias("line"))
+
+
+def approx_frequent_genes(
+    patients: DataFrame, expression: DataFrame, min_support: float = MIN_SUPPORT, relative_error: float = 0.005
+) -> DataFrame:
+    """Genes in at least ``min_support`` of cohort baskets, estimated in one pass.
+
+    Every estimate is at most the true support and at least the true support
+    minus ``relative_error * N``; genes whose estimate reaches
+    ``(min_support - relative_error) * N`` are reported, so every truly
+    frequent gene appears.
+    """
+    from trifold.operators.sketches import basket_item_estimates
+
+    baskets = patient_gene_baskets(patients, expression).select("genes")
+    est = basket_item_estimates(baskets, "genes", relative_error)
+    floor = (F.lit(float(min_support)) - F.lit(float(relative_error))) * F.col("baskets").cast("double")
+    return est.where(F.col("est").cast("double") >= floor).select(F.col("item").alias("gene_id"), "est")

@@ -376,3 +376,44 @@ def tag_report_lines(report: DataFrame) -> DataFrame:
     )
     line = F.concat_ws("\t", F.col("locality"), F.col("n").cast("string"), tags)
     return report.select("rank", line.alias("line"))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_top_localities(
+    photos: DataFrame, places: DataFrame, k: int = TOP_LOCALITIES, relative_error: float = 0.0005
+) -> DataFrame:
+    """The ``k`` most photographed localities from a heavy-hitter summary.
+
+    Each task keeps ``1 / relative_error`` counters whatever the number of
+    localities; every estimate is within ``relative_error`` times the number
+    of credited photos below the true count.
+    """
+    from trifold.operators.sketches import counters_for, misra_gries
+
+    located = photos.join(place_localities(places), "place_id").select("locality")
+    est = misra_gries(located, "locality", counters_for(relative_error))
+    return top_k(est, [F.desc("est"), F.asc("locality")], k).select("rank", "locality", "est")
+
+
+def approx_locality_tag_counts(
+    photos: DataFrame, places: DataFrame, relative_error: float = 0.001, report_share: float = 0.005
+) -> DataFrame:
+    """Each locality's frequent cleaned tags with estimated counts.
+
+    Per-locality summaries keep ``1 / relative_error`` counters; a tag is
+    reported when its estimate reaches ``report_share`` of the locality's
+    tag occurrences.
+    """
+    from trifold.operators.sketches import counters_for, misra_gries
+
+    localities = place_localities(places)
+    tokens = photos.join(localities, "place_id").select(
+        "locality", F.explode(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag")
+    )
+    tokens = _drop_locality_words(tokens)
+    est = misra_gries(tokens, "tag", counters_for(relative_error), group_cols=["locality"])
+    return est.where(F.col("est").cast("double") >= F.lit(report_share) * F.col("total").cast("double")).select(
+        "locality", "tag", "est"
+    )
