@@ -90,27 +90,62 @@ def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def nearest(features: Column, centres: list[Centre]) -> Column:
-    """Struct of the nearest centre: ``distance, cluster_id, n, sq``.
+# Above this many centre coordinates the distance is evaluated with array
+# functions instead of unrolled arithmetic, to keep generated code small.
+_UNROLL_LIMIT = 512
+
+
+def _double(x: float) -> str:
+    return f"{float(x)!r}D"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def nearest_sql(features: str, centres: list[Centre]) -> str:
+    """SQL for the nearest centre struct: ``distance, cluster_id, n, sq``.
 
     Ties in distance go to the smallest cluster id in string order, because
-    ``array_min`` compares the struct field by field.
+    structs compare field by field. With few centres the squared distances
+    are unrolled into plain arithmetic over literal coordinates, which stays
+    inside whole-stage code generation; with many, a literal array of
+    centres is scanned with ``transform``. The expression is handed to Spark
+    as one SQL string, so building it costs one call however many centres
+    there are.
     """
-    options = F.transform(
-        _centres_literal(centres),
-        lambda c: F.struct(
-            F.sqrt(squared_distance(features, c["center"])).alias("distance"),
-            c["cluster_id"].alias("cluster_id"),
-            c["n"].alias("n"),
-            squared_distance(features, c["center"]).alias("sq"),
-        ),
+    d = len(centres[0].center)
+    f = f"`{features}`"
+    if len(centres) * d <= _UNROLL_LIMIT:
+        options = []
+        for c in centres:
+            terms = [f"({f}[{i}] - {_double(x)}) * ({f}[{i}] - {_double(x)})" for i, x in enumerate(c.center)]
+            sq = " + ".join(terms)
+            options.append(
+                f"named_struct('distance', sqrt({sq}), 'cluster_id', {_text(c.cluster_id)}, "
+                f"'n', CAST({int(c.n)} AS BIGINT), 'sq', {sq})"
+            )
+        return options[0] if len(options) == 1 else "least(" + ", ".join(options) + ")"
+    items = ", ".join(
+        f"named_struct('cluster_id', {_text(c.cluster_id)}, 'n', CAST({int(c.n)} AS BIGINT), "
+        f"'center', array({', '.join(_double(x) for x in c.center)}))"
+        for c in centres
+    )
+    sq = f"aggregate(zip_with({f}, c.center, (x, y) -> (x - y) * (x - y)), 0D, (acc, v) -> acc + v)"
+    return (
+        f"array_min(transform(array({items}), c -> named_struct('distance', sqrt({sq}), "
+        f"'cluster_id', c.cluster_id, 'n', c.n, 'sq', {sq})))"
     )
-    return F.array_min(options)
+
+
+def nearest(features: str, centres: list[Centre]) -> Column:
+    """Column of the nearest centre struct (see :func:`nearest_sql`)."""
+    return F.expr(nearest_sql(features, centres))
 
 
 def assign(points: DataFrame, centres: list[Centre], features: str = "features") -> DataFrame:
     """Add ``cluster_id``, ``distance`` and ``stored_n`` (the centre's stored size)."""
-    best = nearest(F.col(features), centres)
+    best = nearest(features, centres)
     return (
         points.withColumn("_best", best)
         .withColumn("cluster_id", F.col("_best.cluster_id"))
@@ -131,7 +166,7 @@ def update(points: DataFrame, centres: list[Centre], features: str = "features")
     squared distances to the centres given.
     """
     d = len(centres[0].center)
-    best = nearest(F.col(features), centres)
+    best = nearest(features, centres)
     rows = (
         points.select(F.col(features), best.alias("b"))
         .groupBy(F.col("b.cluster_id").alias("cluster_id"))
@@ -145,7 +180,7 @@ def update(points: DataFrame, centres: list[Centre], features: str = "features")
 
 def sizes(points: DataFrame, centres: list[Centre], features: str = "features") -> tuple[list[Centre], float]:
     """Centres unchanged, with their live sizes; centres with no point are dropped."""
-    best = nearest(F.col(features), centres)
+    best = nearest(features, centres)
     rows = (
         points.select(best.alias("b"))
         .groupBy(F.col("b.cluster_id").alias("cluster_id"))
@@ -207,8 +242,8 @@ def kmeans_until_stable(
         current = moved
         rounds = 1
         while rounds < max_rounds:
-            before = nearest(F.col(features), previous)["cluster_id"]
-            after = nearest(F.col(features), current)
+            before = nearest(features, previous)["cluster_id"]
+            after = nearest(features, current)
             d = len(current[0].center)
             rows = (
                 persisted.select(F.col(features), after.alias("b"), (before != after["cluster_id"]).alias("moved"))
