@@ -34,5 +34,9 @@ def split_keep_interior(col: Column, delimiter: str) -> Column:
 
 
 def non_empty_tokens(col: Column) -> Column:
-    """Split on runs of white space and drop empty tokens."""
-    return F.filter(F.split(col, r"\s+"), lambda t: t != "")
+    """Split on runs of white space and drop empty tokens.
+
+    ``array_remove`` is compiled with the rest of the stage, unlike a
+    lambda ``filter``.
+    """
+    return F.array_remove(F.split(col, r"\s+"), "")

@@ -337,8 +337,10 @@ def top_locality_tags(
     localities = place_localities(places)
     if top is None:
         top = top_localities(counts_by_locality(photos, localities), k)
-    top = broadcast_bounded(top.select("rank", "locality", "n"))
-    top_places = broadcast_if_small(localities.join(top.select("locality"), "locality"))
+    # The ranked list (k rows) and the places credited to it are computed
+    # once and saved to the checkpoint folder; both are read twice below.
+    top = broadcast_bounded(top.select("rank", "locality", "n").checkpoint())
+    top_places = broadcast_if_small(localities.join(top.select("locality"), "locality").checkpoint())
     wanted = photos.join(top_places.select("place_id"), "place_id", "left_semi")
     per_place = _tag_counts_per_place(wanted)
     tag_counts = (
