@@ -209,3 +209,20 @@ def test_researcher_splitting(spark):
         ("t", 1, "ANN"), ("t", 2, "Ann"),
         ("v", 1, "A"), ("v", 2, ""),
     ]
+
+
+def test_quarantine_splits_are_complementary(spark):
+    from trifold.sources.tables import Tables
+
+    from conftest import sf_dir
+
+    t = Tables(spark, sf_dir("odd"))
+    assert gn.usable_readings(t.expression, t.patients).count() + gn.expression_quarantine(
+        t.expression, t.patients
+    ).count() == t.expression.count()
+    assert cy.usable_measurements(t.measurements).count() + cy.measurement_quarantine(
+        t.measurements
+    ).count() == t.measurements.count()
+    assert ph.usable_photos(t.photos, t.places).count() + ph.photo_quarantine(
+        t.photos, t.places
+    ).count() == t.photos.count()

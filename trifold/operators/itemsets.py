@@ -73,8 +73,11 @@ def frequent_itemsets(
     if max_size is not None and max_size < 1:
         raise ValueError(f"max_size must be at least 1, got {max_size}")
     g = list(group_cols)
-    basket_rows = baskets.select(*g, F.array_sort(F.array_distinct(F.col(items))).alias("basket")).where(
-        F.size("basket") > 0
+    # Baskets are read at every level; save them once to the checkpoint folder.
+    basket_rows = (
+        baskets.select(*g, F.array_sort(F.array_distinct(F.col(items))).alias("basket"))
+        .where(F.size("basket") > 0)
+        .checkpoint()
     )
     if g:
         totals: DataFrame | int = basket_totals(basket_rows, g).checkpoint()

@@ -70,6 +70,12 @@ def measurement_quarantine(measurements: DataFrame) -> DataFrame:
     )
 
 
+def usable_measurements(measurements: DataFrame) -> DataFrame:
+    """Records that pass every check of :func:`measurement_quarantine`."""
+    cols = list(DEFAULT_FEATURES)
+    return measurements.where(in_gate(F.col("fsc_a"), F.col("ssc_a")) & all_present(cols) & all_finite(cols))
+
+
 def marker_features(measurements: DataFrame, dimensions: int = 14) -> DataFrame:
     """Gated records with their selected markers present, as a feature array."""
     cols = feature_columns(dimensions)
@@ -213,9 +219,14 @@ def recluster_without_outliers(
 ) -> DataFrame:
     """Trim each cluster's farthest points (by stored size), then k-means from the same centres."""
     centres = load_centres(centroids)
-    assigned = cl.assign(cluster_points(measurements, dimensions), centres)
-    survivors = cl.trim_farthest(assigned, fraction, tie_cols=["sample_id"]).select("features")
-    run = cl.kmeans(survivors, centres, iterations)
+    # The trim reads the assigned points three times (histogram, kept bins,
+    # boundary bin); keep them for the duration of the run.
+    assigned = cl.assign(cluster_points(measurements, dimensions), centres).persist()
+    try:
+        survivors = cl.trim_farthest(assigned, fraction, tie_cols=["sample_id"]).select("features")
+        run = cl.kmeans(survivors, centres, iterations)
+    finally:
+        assigned.unpersist()
     return _result(measurements.sparkSession, run.centres)
 
 

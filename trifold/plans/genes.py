@@ -111,6 +111,14 @@ def expression_quarantine(expression: DataFrame, patients: DataFrame) -> DataFra
     )
 
 
+def usable_readings(expression: DataFrame, patients: DataFrame) -> DataFrame:
+    """Readings that pass every check of :func:`expression_quarantine`."""
+    known = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    return expression.where(
+        F.col("gene_id").isNotNull() & F.col("expression_value").isNotNull() & ~F.isnan("expression_value")
+    ).join(known, "patient_id", "left_semi")
+
+
 def orphan_expression_patients(expression: DataFrame, patients: DataFrame) -> DataFrame:
     """Expression patient ids with no patient record, and whether trimming would match one."""
     ids = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()

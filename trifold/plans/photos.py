@@ -246,9 +246,9 @@ def photo_quarantine(photos: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def valid_photos(photos: DataFrame, places: DataFrame) -> DataFrame:
-    """Photo records with a place that resolves to a locality, with that locality."""
-    return photos.join(place_localities(places), "place_id")
+def usable_photos(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Photo records that pass every check of :func:`photo_quarantine`, with their locality."""
+    return photos.join(place_localities(places), "place_id").where(year_word(F.col("date_taken")).isNotNull())
 
 
 def locality_alphabet_buckets(counts: DataFrame) -> DataFrame:

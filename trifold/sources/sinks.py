@@ -81,3 +81,9 @@ def write_centroids(result: DataFrame, path: str, single_file: bool = True) -> N
 def write_table(df: DataFrame, path: str) -> None:
     """A parquet table (for quarantined records and other row outputs)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def write_quarantine(usable: DataFrame, rejected: DataFrame, usable_path: str, rejected_path: str) -> None:
+    """Write the records a job can use and the rejected ones with their reasons."""
+    write_table(usable, usable_path)
+    write_table(rejected, rejected_path)
