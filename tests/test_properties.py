@@ -82,7 +82,7 @@ def test_trim_matches_sorting_with_copies(spark):
     assigned = cl.assign(df, centres)
     got = sorted(
         (r["cluster_id"], r["sample_id"], tuple(r["features"]))
-        for r in cl.trim_farthest(assigned, 0.1, tie_cols=["sample_id"]).collect()
+        for r in cl.trim_outliers(assigned, 0.1, tie_cols=["sample_id"]).collect()
     )
     rows = assigned.collect()
     want = []

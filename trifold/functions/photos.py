@@ -38,18 +38,27 @@ def four_digit_year(date_taken: Column) -> Column:
     return F.when(date_taken.rlike("^[0-9]{4}"), F.substring(date_taken, 1, 4))
 
 
+def tags_without_year(tags: Column, date_taken: Column) -> Column:
+    """Tag text with the photo's own year word removed, padded with spaces.
+
+    The year is the first four characters of ``date_taken``; each
+    space-delimited occurrence is replaced by one space, left to right
+    without overlap (``'2008 2008'`` keeps one). Null when ``date_taken`` has
+    fewer than four characters.
+    """
+    year = year_word(date_taken)
+    padded = F.concat(F.lit(" "), F.coalesce(tags, F.lit("")), F.lit(" "))
+    return F.replace(padded, F.concat(F.lit(" "), year, F.lit(" ")), F.lit(" "))
+
+
 def clean_tags(tags: Column, date_taken: Column) -> Column:
     """Array of cleaned tag tokens of one photo record, in order.
 
-    The photo's own year, as a space-delimited word, is removed once per
-    non-overlapping occurrence (``'2008 2008'`` keeps one); the rest is
+    The own year is removed (:func:`tags_without_year`), the rest is
     lower-cased, split on white space, and empty tokens are dropped. Null
     when ``date_taken`` has fewer than four characters.
     """
-    year = year_word(date_taken)
-    padded = F.concat(F.lit(" "), F.coalesce(tags, F.lit("")), F.lit(" "))
-    without_year = F.replace(padded, F.concat(F.lit(" "), year, F.lit(" ")), F.lit(" "))
-    return F.when(year.isNotNull(), non_empty_tokens(F.lower(without_year)))
+    return non_empty_tokens(F.lower(tags_without_year(tags, date_taken)))
 
 
 def locality_key(locality: Column) -> Column:

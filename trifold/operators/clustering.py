@@ -165,19 +165,34 @@ def update(points: DataFrame, centres: list[Centre], features: str = "features")
     Centres that attract no point are not returned. The cost is the sum of
     squared distances to the centres given.
     """
-    d = len(centres[0].center)
     best = nearest(features, centres)
-    rows = (
-        points.select(F.col(features), best.alias("b"))
-        .groupBy(F.col("b.cluster_id").alias("cluster_id"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("b.sq").alias("cost"), *_mean_aggs(features, d))
-        .collect()
+    assigned = points.select(F.col(features), best.alias("_b")).select(
+        F.col(features), F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.sq").alias("sq")
     )
-    new = [Centre(r["cluster_id"], int(r["n"]), tuple(float(r[f"_m{i}"]) for i in range(d))) for r in rows]
+    rows = cluster_means(assigned, features, len(centres[0].center), cost="sq").collect()
+    new = [Centre(r["cluster_id"], int(r["n"]), tuple(float(x) for x in r["center"])) for r in rows]
     cost = float(sum(r["cost"] for r in rows))
     return sorted(new, key=lambda c: c.cluster_id), cost
 
 
+def cluster_means(assigned: DataFrame, features: str = "features", dimensions: int | None = None, cost: str | None = None) -> DataFrame:
+    """Element-wise mean and size of each cluster's points: ``cluster_id, n, center``.
+
+    A cluster without points gives no row. With ``cost`` the sum of that
+    column is added as ``cost``.
+    """
+    if dimensions is None:
+        dimensions = assigned.select(F.size(features)).first()[0]
+    aggs = [F.count(F.lit(1)).alias("n"), *_mean_aggs(features, dimensions)]
+    if cost:
+        aggs.append(F.sum(cost).alias("cost"))
+    means = assigned.groupBy("cluster_id").agg(*aggs)
+    extra = ["cost"] if cost else []
+    return means.select(
+        "cluster_id", "n", F.array(*[F.col(f"_m{i}") for i in range(dimensions)]).alias("center"), *extra
+    )
+
+
 def sizes(points: DataFrame, centres: list[Centre], features: str = "features") -> tuple[list[Centre], float]:
     """Centres unchanged, with their live sizes; centres with no point are dropped."""
     best = nearest(features, centres)
@@ -282,7 +297,7 @@ _BINS_PER_OCTAVE = 64
 _ZERO_BIN = -(10**6)
 
 
-def trim_farthest(assigned: DataFrame, fraction: float, features: str = "features", tie_cols: list[str] | None = None) -> DataFrame:
+def trim_outliers(assigned: DataFrame, fraction: float, features: str = "features", tie_cols: list[str] | None = None) -> DataFrame:
     """Drop each cluster's ``floor(stored_n * fraction)`` farthest points.
 
     ``assigned`` carries ``cluster_id``, ``stored_n``, ``distance`` and the

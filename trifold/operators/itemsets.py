@@ -55,6 +55,48 @@ def _with_totals(df: DataFrame, totals: DataFrame | int, group_cols: list[str])
     return df.join(broadcast_if_small(totals), group_cols)
 
 
+def frequent_items(
+    baskets: DataFrame,
+    min_support: float,
+    group_cols: list[str] | tuple[str, ...] = (),
+    items: str = "items",
+    totals: DataFrame | int | None = None,
+) -> DataFrame:
+    """Items held by at least ``min_support`` of the (non-empty) baskets.
+
+    Returns ``group_cols..., item, support, n_baskets``. ``totals`` (the
+    number of baskets, or a table of it per group) is counted when not given.
+    """
+    min_support = check_support(min_support)
+    g = list(group_cols)
+    present = baskets.where(F.size(items) > 0)
+    if totals is None:
+        totals = basket_totals(present, g) if g else present.count()
+    counts = (
+        present.select(*g, F.explode(F.array_distinct(F.col(items))).alias("item"))
+        .groupBy(*g, "item")
+        .agg(F.count(F.lit(1)).alias("support"))
+    )
+    return _with_totals(counts, totals, g).where(_meets(F.col("support"), F.col("n_baskets"), min_support))
+
+
+def candidate_itemsets(frequent: DataFrame, k: int, group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Distinct size-``k`` unions of two frequent (k-1)-sets that share their first k-2 items.
+
+    Returns ``group_cols..., items``. Built with an equi-join on the shared
+    prefix, never a cross join of the whole table.
+    """
+    return _candidates(frequent, list(group_cols), k).select(*group_cols, F.col("cand").alias("items"))
+
+
+def union_levels(*levels: DataFrame) -> DataFrame:
+    """Bag union of the frequent sets of each size."""
+    result = levels[0]
+    for extra in levels[1:]:
+        result = result.unionByName(extra)
+    return result
+
+
 def frequent_itemsets(
     baskets: DataFrame,
     min_support: float,
@@ -86,8 +128,7 @@ def frequent_itemsets(
 
     singles = basket_rows.select(*g, "basket", F.explode("basket").alias("item"))
     level = (
-        _with_totals(singles.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("support")), totals, g)
-        .where(_meets(F.col("support"), F.col("n_baskets"), min_support))
+        frequent_items(basket_rows, min_support, g, "basket", totals)
         .select(*g, F.array("item").alias("items"), "support")
         .checkpoint()
     )
@@ -129,11 +170,7 @@ def frequent_itemsets(
         holders.unpersist()
         holders = next_holders
     holders.unpersist()
-
-    result = levels[0]
-    for extra in levels[1:]:
-        result = result.unionByName(extra)
-    return result.select(*g, "items", F.size("items").cast("int").alias("size"), "support")
+    return union_levels(*levels).select(*g, "items", F.size("items").cast("int").alias("size"), "support")
 
 
 def _candidates(level: DataFrame, g: list[str], k: int) -> DataFrame:
@@ -163,7 +200,8 @@ def rule_splits(sets: DataFrame, items: str = "items", carry: list[str] | tuple[
     antecedent when bit i of the split number is set. Both sides keep the
     set's item order. ``carry`` columns are passed through.
     """
-    distinct = sets.select(*carry, F.array_sort(F.array_distinct(F.col(items))).alias("whole"))
+    distinct = sets.select(*[c for c in carry if c != items], F.array_sort(F.array_distinct(F.col(items))).alias("whole"))
+    carry = [c for c in carry if c != items]
     sized = distinct.where(F.size("whole") >= 2)
     too_long = sized.where(F.size("whole") > MAX_SPLIT_ITEMS)
     if not too_long.isEmpty():
@@ -190,17 +228,39 @@ def association_rules(
     by an equi-join on the sorted item array; a rule whose antecedent is not
     in the table, or has support 0, is not formed.
     """
+    g = list(group_cols)
+    sets = itemsets.select(*g, F.array_sort(F.array_distinct(F.col(items))).alias("items"), F.col(support).alias("support"))
+    splits = rule_splits(sets, "items", carry=[*g, "support"])
+    return score_rules(splits, sets, min_confidence, g)
+
+
+def score_rules(
+    splits: DataFrame,
+    itemsets: DataFrame,
+    min_confidence: float,
+    group_cols: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
+    """Attach each antecedent's support and keep confident rules.
+
+    ``splits`` has ``antecedent, consequent, support`` (the whole set's
+    support); ``itemsets`` has ``items, support``. The antecedent is found by
+    an equi-join on the sorted item array; a missing antecedent, or one with
+    support 0, gives no rule. Confidence is ``support(S) / support(A)`` in
+    double precision.
+    """
     min_confidence = check_confidence(min_confidence)
     g = list(group_cols)
-    sets = itemsets.select(*g, F.array_sort(F.array_distinct(F.col(items))).alias("whole"), F.col(support).alias("set_support"))
-    splits = rule_splits(sets, "whole", carry=[*g, "set_support"])
-    antecedents = sets.select(*g, F.col("whole").alias("antecedent"), F.col("set_support").alias("antecedent_support"))
-    confidence = F.try_divide(F.col("set_support").cast("double"), F.col("antecedent_support").cast("double"))
+    antecedents = itemsets.select(
+        *g,
+        F.array_sort(F.array_distinct(F.col("items"))).alias("antecedent"),
+        F.col("support").alias("antecedent_support"),
+    )
+    confidence = F.try_divide(F.col("support").cast("double"), F.col("antecedent_support").cast("double"))
     return (
         splits.join(antecedents, [*g, "antecedent"])
         .withColumn("confidence", confidence)
         .where(F.col("confidence") >= F.lit(min_confidence))
-        .select(*g, "antecedent", "consequent", F.col("set_support").alias("support"), "confidence")
+        .select(*g, "antecedent", "consequent", "support", "confidence")
     )
 
 

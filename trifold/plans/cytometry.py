@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from trifold.functions.cytometry import (
     DEFAULT_FEATURES,
+    GATE_HIGH,
+    GATE_LOW,
     all_finite,
     all_present,
     feature_columns,
@@ -31,28 +33,52 @@ CENTRE_COORDINATES = ["ly6c", "cd11b", "sca1"]
 # ---------------------------------------------------------------- samples
 
 
-def sample_researchers(experiments: DataFrame) -> DataFrame:
+def explode_researchers(experiments: DataFrame) -> DataFrame:
     """One row per researcher named on a sample: ``sample_id, pos, researcher``."""
     return experiments.where(F.col("researchers").isNotNull()).select(
         "sample_id", F.posexplode(researcher_names(F.col("researchers"))).alias("pos", "researcher")
     ).select("sample_id", (F.col("pos") + 1).cast("int").alias("pos"), "researcher")
 
 
+def sample_researchers(experiments: DataFrame) -> DataFrame:
+    """One row per researcher named on a sample: ``sample_id, pos, researcher``."""
+    return explode_researchers(experiments)
+
+
+def gate_measurements(measurements: DataFrame, low: int = GATE_LOW, high: int = GATE_HIGH) -> DataFrame:
+    """Records whose forward and side scatter both lie in the inclusive gate."""
+    return measurements.where(in_gate(F.col("fsc_a"), F.col("ssc_a"), low, high))
+
+
+def select_markers(measurements: DataFrame, dimensions: int = 3) -> DataFrame:
+    """Add the selected markers as ``features``, dropping records missing one (NaN allowed).
+
+    Three dimensions select Ly6C, CD11b and SCA1; more select the first d
+    markers; d is clamped to 3..14.
+    """
+    cols = feature_columns(dimensions)
+    return measurements.where(all_present(cols)).withColumn("features", F.array(*[F.col(c) for c in cols]))
+
+
 def valid_measurements(measurements: DataFrame, dimensions: int = 3) -> DataFrame:
     """Records inside the scatter gate whose selected markers are present (NaN allowed)."""
-    cols = feature_columns(dimensions)
-    return measurements.where(in_gate(F.col("fsc_a"), F.col("ssc_a")) & all_present(cols))
+    return gate_measurements(measurements).where(all_present(feature_columns(dimensions)))
+
+
+def researcher_measurements(researchers: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Researcher rows joined to their samples' measurements, as ``researcher, weight``.
+
+    Measurements are counted per sample before the join, so the join sees
+    one row per sample however large (or skewed) the samples are.
+    """
+    per_sample = measurements.groupBy("sample_id").agg(F.count(F.lit(1)).alias("weight"))
+    return researchers.join(per_sample, "sample_id").select("researcher", "weight")
 
 
 def researcher_measurement_counts(measurements: DataFrame, experiments: DataFrame, dimensions: int = 3) -> DataFrame:
     """Valid measurements per researcher; every researcher on a sample gets its full count."""
-    per_sample = valid_measurements(measurements, dimensions).groupBy("sample_id").agg(F.count(F.lit(1)).alias("m"))
-    return (
-        sample_researchers(experiments)
-        .join(per_sample, "sample_id")
-        .groupBy("researcher")
-        .agg(F.sum("m").alias("n"))
-    )
+    pairs = researcher_measurements(explode_researchers(experiments), valid_measurements(measurements, dimensions))
+    return pairs.groupBy("researcher").agg(F.sum("weight").alias("n"))
 
 
 def measurement_quarantine(measurements: DataFrame) -> DataFrame:
@@ -78,9 +104,8 @@ def usable_measurements(measurements: DataFrame) -> DataFrame:
 
 def marker_features(measurements: DataFrame, dimensions: int = 14) -> DataFrame:
     """Gated records with their selected markers present, as a feature array."""
-    cols = feature_columns(dimensions)
-    return valid_measurements(measurements, dimensions).select(
-        "sample_id", "fsc_a", "ssc_a", F.array(*[F.col(c) for c in cols]).alias("features")
+    return select_markers(gate_measurements(measurements), dimensions).select(
+        "sample_id", "fsc_a", "ssc_a", "features"
     )
 
 
@@ -117,11 +142,42 @@ def orphan_measurement_samples(measurements: DataFrame, experiments: DataFrame)
 def cluster_points(measurements: DataFrame, dimensions: int = 3) -> DataFrame:
     """Points for clustering: gated records with finite selected markers, as ``features``."""
     cols = feature_columns(dimensions)
-    return measurements.where(in_gate(F.col("fsc_a"), F.col("ssc_a")) & all_finite(cols)).select(
-        "sample_id", F.array(*[F.col(c) for c in cols]).alias("features")
+    return (
+        select_markers(gate_measurements(measurements), dimensions)
+        .where(all_finite(cols))
+        .select("sample_id", "features")
     )
 
 
+def assign_clusters(points: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each point with its nearest centre: adds ``cluster_id``, ``distance``, ``stored_n``.
+
+    The k centres travel in the plan as literals, so this is a narrow
+    projection over the points: no join and no shuffle.
+    """
+    return cl.assign(points, load_centres(centroids))
+
+
+def cluster_sizes(points: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Live point counts of the given centres, which stay in place.
+
+    ``cluster_id, n, stored_n, center``; centres with no point are absent.
+    """
+    centres = load_centres(centroids)
+    counts = cl.assign(points, centres).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    stored = cl.centres_frame(points.sparkSession, centres).select(
+        "cluster_id", F.col("n").alias("stored_n"), "center"
+    )
+    # k rows, bounded by the number of centres.
+    return counts.join(F.broadcast(stored), "cluster_id").select("cluster_id", "n", "stored_n", "center")
+
+
+def random_centroids(spark, k: int = 5, dimensions: int = 3, seed: int = 0) -> DataFrame:
+    """``k`` centres with ids ``'1'..'k'``, size 0, coordinates uniform in [0, 1)."""
+    d = len(feature_columns(dimensions))
+    return cl.centres_frame(spark, cl.random_centres(k, d, seed))
+
+
 def load_centres(centroids: DataFrame, coordinates: list[str] | None = None) -> list[cl.Centre]:
     """Centres from a centroid table (k rows), validated.
 
@@ -177,28 +233,19 @@ def kmeans_until_converged(
 
 def measurement_cluster_assignment(measurements: DataFrame, centroids: DataFrame, dimensions: int = 3) -> DataFrame:
     """Every clustering point with its nearest given centre and distance."""
-    assigned = cl.assign(cluster_points(measurements, dimensions), load_centres(centroids))
+    assigned = assign_clusters(cluster_points(measurements, dimensions), centroids)
     return assigned.select("sample_id", "features", "cluster_id", "distance", "stored_n")
 
 
 def centroid_sizes(measurements: DataFrame, centroids: DataFrame, dimensions: int = 3) -> DataFrame:
     """Live point counts of the given centres, which stay in place."""
-    centres = load_centres(centroids)
-    counts = (
-        cl.assign(cluster_points(measurements, dimensions), centres)
-        .groupBy("cluster_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    stored = cl.centres_frame(measurements.sparkSession, centres).select(
-        "cluster_id", F.col("n").alias("stored_n"), "center"
-    )
-    return counts.join(F.broadcast(stored), "cluster_id").select("cluster_id", "n", "stored_n", "center")
+    return cluster_sizes(cluster_points(measurements, dimensions), centroids)
 
 
 def cluster_means_one_round(measurements: DataFrame, centroids: DataFrame, dimensions: int = 3) -> DataFrame:
     """One k-means update: mean and size of the points nearest each given centre."""
-    new, _ = cl.update(cluster_points(measurements, dimensions), load_centres(centroids))
-    return _result(measurements.sparkSession, new)
+    assigned = assign_clusters(cluster_points(measurements, dimensions), centroids)
+    return cl.cluster_means(assigned, dimensions=len(feature_columns(dimensions)))
 
 
 def trimmed_measurements(
@@ -206,7 +253,7 @@ def trimmed_measurements(
 ) -> DataFrame:
     """Points surviving the removal of each cluster's farthest ``fraction`` of its stored size."""
     assigned = cl.assign(cluster_points(measurements, dimensions), load_centres(centroids))
-    survivors = cl.trim_farthest(assigned, fraction, tie_cols=["sample_id"])
+    survivors = cl.trim_outliers(assigned, fraction, tie_cols=["sample_id"])
     return survivors.select("sample_id", "features", "cluster_id", "distance")
 
 
@@ -223,7 +270,7 @@ def recluster_without_outliers(
     # boundary bin); keep them for the duration of the run.
     assigned = cl.assign(cluster_points(measurements, dimensions), centres).persist()
     try:
-        survivors = cl.trim_farthest(assigned, fraction, tie_cols=["sample_id"]).select("features")
+        survivors = cl.trim_outliers(assigned, fraction, tie_cols=["sample_id"]).select("features")
         run = cl.kmeans(survivors, centres, iterations)
     finally:
         assigned.unpersist()

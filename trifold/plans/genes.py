@@ -16,6 +16,7 @@ from trifold.functions.genes import ACTIVE_THRESHOLD, CANCERS, cancer_tokens, is
 from trifold.operators.itemsets import (
     association_rules,
     containment_support,
+    frequent_items,
     frequent_itemsets,
     rule_splits,
 )
@@ -56,43 +57,51 @@ def _diagnosis_multiplicity(patients: DataFrame) -> DataFrame:
     return cancer_diagnoses(patients).groupBy("patient_id", "disease").agg(F.count(F.lit(1)).alias("dn"))
 
 
+def diagnoses_with_gene(diagnoses: DataFrame, active: DataFrame) -> DataFrame:
+    """Diagnosis rows paired with active readings of the same patient, as multiplicities.
+
+    Both sides are reduced to one row per (patient, key) first; the result
+    has ``disease, gene_id, pairs`` per patient, where ``pairs`` is the number
+    of (diagnosis row, reading row) pairs the full many-to-many join would
+    give.
+    """
+    d = diagnoses.groupBy("patient_id", "disease").agg(F.count(F.lit(1)).alias("dn"))
+    a = active.groupBy("patient_id", "gene_id").agg(F.count(F.lit(1)).alias("an"))
+    return d.join(a, "patient_id").select(
+        "patient_id", "disease", "gene_id", (F.col("dn") * F.col("an")).alias("pairs")
+    )
+
+
+def sum_by_key(df: DataFrame, key: str | list[str], weight: str, name: str = "n") -> DataFrame:
+    """Sum of ``weight`` per key (partial sums map-side, final sums after the shuffle)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(F.sum(weight).alias(name))
+
+
 def cancer_type_counts(
     patients: DataFrame, expression: DataFrame, gene: int = GENE, threshold: float = ACTIVE_THRESHOLD
 ) -> DataFrame:
     """Per cancer type, the number of (diagnosis, active reading of ``gene``) pairs."""
-    readings = active_readings(expression, threshold, gene).groupBy("patient_id").agg(F.count(F.lit(1)).alias("an"))
-    return (
-        _diagnosis_multiplicity(patients)
-        .join(readings, "patient_id")
-        .groupBy("disease")
-        .agg(F.sum(F.col("dn") * F.col("an")).alias("n"))
-    )
+    pairs = diagnoses_with_gene(cancer_diagnoses(patients), active_readings(expression, threshold, gene))
+    return sum_by_key(pairs, "disease", "pairs")
 
 
 def distinct_cancer_patient_counts(
     patients: DataFrame, expression: DataFrame, gene: int = GENE, threshold: float = ACTIVE_THRESHOLD
 ) -> DataFrame:
-    """Per cancer type, distinct patients with an active reading of ``gene``, and the bag count."""
-    readings = active_readings(expression, threshold, gene).groupBy("patient_id").agg(F.count(F.lit(1)).alias("an"))
-    return (
-        _diagnosis_multiplicity(patients)
-        .join(readings, "patient_id")
-        .groupBy("disease")
-        .agg(F.count(F.lit(1)).alias("patients"), F.sum(F.col("dn") * F.col("an")).alias("pairs"))
-    )
+    """Per cancer type, distinct patients with an active reading of ``gene``, and the bag count.
+
+    Each row of :func:`diagnoses_with_gene` is one (patient, disease) here,
+    so counting rows counts distinct patients.
+    """
+    pairs = diagnoses_with_gene(cancer_diagnoses(patients), active_readings(expression, threshold, gene))
+    return pairs.groupBy("disease").agg(F.count(F.lit(1)).alias("patients"), F.sum("pairs").alias("pairs"))
 
 
 def cancer_gene_activity(patients: DataFrame, expression: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """Per cancer type and gene: diagnosis-reading pairs and distinct patients."""
-    readings = (
-        active_readings(expression, threshold).groupBy("patient_id", "gene_id").agg(F.count(F.lit(1)).alias("an"))
-    )
-    return (
-        _diagnosis_multiplicity(patients)
-        .join(readings, "patient_id")
-        .groupBy("disease", "gene_id")
-        .agg(F.sum(F.col("dn") * F.col("an")).alias("n"), F.count(F.lit(1)).alias("patients"))
-    )
+    pairs = diagnoses_with_gene(cancer_diagnoses(patients), active_readings(expression, threshold))
+    return pairs.groupBy("disease", "gene_id").agg(F.sum("pairs").alias("n"), F.count(F.lit(1)).alias("patients"))
 
 
 def expression_quarantine(expression: DataFrame, patients: DataFrame) -> DataFrame:
@@ -141,16 +150,22 @@ def patient_gene_sets(expression: DataFrame, threshold: float = ACTIVE_THRESHOLD
     A basket is bounded by the gene panel, so collecting one per patient is
     safe; partial aggregation dedups repeated readings map-side.
     """
-    return (
-        active_readings(expression, threshold)
-        .groupBy("patient_id")
-        .agg(F.array_sort(F.collect_set("gene_id")).alias("genes"))
-    )
+    return build_baskets(active_readings(expression, threshold), "patient_id", "gene_id", "genes")
+
+
+def build_baskets(df: DataFrame, key: str, item: str, name: str = "items") -> DataFrame:
+    """Distinct items per key, ascending: ``key, name``."""
+    return df.groupBy(key).agg(F.array_sort(F.collect_set(item)).alias(name))
+
+
+def cohort_baskets(baskets: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Baskets of the cohort's records: one row per cohort record with a basket."""
+    return cohort.select("patient_id").join(baskets, "patient_id")
 
 
 def patient_gene_baskets(patients: DataFrame, expression: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """One basket per cancer-cohort record whose patient has an active reading."""
-    return cancer_cohort(patients).select("patient_id").join(patient_gene_sets(expression, threshold), "patient_id")
+    return cohort_baskets(patient_gene_sets(expression, threshold), cancer_cohort(patients))
 
 
 def frequent_genes(
@@ -158,12 +173,11 @@ def frequent_genes(
 ) -> DataFrame:
     """Genes in at least ``min_support`` of the cohort baskets: ``gene_id, support, fraction``."""
     baskets = patient_gene_baskets(patients, expression).select(F.col("genes").alias("items"))
-    sets = frequent_itemsets(baskets, min_support, max_size=1)
-    n = baskets.count()
-    return sets.select(
-        F.col("items")[0].alias("gene_id"),
+    items = frequent_items(baskets, min_support)
+    return items.select(
+        F.col("item").alias("gene_id"),
         "support",
-        (F.col("support").cast("double") / F.lit(float(n))).alias("fraction"),
+        (F.col("support").cast("double") / F.col("n_baskets").cast("double")).alias("fraction"),
     )
 
 

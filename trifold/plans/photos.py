@@ -18,6 +18,7 @@ from trifold.functions.photos import (
     four_digit_year,
     locality_key,
     locality_of,
+    tags_without_year,
     year_word,
 )
 from trifold.operators.joins import broadcast_bounded, broadcast_if_small
@@ -31,18 +32,25 @@ LATE_SECONDS = 30 * 24 * 3600
 # ---------------------------------------------------------------- gazetteer
 
 
+def resolve_locality(places: DataFrame) -> DataFrame:
+    """The locality of every gazetteer record that has one: ``place_id, locality``."""
+    return places.select(
+        "place_id", locality_of(F.col("place_type"), F.col("place_name")).alias("locality")
+    ).where(F.col("place_id").isNotNull() & F.col("locality").isNotNull())
+
+
 def place_localities(places: DataFrame) -> DataFrame:
     """One row per place id that gets a locality: ``place_id, locality``.
 
     A place id with several gazetteer records takes the smallest locality in
     byte order among those its records give.
     """
-    return (
-        places.select("place_id", locality_of(F.col("place_type"), F.col("place_name")).alias("locality"))
-        .where(F.col("place_id").isNotNull() & F.col("locality").isNotNull())
-        .groupBy("place_id")
-        .agg(F.min("locality").alias("locality"))
-    )
+    return resolve_locality(places).groupBy("place_id").agg(F.min("locality").alias("locality"))
+
+
+def locate_photos(photos: DataFrame, localities: DataFrame) -> DataFrame:
+    """Photos (or per-place aggregates) joined to their locality; unknown places drop out."""
+    return photos.join(localities, "place_id")
 
 
 def place_index(places: DataFrame) -> DataFrame:
@@ -92,17 +100,16 @@ def locality_photo_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
     Counts per place id, joins the (much smaller) place-to-locality table,
     then sums per locality name, merging place ids that share a name.
     """
-    return counts_by_locality(photos, place_localities(places))
+    return rollup_counts(photos, place_localities(places))
 
 
-def counts_by_locality(photos: DataFrame, localities: DataFrame) -> DataFrame:
-    """Photo records per locality, given a ``place_id, locality`` table."""
-    return (
-        _per_place(photos)
-        .join(localities, "place_id")
-        .groupBy("locality")
-        .agg(F.sum("n").alias("n"))
-    )
+def rollup_counts(photos: DataFrame, localities: DataFrame) -> DataFrame:
+    """Photo records per locality, given a ``place_id, locality`` table.
+
+    Counts per place id, then sums per locality name, merging place ids that
+    share a name.
+    """
+    return locate_photos(_per_place(photos), localities).groupBy("locality").agg(F.sum("n").alias("n"))
 
 
 def top_localities(counts: DataFrame, k: int = TOP_LOCALITIES) -> DataFrame:
@@ -268,6 +275,55 @@ def locality_alphabet_buckets(counts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- tags
 
 
+def drop_year_tag(photos: DataFrame) -> DataFrame:
+    """Replace ``tags`` by the text with the photo's own year word removed.
+
+    Rows whose ``date_taken`` has fewer than four characters get null tags:
+    they still count as photos but give no tag.
+    """
+    return photos.withColumn("tags", tags_without_year(F.col("tags"), F.col("date_taken")))
+
+
+def explode_tags(photos: DataFrame, keep: list[str] | tuple[str, ...] = ("place_id",)) -> DataFrame:
+    """One row per cleaned tag of each photo (``keep`` columns and ``tag``), repeats kept."""
+    return photos.select(*keep, F.explode(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag"))
+
+
+def drop_place_tags(tagged: DataFrame) -> DataFrame:
+    """Drop tags that are a substring of the letters-and-digits form of their locality."""
+    return tagged.where(F.instr(locality_key(F.col("locality")), F.col("tag")) == 0)
+
+
+def tag_frequencies(tagged: DataFrame, keys: list[str] | tuple[str, ...] = ("locality",), weight: str | None = None) -> DataFrame:
+    """Tag occurrences per key (repeats counted), or the sum of ``weight`` when given."""
+    agg = F.sum(weight) if weight else F.count(F.lit(1))
+    return tagged.groupBy(*keys, "tag").agg(agg.alias("n"))
+
+
+def ranked_tag_list(tag_counts: DataFrame, k: int = TOP_TAGS) -> DataFrame:
+    """Each locality's ``k`` commonest tags as an ordered ``array<struct<tag, n>>``.
+
+    ``row_number() <= k`` keeps at most k rows per locality before they are
+    gathered, so each list is bounded by k.
+    """
+    best = top_k_per_group(tag_counts, ["locality"], [F.desc("n"), F.asc("tag")], k, "tag_rank")
+    lists = best.groupBy("locality").agg(F.array_sort(F.collect_list(F.struct("tag_rank", "tag", "n"))).alias("ranked"))
+    return lists.select(
+        "locality",
+        F.transform("ranked", lambda r: F.struct(r["tag"].alias("tag"), r["n"].alias("n"))).alias("top_tags"),
+    )
+
+
+def restrict_to_top(localities: DataFrame, top: DataFrame) -> DataFrame:
+    """Places whose locality is in the ranked list (a broadcast semi-join on the name)."""
+    return localities.join(broadcast_bounded(top.select("locality")), "locality", "left_semi")
+
+
+def attach_top_tags(top: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every ranked locality with its tag list; null when it has none."""
+    return top.join(broadcast_bounded(lists), "locality", "left").select("rank", "locality", "n", "top_tags")
+
+
 def photo_tag_tokens(photos: DataFrame) -> DataFrame:
     """One row per cleaned tag occurrence: ``photo_id, place_id, pos, tag``."""
     tokens = photos.select(
@@ -279,14 +335,7 @@ def photo_tag_tokens(photos: DataFrame) -> DataFrame:
 
 
 def _tag_counts_per_place(photos: DataFrame) -> DataFrame:
-    tokens = photos.where(F.col("place_id").isNotNull()).select(
-        "place_id", F.explode(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag")
-    )
-    return tokens.groupBy("place_id", "tag").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _drop_locality_words(df: DataFrame) -> DataFrame:
-    return df.where(F.instr(locality_key(F.col("locality")), F.col("tag")) == 0)
+    return tag_frequencies(explode_tags(photos.where(F.col("place_id").isNotNull())), ["place_id"])
 
 
 def locality_tag_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
@@ -296,11 +345,8 @@ def locality_tag_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
     joined to the gazetteer and summed per (locality, tag).
     """
     per_place = _tag_counts_per_place(photos)
-    return (
-        _drop_locality_words(per_place.join(place_localities(places), "place_id"))
-        .groupBy("locality", "tag")
-        .agg(F.sum("n").alias("n"))
-    )
+    located = drop_place_tags(per_place.join(place_localities(places), "place_id"))
+    return tag_frequencies(located, ["locality"], weight="n")
 
 
 def top_tags_per_locality(tag_counts: DataFrame, k: int = TOP_TAGS) -> DataFrame:
@@ -311,10 +357,7 @@ def top_tags_per_locality(tag_counts: DataFrame, k: int = TOP_TAGS) -> DataFrame
 
 def global_tag_counts(photos: DataFrame) -> DataFrame:
     """Every cleaned tag over all photos: occurrences and distinct photos."""
-    tokens = photos.select(
-        "photo_id", F.explode(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag")
-    )
-    return tokens.groupBy("tag").agg(
+    return explode_tags(photos, ["photo_id"]).groupBy("tag").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("photo_id").alias("photos")
     )
 
@@ -336,29 +379,14 @@ def top_locality_tags(
     """
     localities = place_localities(places)
     if top is None:
-        top = top_localities(counts_by_locality(photos, localities), k)
+        top = top_localities(rollup_counts(photos, localities), k)
     # The ranked list (k rows) and the places credited to it are computed
     # once and saved to the checkpoint folder; both are read twice below.
-    top = broadcast_bounded(top.select("rank", "locality", "n").checkpoint())
-    top_places = broadcast_if_small(localities.join(top.select("locality"), "locality").checkpoint())
+    top = top.select("rank", "locality", "n").checkpoint()
+    top_places = broadcast_if_small(restrict_to_top(localities, top).checkpoint())
     wanted = photos.join(top_places.select("place_id"), "place_id", "left_semi")
-    per_place = _tag_counts_per_place(wanted)
-    tag_counts = (
-        _drop_locality_words(per_place.join(top_places, "place_id"))
-        .groupBy("locality", "tag")
-        .agg(F.sum("n").alias("n"))
-    )
-    best = top_k_per_group(tag_counts, ["locality"], [F.desc("n"), F.asc("tag")], tags_k, "tag_rank")
-    lists = best.groupBy("locality").agg(
-        F.array_sort(F.collect_list(F.struct("tag_rank", "tag", "n"))).alias("ranked")
-    ).select(
-        "locality",
-        F.transform("ranked", lambda r: F.struct(r["tag"].alias("tag"), r["n"].alias("n"))).alias("top_tags"),
-    )
-    return (
-        top.join(broadcast_bounded(lists), "locality", "left")
-        .select("rank", "locality", "n", "top_tags")
-    )
+    located = drop_place_tags(_tag_counts_per_place(wanted).join(top_places, "place_id"))
+    return attach_top_tags(top, ranked_tag_list(tag_frequencies(located, ["locality"], weight="n"), tags_k))
 
 
 # ---------------------------------------------------------------- text lines
@@ -414,7 +442,7 @@ def approx_locality_tag_counts(
     tokens = photos.join(localities, "place_id").select(
         "locality", F.explode(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag")
     )
-    tokens = _drop_locality_words(tokens)
+    tokens = drop_place_tags(tokens)
     est = misra_gries(tokens, "tag", counters_for(relative_error), group_cols=["locality"])
     return est.where(F.col("est").cast("double") >= F.lit(report_share) * F.col("total").cast("double")).select(
         "locality", "tag", "est"
