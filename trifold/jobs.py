@@ -431,3 +431,35 @@ def locality_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     table = fresh_state_path(spark, "locality_counts_upsert")
     return up.merge_daily_batches(spark, t.photos, t.places, table)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def locality_monthly_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Photo records per locality and month of upload."""
+    t = Tables(spark, root)
+    return ph.locality_monthly_uploads(t.photos, t.places)
+
+
+def locality_top_owners(spark: SparkSession, root: str) -> DataFrame:
+    """The three most active uploaders of every locality."""
+    t = Tables(spark, root)
+    return ph.locality_top_owners(t.photos, t.places)
+
+
+def gene_expression_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per gene, readings, active readings, patients and mean value in the cancer cohort."""
+    t = Tables(spark, root)
+    return gn.gene_expression_summary(t.patients, t.expression)
+
+
+def researcher_sample_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per researcher, the samples and experiments they appear on."""
+    return cy.researcher_sample_counts(Tables(spark, root).experiments)
+
+
+def cluster_marker_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Size and mean marker levels of every final k-means cluster."""
+    t = Tables(spark, root)
+    return cy.cluster_marker_profiles(t.measurements, t.centroids)

@@ -360,3 +360,38 @@ def centroid_lines(result: DataFrame) -> DataFrame:
         "\t", F.col("cluster_id"), F.col("n").cast("string"), F.array_join(F.col("center").cast("array<string>"), "\t")
     )
     return result.select("cluster_id", line.alias("line"))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def researcher_sample_counts(experiments: DataFrame) -> DataFrame:
+    """Per researcher: researcher rows, distinct samples and distinct experiments."""
+    rows = experiments.where(F.col("researchers").isNotNull()).select(
+        "sample_id", "experiment", F.explode(researcher_names(F.col("researchers"))).alias("researcher")
+    )
+    return rows.groupBy("researcher").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("sample_id").alias("samples"),
+        F.countDistinct("experiment").alias("experiments"),
+    )
+
+
+def cluster_marker_profiles(
+    measurements: DataFrame, centroids: DataFrame, iterations: int = ITERATIONS, dimensions: int = 3
+) -> DataFrame:
+    """Per final k-means cluster: its size and the mean of each of the 14 markers.
+
+    Points are clustered as in :func:`cluster_measurements`; each marker's
+    mean covers the cluster's points where that marker is finite.
+    """
+    cols = feature_columns(dimensions)
+    points = select_markers(gate_measurements(measurements), dimensions).where(all_finite(cols))
+    run = cl.kmeans(points.select("features"), load_centres(centroids), iterations)
+    assigned = cl.assign(points, run.centres)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.avg(F.when(is_finite(F.col(m)), F.col(m))).alias(f"_m{i}") for i, m in enumerate(MARKERS)]
+    profile = assigned.groupBy("cluster_id").agg(*aggs)
+    return profile.select(
+        "cluster_id", "n", F.array(*[F.col(f"_m{i}") for i in range(len(MARKERS))]).alias("means")
+    )

@@ -305,3 +305,23 @@ def approx_frequent_genes(
     est = basket_item_estimates(baskets, "genes", relative_error)
     floor = (F.lit(float(min_support)) - F.lit(float(relative_error))) * F.col("baskets").cast("double")
     return est.where(F.col("est").cast("double") >= floor).select(F.col("item").alias("gene_id"), "est")
+
+
+def gene_expression_summary(
+    patients: DataFrame, expression: DataFrame, threshold: float = ACTIVE_THRESHOLD
+) -> DataFrame:
+    """Per gene, over readings of cancer-cohort patients: readings, active ones, patients, mean value.
+
+    Readings need a gene id and a value that is not NaN. A patient with
+    several cohort records is counted once (semi-join on patient id).
+    """
+    cohort = cancer_cohort(patients).select("patient_id")
+    readings = expression.where(
+        F.col("gene_id").isNotNull() & F.col("expression_value").isNotNull() & ~F.isnan("expression_value")
+    ).join(cohort, "patient_id", "left_semi")
+    return readings.groupBy("gene_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("expression_value") > F.lit(threshold), 1)).alias("active"),
+        F.countDistinct("patient_id").alias("patients"),
+        F.avg("expression_value").alias("mean_value"),
+    )

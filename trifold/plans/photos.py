@@ -447,3 +447,20 @@ def approx_locality_tag_counts(
     return est.where(F.col("est").cast("double") >= F.lit(report_share) * F.col("total").cast("double")).select(
         "locality", "tag", "est"
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def locality_monthly_uploads(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Photo records per locality and calendar month of upload (``yyyy-MM``)."""
+    per_month = _per_place(photos.withColumn("month", F.date_format("uploaded_at", "yyyy-MM")), "month")
+    return locate_photos(per_month, place_localities(places)).groupBy("locality", "month").agg(F.sum("n").alias("n"))
+
+
+def locality_top_owners(photos: DataFrame, places: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` uploaders with most photo records in each locality (ties by owner id)."""
+    per_owner = locate_photos(_per_place(photos, "owner_id"), place_localities(places))
+    counts = per_owner.groupBy("locality", "owner_id").agg(F.sum("n").alias("n"))
+    ranked = top_k_per_group(counts, ["locality"], [F.desc("n"), F.asc("owner_id")], k)
+    return ranked.select("locality", "rank", "owner_id", "n")
