@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trifold.operators.joins import broadcast_if_small
+from trifold.session import cut_lineage
 
 # Splitting a set of m items gives 2^m - 2 rules; beyond this many items the
 # output could not be materialised, so such sets are rejected up front.
@@ -119,10 +120,10 @@ def frequent_itemsets(
     basket_rows = (
         baskets.select(*g, F.array_sort(F.array_distinct(F.col(items))).alias("basket"))
         .where(F.size("basket") > 0)
-        .checkpoint()
+        .transform(cut_lineage)
     )
     if g:
-        totals: DataFrame | int = basket_totals(basket_rows, g).checkpoint()
+        totals: DataFrame | int = basket_totals(basket_rows, g).transform(cut_lineage)
     else:
         totals = basket_rows.count()
 
@@ -130,7 +131,7 @@ def frequent_itemsets(
     level = (
         frequent_items(basket_rows, min_support, g, "basket", totals)
         .select(*g, F.array("item").alias("items"), "support")
-        .checkpoint()
+        .transform(cut_lineage)
     )
     levels = [level]
     # Rows (basket, frequent (k-1)-set it contains), extended level by level.
@@ -153,7 +154,7 @@ def frequent_itemsets(
             _with_totals(matched.groupBy(*g, "cand").agg(F.count(F.lit(1)).alias("support")), totals, g)
             .where(_meets(F.col("support"), F.col("n_baskets"), min_support))
             .select(*g, F.col("cand").alias("items"), "support")
-            .checkpoint()
+            .transform(cut_lineage)
         )
         candidates.unpersist()
         if level.isEmpty():

@@ -20,6 +20,7 @@ from trifold.operators.itemsets import (
     frequent_itemsets,
     rule_splits,
 )
+from trifold.session import cut_lineage
 
 MIN_SUPPORT = 0.3
 MAX_SIZE = 2
@@ -255,7 +256,7 @@ def itemset_support(gene_itemsets: DataFrame, patients: DataFrame, expression: D
     ).where(F.forall("raw", lambda x: x.isNotNull()))
     sets = parsed.select(
         F.array_sort(F.array_distinct("raw")).alias("items"), "stored"
-    ).withColumn("set_id", F.monotonically_increasing_id()).checkpoint()
+    ).withColumn("set_id", F.monotonically_increasing_id()).transform(cut_lineage)
     cohort = cancer_cohort(patients).groupBy("patient_id").agg(F.count(F.lit(1)).alias("weight"))
     baskets = cohort.join(patient_gene_sets(expression), "patient_id").select(
         "patient_id", "weight", F.col("genes").alias("items")

@@ -23,6 +23,7 @@ from trifold.functions.photos import (
 )
 from trifold.operators.joins import broadcast_bounded, broadcast_if_small
 from trifold.operators.ranking import top_k, top_k_per_group
+from trifold.session import cut_lineage
 
 TOP_LOCALITIES = 50
 TOP_TAGS = 10
@@ -382,8 +383,8 @@ def top_locality_tags(
         top = top_localities(rollup_counts(photos, localities), k)
     # The ranked list (k rows) and the places credited to it are computed
     # once and saved to the checkpoint folder; both are read twice below.
-    top = top.select("rank", "locality", "n").checkpoint()
-    top_places = broadcast_if_small(restrict_to_top(localities, top).checkpoint())
+    top = top.select("rank", "locality", "n").transform(cut_lineage)
+    top_places = broadcast_if_small(restrict_to_top(localities, top).transform(cut_lineage))
     wanted = photos.join(top_places.select("place_id"), "place_id", "left_semi")
     located = drop_place_tags(_tag_counts_per_place(wanted).join(top_places, "place_id"))
     return attach_top_tags(top, ranked_tag_list(tag_frequencies(located, ["locality"], weight="n"), tags_k))

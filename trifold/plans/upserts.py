@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from trifold.plans.photos import place_localities
+from trifold.session import cut_lineage
 
 TABLE_SCHEMA = "locality string, n bigint, first_day date, last_day date"
 
@@ -91,7 +92,7 @@ def merge_daily_batches(
     Returns the table after the last commit.
     """
     table = table.rstrip("/")
-    daily = daily_locality_counts(photos, places).checkpoint()
+    daily = daily_locality_counts(photos, places).transform(cut_lineage)
     pending = (
         daily.select("day")
         .distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running these jobs should carry. AQE re-plans joins
 # and coalesces partitions at run time, and splits skewed join partitions
@@ -69,15 +69,33 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(e.g. an HDFS or object-store path) before running stateful jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(e.g. an HDFS or object-store path) before running stateful jobs"
+            )
+        # A local-mode session runs on one machine, so a fresh folder of its
+        # own is as shared as it gets; clusters must name one explicitly.
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="trifold-checkpoints-")
+        set_checkpoint_root(spark, path)
     if path and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the session's checkpoint folder and read it back.
+
+    Used for small intermediate results that are read several times, and to
+    keep iterative plans short. The data lives on the shared filesystem, so
+    losing an executor does not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
