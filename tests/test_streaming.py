@@ -90,3 +90,15 @@ def test_daily_upsert_resumes_and_skips_merged_days(spark):
     assert got == counts
     again = up.merge_daily_batches(spark, t.photos, t.places, table)
     assert {r["locality"]: r["n"] for r in again.collect()} == counts
+
+
+def test_changelog_compaction_keeps_results(spark):
+    t = Tables(spark, sf_dir("sf0.01"))
+    scratch = tempfile.mkdtemp(prefix="trifold-stream-")
+    source = os.path.join(scratch, "incoming")
+    _stage(_split(t.photos, scratch, 5), source)
+    state = os.path.join(scratch, "state")
+    got = sq.locality_photo_counts(spark, source, t.places, state, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(os.path.join(state, "locality_counts", "_snapshots"))
+    want = ph.locality_photo_counts(t.photos, t.places)
+    assert sorted(got.collect()) == sorted(want.collect())

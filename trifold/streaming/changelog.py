@@ -5,6 +5,12 @@ Each micro-batch writes the rows it changed into its own folder
 restart from the streaming checkpoint) rewrites the same folder with the
 same rows, so the table is exactly-once without a transactional store. The
 current value of each key is its row from the highest batch.
+
+Every ``compact_every`` batches the current table is also written as a
+snapshot (``<table>/_snapshots/upto=<id>``, recorded in
+``<table>/_snapshot_log``), and reads start from the latest snapshot plus
+the batches after it, so the cost of a read does not grow with the age of
+the stream. Folders starting with ``_`` are invisible to the batch scan.
 """
 
 from __future__ import annotations
@@ -14,16 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def write_changes(changes: DataFrame, batch_id: int, table: str) -> None:
     """Record the rows a micro-batch changed; idempotent for a replayed batch id."""
     changes.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={int(batch_id)}")
 
 
 def read_changes(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
+    return _read(spark, table)
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    log = _read(spark, f"{table.rstrip('/')}/_snapshot_log")
+    if log is None:
         return None
+    return log.agg(F.max("snapshot")).first()[0]
 
 
 def read_current(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
@@ -32,15 +49,48 @@ def read_current(spark: SparkSession, table: str, keys: list[str], schema: str)
     ``max_by`` over the batch number is an ordinary aggregate, so the latest
     value is picked with partial aggregation and no sort.
     """
+    table = table.rstrip("/")
     empty = spark.createDataFrame([], schema)
     changes = read_changes(spark, table)
     if changes is None:
         return empty
+    upto = latest_snapshot(spark, table)
+    if upto is not None:
+        snapshot = spark.read.schema(empty.schema).parquet(f"{table}/_snapshots/upto={upto}")
+        recent = changes.where(F.col("batch") > F.lit(upto)).select(*empty.columns, "batch")
+        changes = snapshot.withColumn("batch", F.lit(upto).cast("long")).unionByName(
+            recent.withColumn("batch", F.col("batch").cast("long"))
+        )
     values = [f.name for f in empty.schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values]).select(*empty.columns)
 
 
+def compact(spark: SparkSession, table: str, keys: list[str], schema: str, batch_id: int) -> None:
+    """Write the current table as the snapshot up to ``batch_id`` and record it."""
+    table = table.rstrip("/")
+    current = read_current(spark, table, keys, schema)
+    current.write.mode("overwrite").parquet(f"{table}/_snapshots/upto={int(batch_id)}")
+    spark.createDataFrame([(int(batch_id),)], "snapshot long").write.mode("overwrite").parquet(
+        f"{table}/_snapshot_log/s={int(batch_id)}"
+    )
+
+
+def apply_changes(
+    spark: SparkSession,
+    changes: DataFrame,
+    batch_id: int,
+    table: str,
+    keys: list[str],
+    schema: str,
+    compact_every: int | None = None,
+) -> None:
+    """Record a micro-batch's changes and compact the table every ``compact_every`` batches."""
+    write_changes(changes, batch_id, table)
+    if compact_every and (int(batch_id) + 1) % int(compact_every) == 0:
+        compact(spark, table, keys, schema, batch_id)
+
+
 def stream_path(path: str) -> str:
     """A file-source path for a table that may be one parquet file or a folder of them.
 

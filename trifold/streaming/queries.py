@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 from trifold.functions.cytometry import all_present, feature_columns, in_gate
 from trifold.functions.genes import ACTIVE_THRESHOLD, is_active
 from trifold.functions.photos import clean_tags, locality_key
+from trifold.operators.joins import broadcast_bounded
+from trifold.operators.ranking import top_k
 from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import photos as ph
 from trifold.sources import tables
-from trifold.streaming.changelog import read_changes, read_current, stream_path, write_changes
+from trifold.streaming.changelog import apply_changes, read_changes, read_current, stream_path
+
+# Batches between compactions of a changelog table into a snapshot.
+COMPACT_EVERY = 20
 
 
 def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -46,40 +51,61 @@ def _run(df: DataFrame, batch_fn, state_dir: str) -> None:
     query.awaitTermination()
 
 
-def _changes_into(table: str):
+def _keyed_counts(
+    spark: SparkSession, counts: DataFrame, state_dir: str, name: str, keys: list[str], schema: str, compact_every: int
+) -> DataFrame:
+    table = f"{state_dir.rstrip('/')}/{name}"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, table)
+        apply_changes(spark, batch, batch_id, table, keys, schema, compact_every)
 
-    return apply
+    _run(counts, apply, state_dir)
+    return read_current(spark, table, keys, schema)
 
 
 def locality_photo_counts(
-    spark: SparkSession, photos_path: str, places: DataFrame, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    photos_path: str,
+    places: DataFrame,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Photo records per locality, kept current over a photo stream."""
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
-    localities = ph.place_localities(places)
-    counts = stream.join(localities, "place_id").groupBy("locality").agg(F.count(F.lit(1)).alias("n"))
-    table = f"{state_dir.rstrip('/')}/locality_counts"
-    _run(counts, _changes_into(table), state_dir)
-    return read_current(spark, table, ["locality"], "locality string, n bigint")
+    counts = (
+        stream.join(ph.place_localities(places), "place_id")
+        .groupBy("locality")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return _keyed_counts(
+        spark, counts, state_dir, "locality_counts", ["locality"], "locality string, n bigint", compact_every
+    )
 
 
 def hourly_locality_uploads(
-    spark: SparkSession, photos_path: str, places: DataFrame, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    photos_path: str,
+    places: DataFrame,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Photo records per locality and hour of upload, updated as late records arrive."""
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
-    localities = ph.place_localities(places)
     counts = (
-        stream.join(localities, "place_id")
+        stream.join(ph.place_localities(places), "place_id")
         .groupBy(F.window("uploaded_at", "1 hour").start.alias("window_start"), "locality")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    table = f"{state_dir.rstrip('/')}/hourly_counts"
-    _run(counts, _changes_into(table), state_dir)
-    return read_current(
-        spark, table, ["window_start", "locality"], "window_start timestamp_ntz, locality string, n bigint"
+    return _keyed_counts(
+        spark,
+        counts,
+        state_dir,
+        "hourly_counts",
+        ["window_start", "locality"],
+        "window_start timestamp_ntz, locality string, n bigint",
+        compact_every,
     )
 
 
@@ -91,6 +117,7 @@ def cancer_type_counts(
     gene: int = gn.GENE,
     threshold: float = ACTIVE_THRESHOLD,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Per cancer type, diagnosis and active reading pairs, kept current over a reading stream.
 
@@ -103,9 +130,9 @@ def cancer_type_counts(
         is_active(F.col("gene_id"), F.col("expression_value"), threshold) & (F.col("gene_id") == F.lit(gene))
     )
     counts = active.join(diagnoses, "patient_id").groupBy("disease").agg(F.sum("dn").alias("n"))
-    table = f"{state_dir.rstrip('/')}/cancer_counts"
-    _run(counts, _changes_into(table), state_dir)
-    return read_current(spark, table, ["disease"], "disease string, n bigint")
+    return _keyed_counts(
+        spark, counts, state_dir, "cancer_counts", ["disease"], "disease string, n bigint", compact_every
+    )
 
 
 def researcher_counts(
@@ -115,18 +142,20 @@ def researcher_counts(
     state_dir: str,
     dimensions: int = 3,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Valid measurements per researcher, kept current over a measurement stream."""
     stream = _source(spark, measurements_path, tables.MEASUREMENTS, max_files_per_trigger)
     valid = stream.where(in_gate(F.col("fsc_a"), F.col("ssc_a")) & all_present(feature_columns(dimensions)))
-    researchers = cy.sample_researchers(experiments).select("sample_id", "researcher")
+    researchers = cy.explode_researchers(experiments).select("sample_id", "researcher")
     counts = valid.join(researchers, "sample_id").groupBy("researcher").agg(F.count(F.lit(1)).alias("n"))
-    table = f"{state_dir.rstrip('/')}/researcher_counts"
-    _run(counts, _changes_into(table), state_dir)
-    return read_current(spark, table, ["researcher"], "researcher string, n bigint")
+    return _keyed_counts(
+        spark, counts, state_dir, "researcher_counts", ["researcher"], "researcher string, n bigint", compact_every
+    )
 
 
 _TAG_COUNTS = "locality string, tag string, n bigint"
+_REPORT = "rank int, locality string, n bigint, top_tags array<struct<tag:string,n:bigint>>"
 
 
 def top_locality_tags(
@@ -137,6 +166,7 @@ def top_locality_tags(
     k: int = ph.TOP_LOCALITIES,
     tags_k: int = ph.TOP_TAGS,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """The top-locality tag report, republished after every micro-batch.
 
@@ -146,8 +176,7 @@ def top_locality_tags(
     written as that batch's snapshot.
     """
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
-    localities = ph.place_localities(places)
-    located = stream.join(localities, "place_id")
+    located = stream.join(ph.place_localities(places), "place_id")
     tokens = F.filter(
         F.coalesce(clean_tags(F.col("tags"), F.col("date_taken")), F.array().cast("array<string>")),
         lambda t: F.instr(locality_key(F.col("locality")), t) == 0,
@@ -163,7 +192,7 @@ def top_locality_tags(
     report_table = f"{root}/report"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, counts_table)
+        apply_changes(spark, batch, batch_id, counts_table, ["locality", "tag"], _TAG_COUNTS, compact_every)
         current = read_current(spark, counts_table, ["locality", "tag"], _TAG_COUNTS)
         report = tag_report_from_counts(current, k, tags_k)
         report.write.mode("overwrite").parquet(f"{report_table}/batch={int(batch_id)}")
@@ -171,9 +200,7 @@ def top_locality_tags(
     _run(counts, publish, state_dir)
     reports = read_changes(spark, report_table)
     if reports is None:
-        return spark.createDataFrame(
-            [], "rank int, locality string, n bigint, top_tags array<struct<tag:string,n:bigint>>"
-        )
+        return spark.createDataFrame([], _REPORT)
     last = reports.agg(F.max("batch")).first()[0]
     return reports.where(F.col("batch") == F.lit(last)).drop("batch")
 
@@ -183,17 +210,7 @@ def tag_report_from_counts(counts: DataFrame, k: int = ph.TOP_LOCALITIES, tags_k
 
     Rows with a null tag carry the locality's photo count.
     """
-    from trifold.operators.joins import broadcast_bounded
-    from trifold.operators.ranking import top_k, top_k_per_group
-
     photo_counts = counts.where(F.col("tag").isNull()).select("locality", "n")
     top = broadcast_bounded(top_k(photo_counts, [F.desc("n"), F.asc("locality")], k).select("rank", "locality", "n"))
     tag_counts = counts.where(F.col("tag").isNotNull()).join(top.select("locality"), "locality", "left_semi")
-    best = top_k_per_group(tag_counts, ["locality"], [F.desc("n"), F.asc("tag")], tags_k, "tag_rank")
-    lists = best.groupBy("locality").agg(
-        F.array_sort(F.collect_list(F.struct("tag_rank", "tag", "n"))).alias("ranked")
-    ).select(
-        "locality",
-        F.transform("ranked", lambda r: F.struct(r["tag"].alias("tag"), r["n"].alias("n"))).alias("top_tags"),
-    )
-    return top.join(broadcast_bounded(lists), "locality", "left").select("rank", "locality", "n", "top_tags")
+    return ph.attach_top_tags(top, ph.ranked_tag_list(tag_counts, tags_k))
