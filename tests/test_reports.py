@@ -12,6 +12,20 @@ from trifold.sources.tables import MARKERS, Tables
 from conftest import sf_dir
 
 
+def test_time_jobs_ignore_session_time_zone(spark):
+    from trifold.plans import photos as ph
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    jobs = [ph.late_photo_arrivals, ph.locality_monthly_uploads, ph.locality_photo_counts]
+    utc = [sorted(job(t.photos, t.places).collect()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = [sorted(job(t.photos, t.places).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
+
+
 def test_cluster_marker_profiles_match_numpy(spark):
     t = Tables(spark, sf_dir("sf0.01"))
     final = {r["cluster_id"]: r["center"] for r in cy.cluster_measurements(t.measurements, t.centroids).collect()}

@@ -197,18 +197,25 @@ def late_photo_arrivals(photos: DataFrame, places: DataFrame, late_seconds: int
     """Per locality, dated records, those uploaded over 30 days after being taken, and early ones.
 
     ``date_taken`` is dated only in the exact ``YYYY-MM-DD HH:MM:SS`` form of
-    a real date-time, read in the same clock as ``uploaded_at``.
+    a real date-time, read in the same clock as ``uploaded_at``. Both are
+    wall-clock times without a zone, so they are built and compared without
+    the session time zone (no daylight-saving shifts).
     """
     exact = F.col("date_taken").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    taken = F.when(exact, F.try_to_timestamp(F.col("date_taken"), F.lit("yyyy-MM-dd HH:mm:ss")))
-    seconds = (
-        F.unix_micros(F.col("uploaded_at").cast("timestamp")) - F.unix_micros(F.col("taken").cast("timestamp"))
-    ) / F.lit(1_000_000)
-    dated = photos.withColumn("taken", taken.cast("timestamp_ntz")).where(F.col("taken").isNotNull())
+
+    def part(start: int, length: int):
+        return F.substring("date_taken", start, length).cast("int")
+
+    taken = F.when(
+        exact,
+        F.call_function("try_make_timestamp_ntz", part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
+    )
+    after = F.col("uploaded_at") - F.col("taken")
+    dated = photos.withColumn("taken", taken).where(F.col("taken").isNotNull())
     per_place = _per_place(
         dated,
         dated=F.count(F.lit(1)),
-        late=F.count(F.when(seconds > F.lit(late_seconds), 1)),
+        late=F.count(F.when(after > F.expr(f"INTERVAL {int(late_seconds)} SECONDS"), 1)),
         early=F.count(F.when(F.col("uploaded_at") < F.col("taken"), 1)),
     )
     return (
@@ -454,8 +461,13 @@ def approx_locality_tag_counts(
 
 
 def locality_monthly_uploads(photos: DataFrame, places: DataFrame) -> DataFrame:
-    """Photo records per locality and calendar month of upload (``yyyy-MM``)."""
-    per_month = _per_place(photos.withColumn("month", F.date_format("uploaded_at", "yyyy-MM")), "month")
+    """Photo records per locality and calendar month of upload (``yyyy-MM``).
+
+    The month is cut from the zone-less upload time's text form, so the
+    session time zone never shifts it.
+    """
+    month = F.substring(F.col("uploaded_at").cast("string"), 1, 7)
+    per_month = _per_place(photos.withColumn("month", month), "month")
     return locate_photos(per_month, place_localities(places)).groupBy("locality", "month").agg(F.sum("n").alias("n"))
 
 
