@@ -12,6 +12,35 @@ from trifold.sources.tables import MARKERS, Tables
 from conftest import sf_dir
 
 
+def test_results_do_not_depend_on_partitioning(spark):
+    from trifold.plans import genes as gn
+    from trifold.plans import photos as ph
+
+    t = Tables(spark, sf_dir("sf0.01"))
+
+    def run(parts: int):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        photos = t.photos.repartition(parts)
+        expression = t.expression.repartition(parts)
+        measurements = t.measurements.repartition(parts)
+        out = [
+            ph.top_locality_tags(photos, t.places).orderBy("rank").collect(),
+            sorted(gn.frequent_gene_sets(t.patients, expression, max_size=3).collect()),
+            sorted(cy.recluster_without_outliers(measurements, t.centroids).collect()),
+        ]
+        return out
+
+    try:
+        one, many = run(1), run(16)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert one[0] == many[0]
+    assert one[1] == many[1]
+    for a, b in zip(one[2], many[2]):
+        assert a["cluster_id"] == b["cluster_id"] and a["n"] == b["n"]
+        assert np.allclose(a["center"], b["center"], rtol=1e-12)
+
+
 def test_time_jobs_ignore_session_time_zone(spark):
     from trifold.plans import photos as ph
 

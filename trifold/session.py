@@ -9,7 +9,6 @@ tests and local runs; it sets that folder only when the caller passes one.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,16 +104,3 @@ def state_path(spark: SparkSession, *parts: str) -> str:
 def fresh_state_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return state_path(spark, "trifold", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
