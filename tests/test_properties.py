@@ -73,7 +73,8 @@ def test_rule_splits_law(spark):
         assert whole in ({"a", "b", "c", "d"}, {"p", "q"})
 
 
-def test_trim_matches_sorting_with_copies(spark):
+@pytest.mark.parametrize("max_boundary", [1_000_000, 5])
+def test_trim_matches_sorting_with_copies(spark, max_boundary):
     rng = random.Random(5)
     points = [("s%d" % rng.randint(0, 3), [round(rng.uniform(0, 4), 1), 0.0, 0.0]) for _ in range(300)]
     points += [("s9", [3.9, 0.0, 0.0])] * 40  # many identical copies far out
@@ -82,7 +83,7 @@ def test_trim_matches_sorting_with_copies(spark):
     assigned = cl.assign(df, centres)
     got = sorted(
         (r["cluster_id"], r["sample_id"], tuple(r["features"]))
-        for r in cl.trim_outliers(assigned, 0.1, tie_cols=["sample_id"]).collect()
+        for r in cl.trim_outliers(assigned, 0.1, tie_cols=["sample_id"], max_boundary=max_boundary).collect()
     )
     rows = assigned.collect()
     want = []

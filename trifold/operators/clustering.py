@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trifold.operators.joins import broadcast_bounded
+from trifold.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -297,28 +298,25 @@ _BINS_PER_OCTAVE = 64
 _ZERO_BIN = -(10**6)
 
 
-def trim_outliers(assigned: DataFrame, fraction: float, features: str = "features", tie_cols: list[str] | None = None) -> DataFrame:
-    """Drop each cluster's ``floor(stored_n * fraction)`` farthest points.
+def _distance_bin(level: int) -> Column:
+    """Logarithmic distance bin; each level splits the bins of the one before into 1024."""
+    scale = float(_BINS_PER_OCTAVE * (1024**level))
+    return (
+        F.when(F.col("distance") > 0, F.floor(F.log2(F.col("distance")) * F.lit(scale)))
+        .otherwise(F.lit(_ZERO_BIN))
+        .cast("long")
+    )
 
-    ``assigned`` carries ``cluster_id``, ``stored_n``, ``distance`` and the
-    feature array. Points are ordered by distance descending, then features
-    ascending (then ``tie_cols``). The cut is exact without sorting whole
-    clusters: points are binned on a logarithmic distance scale, per-bin
-    counts locate the bin holding the cut, bins beyond it are dropped or kept
-    whole, and only the boundary bin is ranked. Identical points are counted
-    rather than ranked one by one, so a cluster made of many copies of one
-    point is still cut in a single small step.
-    """
-    if not (0 <= fraction <= 1):
-        raise ValueError(f"fraction must be in [0, 1], got {fraction}")
-    ties = list(tie_cols or [])
-    drop_n = F.floor(F.col("stored_n").cast("double") * F.lit(float(fraction))).cast("long")
-    dist_bin = F.when(
-        F.col("distance") > 0, F.floor(F.log2(F.col("distance")) * F.lit(_BINS_PER_OCTAVE))
-    ).otherwise(F.lit(_ZERO_BIN)).cast("long")
-    binned = assigned.withColumn("_bin", dist_bin).withColumn("_drop", drop_n)
 
-    hist = binned.groupBy("cluster_id", "_bin").agg(F.count(F.lit(1)).alias("_bn"), F.first("_drop").alias("_drop"))
+def _split_bins(rows: DataFrame, level: int, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Keep whole bins before the cut, drop whole bins after it, return the bin holding it.
+
+    ``rows`` carry ``_need``: how many of the cluster's rows (farthest first)
+    are still to be dropped. Returns the kept rows and the boundary rows,
+    whose ``_need`` now counts within their bin.
+    """
+    binned = rows.withColumn("_bin", _distance_bin(level))
+    hist = binned.groupBy("cluster_id", "_bin").agg(F.count(F.lit(1)).alias("_bn"), F.first("_need").alias("_drop"))
     farther = Window.partitionBy("cluster_id").orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
     plan = (
         hist.withColumn("_above", F.coalesce(F.sum("_bn").over(farther), F.lit(0)))
@@ -328,15 +326,53 @@ def trim_outliers(assigned: DataFrame, fraction: float, features: str = "feature
             .when(F.col("_above") >= F.col("_drop"), F.lit("keep"))
             .otherwise(F.lit("cut")),
         )
-        .withColumn("_need", F.col("_drop") - F.col("_above"))
-        .select("cluster_id", "_bin", "_action", "_need")
+        .withColumn("_left", F.col("_drop") - F.col("_above"))
+        .select("cluster_id", "_bin", "_action", "_left")
     )
     # One row per (cluster, bin): bounded by k times the number of distance bins.
     joined = binned.join(broadcast_bounded(plan), ["cluster_id", "_bin"])
-    cols = [c for c in assigned.columns]
     kept = joined.where(F.col("_action") == "keep").select(*cols)
+    boundary = joined.where(F.col("_action") == "cut").select(*cols, F.col("_left").alias("_need"))
+    return kept, boundary
+
+
+def trim_outliers(
+    assigned: DataFrame,
+    fraction: float,
+    features: str = "features",
+    tie_cols: list[str] | None = None,
+    max_boundary: int = 1_000_000,
+) -> DataFrame:
+    """Drop each cluster's ``floor(stored_n * fraction)`` farthest points.
+
+    ``assigned`` carries ``cluster_id``, ``stored_n``, ``distance`` and the
+    feature array. Points are ordered by distance descending, then features
+    ascending (then ``tie_cols``). The cut is exact without sorting whole
+    clusters: points are binned on a logarithmic distance scale, per-bin
+    counts locate the bin holding the cut, bins beyond it are dropped or kept
+    whole, and only the boundary bin is ranked. A boundary bin holding more
+    than ``max_boundary`` rows is split again into 1024 finer bins (up to
+    three levels). Identical points are counted rather than ranked one by
+    one, so a cluster made of many copies of one point is still cut in a
+    single small step.
+    """
+    if not (0 <= fraction <= 1):
+        raise ValueError(f"fraction must be in [0, 1], got {fraction}")
+    ties = list(tie_cols or [])
+    cols = list(assigned.columns)
+    drop_n = F.floor(F.col("stored_n").cast("double") * F.lit(float(fraction))).cast("long")
+    boundary = assigned.withColumn("_need", drop_n)
+    kept_parts = []
+    for level in range(3):
+        kept, boundary = _split_bins(boundary, level, cols)
+        kept_parts.append(kept)
+        if level == 2 or boundary.limit(max_boundary + 1).count() <= max_boundary:
+            break
+        boundary = cut_lineage(boundary)
+    kept = kept_parts[0]
+    for part in kept_parts[1:]:
+        kept = kept.unionByName(part)
 
-    boundary = joined.where(F.col("_action") == "cut")
     distinct_points = boundary.groupBy(*cols, "_need").agg(F.count(F.lit(1)).alias("_copies"))
     order = Window.partitionBy("cluster_id").orderBy(
         F.desc("distance"), F.asc(features), *[F.asc(c) for c in ties]
