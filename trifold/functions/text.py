@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 # Characters Java's String.trim removes: every code point up to U+0020.
 _CONTROL_AND_SPACE = "[\\x{0}-\\x{20}]"
 
+# White space as Unicode (and Python's str.split) define it: ASCII tab, line
+# and form feeds, the information separators U+001C..U+001F, NEL, no-break
+# space, Ogham space, the U+2000..U+200A spaces, line and paragraph
+# separators, narrow no-break space, medium mathematical space and the
+# ideographic space. The class reads the same in Java and RE2 regexes.
+WHITE_SPACE = (
+    r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing white space (space, tab, newlines, ...)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def trim_control(col: Column) -> Column:
@@ -39,4 +48,4 @@ def non_empty_tokens(col: Column) -> Column:
     ``array_remove`` is compiled with the rest of the stage, unlike a
     lambda ``filter``.
     """
-    return F.array_remove(F.split(col, r"\s+"), "")
+    return F.array_remove(F.split(col, f"{WHITE_SPACE}+"), "")

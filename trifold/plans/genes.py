@@ -20,6 +20,7 @@ from trifold.operators.itemsets import (
     frequent_itemsets,
     rule_splits,
 )
+from trifold.functions.text import strip_whitespace
 from trifold.session import cut_lineage
 
 MIN_SUPPORT = 0.3
@@ -134,7 +135,7 @@ def orphan_expression_patients(expression: DataFrame, patients: DataFrame) -> Da
     ids = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
     per_id = expression.groupBy("patient_id").agg(F.count(F.lit(1)).alias("readings"))
     orphans = per_id.join(ids, "patient_id", "left_anti")
-    trimmed = F.regexp_replace(F.col("patient_id"), r"^\s+|\s+$", "")
+    trimmed = strip_whitespace(F.col("patient_id"))
     return (
         orphans.withColumn("trimmed", trimmed)
         .join(ids.select(F.col("patient_id").alias("trimmed"), F.lit(True).alias("hit")), "trimmed", "left")

@@ -7,7 +7,7 @@ WITH act AS (
 cohort AS (
   SELECT patient_id FROM patients
   WHERE diseases IS NOT NULL
-    AND len(list_filter(string_split(regexp_replace(diseases, '^\s+|\s+$', '', 'g'), ' '), lambda t: t IN ('breast-cancer', 'prostate-cancer', 'pancreatic-cancer', 'leukemia', 'lymphoma'))) > 0
+    AND len(list_filter(string_split(regexp_replace(diseases, '^[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ' '), lambda t: t IN ('breast-cancer', 'prostate-cancer', 'pancreatic-cancer', 'leukemia', 'lymphoma'))) > 0
 ),
 genesets AS (
   SELECT patient_id, list_sort(list_distinct(list(gene_id))) AS genes FROM act GROUP BY patient_id
