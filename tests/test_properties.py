@@ -63,6 +63,20 @@ def test_grouped_mining_matches_separate_runs(spark):
         assert got == want
 
 
+def test_positions_match_row_number_on_a_hot_group(spark):
+    from trifold.operators.ranking import positions
+
+    rng = random.Random(3)
+    rows = [("hot" if rng.random() < 0.8 else rng.choice("abc"), f"k{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k string")
+    got = {(r["g"], r["k"]): r["pos"] for r in positions(df, ["g"], ["k"], partitions=7).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        for i, k in enumerate(sorted(k for gg, k in rows if gg == g), start=1):
+            want[(g, k)] = i
+    assert got == want
+
+
 def test_rule_splits_law(spark):
     sets = spark.createDataFrame([(["a", "b", "c", "d"],), (["x"],), (["p", "q"],)], "items array<string>")
     rows = rule_splits(sets).collect()

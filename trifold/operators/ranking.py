@@ -26,6 +26,44 @@ def top_k(df: DataFrame, order: list[Column | str], k: int, rank_col: str = "ran
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*cols)).cast("int"))
 
 
+def positions(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    pos_col: str = "pos",
+    partitions: int | None = None,
+) -> DataFrame:
+    """1-based position of every row within its group, in ascending ``order``.
+
+    Unlike ``row_number()`` over a window partitioned by ``group``, no task
+    ever sorts a whole group: rows are range-partitioned on
+    ``group + order``, each range numbers its own rows, and the number of
+    rows of each group in earlier ranges (a table of ranges x groups) is
+    added as an offset. ``order`` must make rows unique within a group.
+    """
+    from trifold.session import cut_lineage
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, *group, *order).withColumn("_range", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order))
+    )
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range", *group)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        .select("_range", *group, "_offset")
+    )
+    # One row per (range, group): bounded by the number of ranges times groups.
+    return (
+        local.join(F.broadcast(offsets), ["_range", *group])
+        .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_range", "_local", "_offset")
+    )
+
+
 def top_k_per_group(
     df: DataFrame,
     group: list[str],

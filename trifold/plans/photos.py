@@ -9,7 +9,7 @@ partial aggregation instead of landing in one join task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.functions.photos import (
@@ -22,7 +22,7 @@ from trifold.functions.photos import (
     year_word,
 )
 from trifold.operators.joins import broadcast_bounded, broadcast_if_small
-from trifold.operators.ranking import top_k, top_k_per_group
+from trifold.operators.ranking import positions, top_k, top_k_per_group
 from trifold.session import cut_lineage
 
 TOP_LOCALITIES = 50
@@ -269,15 +269,11 @@ def usable_photos(photos: DataFrame, places: DataFrame) -> DataFrame:
 def locality_alphabet_buckets(counts: DataFrame) -> DataFrame:
     """Locality counts in five alphabetic output buckets with their position.
 
-    The count table holds one row per locality, so the per-bucket window
-    sorts at most the number of localities.
+    Positions are numbered by ranges of (bucket, locality), so a bucket that
+    holds most localities is still numbered by many tasks.
     """
-    w = Window.partitionBy("bucket").orderBy("locality")
-    return (
-        counts.withColumn("bucket", alphabet_bucket(F.col("locality")))
-        .withColumn("pos", F.row_number().over(w).cast("int"))
-        .select("bucket", "pos", "locality", "n")
-    )
+    bucketed = counts.withColumn("bucket", alphabet_bucket(F.col("locality")))
+    return positions(bucketed, ["bucket"], ["locality"]).select("bucket", "pos", "locality", "n")
 
 
 # ---------------------------------------------------------------- tags
