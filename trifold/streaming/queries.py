@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trifold.functions.cytometry import all_present, feature_columns, in_gate
 from trifold.functions.genes import ACTIVE_THRESHOLD, is_active
 from trifold.functions.photos import clean_tags, locality_key
-from trifold.operators.joins import broadcast_bounded
+from trifold.operators.joins import broadcast_bounded, broadcast_if_small
 from trifold.operators.ranking import top_k
 from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
@@ -40,6 +40,15 @@ def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int |
     return reader.parquet(stream_path(path))
 
 
+def _static(df: DataFrame) -> DataFrame:
+    """The static side of a stream join, broadcast when its size allows.
+
+    Micro-batches run without adaptive skew handling, so a broadcast keeps a
+    hot key (the place holding a tenth of all photos) out of a single task.
+    """
+    return broadcast_if_small(df)
+
+
 def _run(df: DataFrame, batch_fn, state_dir: str) -> None:
     query = (
         df.writeStream.outputMode("update")
@@ -74,7 +83,7 @@ def locality_photo_counts(
     """Photo records per locality, kept current over a photo stream."""
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
     counts = (
-        stream.join(ph.place_localities(places), "place_id")
+        stream.join(_static(ph.place_localities(places)), "place_id")
         .groupBy("locality")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -94,7 +103,7 @@ def hourly_locality_uploads(
     """Photo records per locality and hour of upload, updated as late records arrive."""
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
     counts = (
-        stream.join(ph.place_localities(places), "place_id")
+        stream.join(_static(ph.place_localities(places)), "place_id")
         .groupBy(F.window("uploaded_at", "1 hour").start.alias("window_start"), "locality")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -129,7 +138,7 @@ def cancer_type_counts(
     active = stream.where(
         is_active(F.col("gene_id"), F.col("expression_value"), threshold) & (F.col("gene_id") == F.lit(gene))
     )
-    counts = active.join(diagnoses, "patient_id").groupBy("disease").agg(F.sum("dn").alias("n"))
+    counts = active.join(_static(diagnoses), "patient_id").groupBy("disease").agg(F.sum("dn").alias("n"))
     return _keyed_counts(
         spark, counts, state_dir, "cancer_counts", ["disease"], "disease string, n bigint", compact_every
     )
@@ -148,7 +157,7 @@ def researcher_counts(
     stream = _source(spark, measurements_path, tables.MEASUREMENTS, max_files_per_trigger)
     valid = stream.where(in_gate(F.col("fsc_a"), F.col("ssc_a")) & all_present(feature_columns(dimensions)))
     researchers = cy.explode_researchers(experiments).select("sample_id", "researcher")
-    counts = valid.join(researchers, "sample_id").groupBy("researcher").agg(F.count(F.lit(1)).alias("n"))
+    counts = valid.join(_static(researchers), "sample_id").groupBy("researcher").agg(F.count(F.lit(1)).alias("n"))
     return _keyed_counts(
         spark, counts, state_dir, "researcher_counts", ["researcher"], "researcher string, n bigint", compact_every
     )
@@ -176,7 +185,7 @@ def top_locality_tags(
     written as that batch's snapshot.
     """
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
-    located = stream.join(ph.place_localities(places), "place_id")
+    located = stream.join(_static(ph.place_localities(places)), "place_id")
     tokens = F.filter(
         F.coalesce(clean_tags(F.col("tags"), F.col("date_taken")), F.array().cast("array<string>")),
         lambda t: F.instr(locality_key(F.col("locality")), t) == 0,
