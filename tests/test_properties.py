@@ -52,6 +52,24 @@ def test_frequent_itemsets_match_brute_force(spark, seed, max_size):
     assert got == brute_frequent(non_empty, 0.2, max_size)
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_frequent_gene_sets_match_fp_growth(spark, sf):
+    from pyspark.ml.fpm import FPGrowth
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf_dir(sf))
+    baskets = gn.patient_gene_baskets(t.patients, t.expression).select(F.col("genes").alias("items"))
+    n = baskets.count()
+    model = FPGrowth(itemsCol="items", minSupport=0.3).fit(baskets)
+    reference = {
+        tuple(sorted(r["items"])): r["freq"]
+        for r in model.freqItemsets.collect()
+        if len(r["items"]) <= 3 and r["freq"] >= 0.3 * n
+    }
+    got = {tuple(r["items"]): r["support"] for r in gn.frequent_gene_sets(t.patients, t.expression, max_size=3).collect()}
+    assert got == reference
+
+
 def test_grouped_mining_matches_separate_runs(spark):
     rng = random.Random(7)
     rows = [(g, sorted({rng.randint(1, 6) for _ in range(rng.randint(1, 5))})) for g in "xyz" for _ in range(25)]
