@@ -190,6 +190,29 @@ def test_heavy_hitters_bounds(spark):
         assert est.get(v, 0) >= n - bound
 
 
+def test_grouped_heavy_hitters_bounds(spark):
+    rng = random.Random(12)
+    rows = []
+    for _ in range(6000):
+        g = rng.choice(["x", "y", "z", "w"])
+        v = rng.choice("ab") if rng.random() < 0.5 else str(rng.randint(0, 200))
+        rows.append((g, v))
+    df = spark.createDataFrame(rows, "g string, v string").repartition(3)
+    k = 5
+    got = misra_gries(df, "v", k, group_cols=["g"]).collect()
+    est = {(r["g"], r["v"]): r["est"] for r in got}
+    totals = {r["g"]: r["total"] for r in got}
+    true = {}
+    for g, v in rows:
+        true[(g, v)] = true.get((g, v), 0) + 1
+    for g in {g for g, _ in rows}:
+        assert totals[g] == sum(n for (gg, _), n in true.items() if gg == g)
+    for (g, v), n in true.items():
+        e = est.get((g, v), 0)
+        assert e <= n
+        assert e >= n - totals[g] / (k + 1)
+
+
 def test_approx_jobs_within_stated_error(spark):
     t = Tables(spark, sf_dir("sf0.01"))
     exact = {r["locality"]: r["n"] for r in ph.locality_photo_counts(t.photos, t.places).collect()}

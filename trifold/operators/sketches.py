@@ -31,6 +31,22 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return counts[counts > 0]
 
 
+def _reduce_groups(counts: pd.Series, k: int, g: list[str]) -> pd.Series:
+    """Reduce every group of a (group..., item)-indexed count series to at most k counters."""
+    if not g:
+        return _reduce(counts, k)
+    levels = list(range(len(g)))
+    sizes = counts.groupby(level=levels, dropna=False, sort=False).transform("size")
+    full = sizes > k
+    if not full.any():
+        return counts
+    crowded = counts[full]
+    order = crowded.groupby(level=levels, dropna=False, sort=False).rank(method="first", ascending=False)
+    cut = crowded.where(order == k + 1).groupby(level=levels, dropna=False, sort=False).transform("max")
+    reduced = crowded - cut
+    return pd.concat([counts[~full], reduced[reduced > 0]])
+
+
 def misra_gries(
     df: DataFrame, item: str, k: int, group_cols: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:
@@ -52,34 +68,39 @@ def misra_gries(
     ]
     schema = T.StructType(fields)
 
+    keys = [*g, item]
+
     def summarise(batches):
-        summary: dict = {}
-        totals: dict = {}
+        summary = None
+        totals = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = g + [item]
             batch_counts = pdf.groupby(keys, dropna=False, sort=False).size()
             if g:
-                levels = 0 if len(g) == 1 else list(range(len(g)))
-                for group, part in batch_counts.groupby(level=levels, dropna=False, sort=False):
-                    group = group if isinstance(group, tuple) else (group,)
-                    part = part.droplevel(list(range(len(g))))
-                    totals[group] = totals.get(group, 0) + int(part.sum())
-                    prev = summary.get(group)
-                    merged = part if prev is None else prev.add(part, fill_value=0)
-                    summary[group] = _reduce(merged, k)
+                batch_totals = batch_counts.groupby(level=g, dropna=False, sort=False).sum()
             else:
-                totals[()] = totals.get((), 0) + int(batch_counts.sum())
-                prev = summary.get(())
-                merged = batch_counts if prev is None else prev.add(batch_counts, fill_value=0)
-                summary[()] = _reduce(merged, k)
-        rows = []
-        for group, counts in summary.items():
-            for value, est in counts.items():
-                rows.append((*group, value, int(est), False))
-            rows.append((*group, None, int(totals[group]), True))
-        yield pd.DataFrame(rows, columns=[f.name for f in fields])
+                batch_totals = pd.Series([int(batch_counts.sum())])
+            totals = batch_totals if totals is None else totals.add(batch_totals, fill_value=0)
+            merged = batch_counts if summary is None else summary.add(batch_counts, fill_value=0)
+            summary = _reduce_groups(merged, k, g)
+        columns = [f.name for f in fields]
+        if summary is None:
+            yield pd.DataFrame([], columns=columns)
+            return
+        out = summary.reset_index()
+        out.columns = [*keys, "est"]
+        out["is_total"] = False
+        tot = totals.reset_index()
+        if g:
+            tot.columns = [*g, "est"]
+        else:
+            tot = tot[[tot.columns[-1]]].rename(columns={tot.columns[-1]: "est"})
+        tot[item] = None
+        tot["is_total"] = True
+        result = pd.concat([out, tot[[*keys, "est", "is_total"]]], ignore_index=True)
+        result["est"] = result["est"].astype("int64")
+        yield result[columns]
 
     partial = source.mapInPandas(summarise, schema)
     # At most k + 1 rows per group and task.
