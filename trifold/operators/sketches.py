@@ -23,28 +23,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _reduce_groups(counts: pd.Series, k: int, g: list[str]) -> pd.Series:
-    """Reduce every group of a (group..., item)-indexed count series to at most k counters."""
-    if not g:
-        return _reduce(counts, k)
-    levels = list(range(len(g)))
-    sizes = counts.groupby(level=levels, dropna=False, sort=False).transform("size")
-    full = sizes > k
-    if not full.any():
-        return counts
-    crowded = counts[full]
-    order = crowded.groupby(level=levels, dropna=False, sort=False).rank(method="first", ascending=False)
-    cut = crowded.where(order == k + 1).groupby(level=levels, dropna=False, sort=False).transform("max")
-    reduced = crowded - cut
-    return pd.concat([counts[~full], reduced[reduced > 0]])
+def _reducers():
+    """The counter-reduction steps, built as closures.
+
+    Closures travel to the Python workers by value, so tasks do not need
+    this package installed where they run.
+    """
+
+    def reduce_one(counts: pd.Series, k: int) -> pd.Series:
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        counts = counts - cut
+        return counts[counts > 0]
+
+    def reduce_groups(counts: pd.Series, k: int, g: list[str]) -> pd.Series:
+        """Reduce every group of a (group..., item)-indexed count series to at most k counters."""
+        if not g:
+            return reduce_one(counts, k)
+        levels = list(range(len(g)))
+        sizes = counts.groupby(level=levels, dropna=False, sort=False).transform("size")
+        full = sizes > k
+        if not full.any():
+            return counts
+        crowded = counts[full]
+        order = crowded.groupby(level=levels, dropna=False, sort=False).rank(method="first", ascending=False)
+        cut = crowded.where(order == k + 1).groupby(level=levels, dropna=False, sort=False).transform("max")
+        reduced = crowded - cut
+        return pd.concat([counts[~full], reduced[reduced > 0]])
+
+    return reduce_one, reduce_groups
 
 
 def misra_gries(
@@ -67,8 +75,9 @@ def misra_gries(
         T.StructField("is_total", T.BooleanType()),
     ]
     schema = T.StructType(fields)
-
     keys = [*g, item]
+    columns = [f.name for f in fields]
+    _, reduce_groups = _reducers()
 
     def summarise(batches):
         summary = None
@@ -83,8 +92,7 @@ def misra_gries(
                 batch_totals = pd.Series([int(batch_counts.sum())])
             totals = batch_totals if totals is None else totals.add(batch_totals, fill_value=0)
             merged = batch_counts if summary is None else summary.add(batch_counts, fill_value=0)
-            summary = _reduce_groups(merged, k, g)
-        columns = [f.name for f in fields]
+            summary = reduce_groups(merged, k, g)
         if summary is None:
             yield pd.DataFrame([], columns=columns)
             return
@@ -128,6 +136,7 @@ def basket_item_estimates(baskets: DataFrame, items: str, relative_error: float)
     schema = T.StructType(
         [T.StructField("item", element), T.StructField("est", T.LongType()), T.StructField("is_total", T.BooleanType())]
     )
+    reduce_one, _ = _reducers()
 
     def summarise(batches):
         counts = pd.Series(dtype="int64")
@@ -140,7 +149,7 @@ def basket_item_estimates(baskets: DataFrame, items: str, relative_error: float)
             counts = counts.add(exploded.value_counts(), fill_value=0)
         if n_baskets:
             k = max(1, math.ceil(n_items / (relative_error * n_baskets)))
-            counts = _reduce(counts, k)
+            counts = reduce_one(counts, k)
         rows = [(item, int(est), False) for item, est in counts.items()]
         rows.append((None, n_baskets, True))
         yield pd.DataFrame(rows, columns=["item", "est", "is_total"])
