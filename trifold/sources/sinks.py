@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from trifold.functions.photos import alphabet_bucket
 from trifold.plans import cytometry, genes, photos
 
+# Writers never replace existing output: writing to a path that exists fails,
+# so a rerun needs a new path and nothing a caller names is ever deleted.
+WRITE_MODE = "errorifexists"
+
 
 def write_lines(df: DataFrame, line: str, path: str, order: list[Column] | None = None, single_file: bool = False) -> None:
     """Write one text line per row, optionally in a global order."""
@@ -24,7 +28,7 @@ def write_lines(df: DataFrame, line: str, path: str, order: list[Column] | None
     out = out.select(F.col(line).alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.mode(WRITE_MODE).text(path)
 
 
 def write_counts(df: DataFrame, path: str, name: str = "locality", single_file: bool = False) -> None:
@@ -50,7 +54,7 @@ def write_alphabetic(counts: DataFrame, path: str) -> None:
         lines.repartition("bucket")
         .sortWithinPartitions("bucket", "locality")
         .select("bucket", "value")
-        .write.mode("overwrite")
+        .write.mode(WRITE_MODE)
         .partitionBy("bucket")
         .text(path)
     )
@@ -80,7 +84,7 @@ def write_centroids(result: DataFrame, path: str, single_file: bool = True) -> N
 
 def write_table(df: DataFrame, path: str) -> None:
     """A parquet table (for quarantined records and other row outputs)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(WRITE_MODE).parquet(path)
 
 
 def write_quarantine(usable: DataFrame, rejected: DataFrame, usable_path: str, rejected_path: str) -> None:
