@@ -92,6 +92,21 @@ def test_daily_upsert_resumes_and_skips_merged_days(spark):
     assert {r["locality"]: r["n"] for r in again.collect()} == counts
 
 
+def test_replayed_batch_supersedes_earlier_attempt(spark):
+    from trifold.streaming import changelog
+
+    table = os.path.join(tempfile.mkdtemp(prefix="trifold-log-"), "counts")
+    schema = "key string, n bigint"
+    changelog.write_changes(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0, table)
+    changelog.write_changes(spark.createDataFrame([("a", 2)], schema), 1, table)
+    # Batch 1 is replayed after a restart with the same input: a new attempt, same rows.
+    changelog.write_changes(spark.createDataFrame([("a", 2)], schema), 1, table)
+    # An attempt that was written but never recorded is ignored.
+    spark.createDataFrame([("a", 99)], schema).write.parquet(os.path.join(table, "batch=2", "attempt=a0"))
+    current = sorted(tuple(r) for r in changelog.read_current(spark, table, ["key"], schema).collect())
+    assert current == [("a", 2), ("b", 1)]
+
+
 def test_changelog_compaction_keeps_results(spark):
     t = Tables(spark, sf_dir("sf0.01"))
     scratch = tempfile.mkdtemp(prefix="trifold-stream-")

@@ -2,13 +2,14 @@
 
 The target table lives in a folder with two parts:
 
-* ``versions/v=<N>/`` — the full table after commit N;
-* ``commits/v=<N>/``  — one row per upload day merged by commit N.
+* ``versions/v=<N>/attempt=<a>/`` — the full table after commit N;
+* ``commits/v=<N>/attempt=<a>/``  — one row per upload day merged by commit N.
 
 A commit first writes its table version, then its commit rows; a version
-without commit rows is ignored and rewritten by the next run. The merged
-days of all commits are the skip list, so rerunning a day already merged
-changes nothing, and a stopped run resumes at the first unmerged day.
+without commit rows is ignored, and the next run writes a new attempt for
+it (nothing is deleted or overwritten). The merged days of all commits are
+the skip list, so rerunning a day already merged changes nothing, and a
+stopped run resumes at the first unmerged day.
 
 Merging is associative — counts add, first days take the minimum, last days
 the maximum — so a run of consecutive days can be merged in one atomic
@@ -18,6 +19,9 @@ sets the run length (default: every pending day in one commit).
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -35,26 +39,33 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def committed_version(spark: SparkSession, table: str) -> int | None:
-    commits = _read(spark, f"{table}/commits")
+def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+    return _read(spark, f"{table}/commits")
+
+
+def committed_version(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """The last committed version and the attempt that wrote it."""
+    commits = _commits(spark, table)
     if commits is None:
         return None
-    return commits.agg(F.max("v")).first()[0]
+    row = commits.groupBy("v", "attempt").count().orderBy(F.desc("v"), F.desc("attempt")).first()
+    return (row["v"], row["attempt"]) if row else None
 
 
 def merged_days(spark: SparkSession, table: str) -> DataFrame:
-    commits = _read(spark, f"{table}/commits")
+    commits = _commits(spark, table)
     if commits is None:
         return spark.createDataFrame([], "day date")
-    return commits.select("day")
+    return commits.select("day").distinct()
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The table as of its last commit (empty before the first)."""
-    version = committed_version(spark, table)
-    if version is None:
+    committed = committed_version(spark, table)
+    if committed is None:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/versions/v={version}")
+    version, attempt = committed
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/versions/v={version}/attempt={attempt}")
 
 
 def daily_locality_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def merge_daily_batches(
     Returns the table after the last commit.
     """
     table = table.rstrip("/")
-    daily = daily_locality_counts(photos, places).transform(cut_lineage)
+    daily = cut_lineage(daily_locality_counts(photos, places))
     pending = (
         daily.select("day")
         .distinct()
@@ -102,13 +113,15 @@ def merge_daily_batches(
     # One row per calendar day: bounded by the span of upload dates.
     days = [r["day"] for r in pending.collect()]
     step = len(days) if not days_per_commit else int(days_per_commit)
-    version = committed_version(spark, table)
+    committed = committed_version(spark, table)
+    version = -1 if committed is None else committed[0]
     for start in range(0, len(days), max(step, 1)):
         chunk = days[start : start + step]
-        version = 0 if version is None else version + 1
+        version += 1
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         chunk_days = spark.createDataFrame([(d,) for d in chunk], "day date")
         batch = daily.join(F.broadcast(chunk_days), "day")
         merged = merge_batch(current_table(spark, table), batch)
-        merged.write.mode("overwrite").parquet(f"{table}/versions/v={version}")
-        chunk_days.write.mode("overwrite").parquet(f"{table}/commits/v={version}")
+        merged.write.mode("errorifexists").parquet(f"{table}/versions/v={version}/attempt={attempt}")
+        chunk_days.write.mode("errorifexists").parquet(f"{table}/commits/v={version}/attempt={attempt}")
     return current_table(spark, table)

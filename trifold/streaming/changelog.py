@@ -1,20 +1,24 @@
 """A keyed changelog table fed by ``foreachBatch``.
 
-Each micro-batch writes the rows it changed into its own folder
-``<table>/batch=<id>``, overwriting that folder. A replayed batch (after a
-restart from the streaming checkpoint) rewrites the same folder with the
-same rows, so the table is exactly-once without a transactional store. The
-current value of each key is its row from the highest batch.
+Each micro-batch writes the rows it changed into a new folder
+``<table>/batch=<id>/attempt=<a>`` and then records that attempt in
+``<table>/_commits``. Readers use, for every batch, its latest recorded
+attempt, so a batch replayed after a restart (which writes a new attempt
+with the same rows) is counted once, and nothing is ever deleted or
+overwritten. The current value of each key is its row from the highest
+batch.
 
 Every ``compact_every`` batches the current table is also written as a
-snapshot (``<table>/_snapshots/upto=<id>``, recorded in
-``<table>/_snapshot_log``), and reads start from the latest snapshot plus
-the batches after it, so the cost of a read does not grow with the age of
-the stream. Folders starting with ``_`` are invisible to the batch scan.
+snapshot (``<table>/_snapshots``), and reads start from the latest snapshot
+plus the batches after it, so the cost of a read does not grow with the age
+of the stream. Folders starting with ``_`` are invisible to the data scan.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,20 +31,46 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _attempt_id() -> str:
+    """Unique, and ordered by time of writing."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def write_committed(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write ``df`` as a new attempt for ``batch_id`` under ``folder``, then record it."""
+    folder = folder.rstrip("/")
+    attempt = _attempt_id()
+    df.write.mode("errorifexists").parquet(f"{folder}/batch={int(batch_id)}/attempt={attempt}")
+    df.sparkSession.createDataFrame([(1,)], "written int").write.mode("errorifexists").parquet(
+        f"{folder}/_commits/batch={int(batch_id)}/attempt={attempt}"
+    )
+
+
+def read_committed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of the latest recorded attempt of every batch, with their ``batch`` number."""
+    folder = folder.rstrip("/")
+    data = _read(spark, folder)
+    commits = _read(spark, f"{folder}/_commits")
+    if data is None or commits is None:
+        return None
+    chosen = commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return data.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def write_changes(changes: DataFrame, batch_id: int, table: str) -> None:
-    """Record the rows a micro-batch changed; idempotent for a replayed batch id."""
-    changes.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={int(batch_id)}")
+    """Record the rows a micro-batch changed; a replayed batch id supersedes the earlier attempt."""
+    write_committed(changes, table, batch_id)
 
 
 def read_changes(spark: SparkSession, table: str) -> DataFrame | None:
-    return _read(spark, table)
+    return read_committed(spark, table)
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> int | None:
-    log = _read(spark, f"{table.rstrip('/')}/_snapshot_log")
-    if log is None:
+    snapshots = _read(spark, f"{table.rstrip('/')}/_snapshots/_commits")
+    if snapshots is None:
         return None
-    return log.agg(F.max("snapshot")).first()[0]
+    return snapshots.agg(F.max("batch")).first()[0]
 
 
 def read_current(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
@@ -55,11 +85,11 @@ def read_current(spark: SparkSession, table: str, keys: list[str], schema: str)
     if changes is None:
         return empty
     upto = latest_snapshot(spark, table)
+    changes = changes.select(*empty.columns, F.col("batch").cast("long").alias("batch"))
     if upto is not None:
-        snapshot = spark.read.schema(empty.schema).parquet(f"{table}/_snapshots/upto={upto}")
-        recent = changes.where(F.col("batch") > F.lit(upto)).select(*empty.columns, "batch")
-        changes = snapshot.withColumn("batch", F.lit(upto).cast("long")).unionByName(
-            recent.withColumn("batch", F.col("batch").cast("long"))
+        snapshot = read_committed(spark, f"{table}/_snapshots").where(F.col("batch") == F.lit(upto))
+        changes = snapshot.select(*empty.columns, F.col("batch").cast("long").alias("batch")).unionByName(
+            changes.where(F.col("batch") > F.lit(upto))
         )
     values = [f.name for f in empty.schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
@@ -69,11 +99,7 @@ def read_current(spark: SparkSession, table: str, keys: list[str], schema: str)
 def compact(spark: SparkSession, table: str, keys: list[str], schema: str, batch_id: int) -> None:
     """Write the current table as the snapshot up to ``batch_id`` and record it."""
     table = table.rstrip("/")
-    current = read_current(spark, table, keys, schema)
-    current.write.mode("overwrite").parquet(f"{table}/_snapshots/upto={int(batch_id)}")
-    spark.createDataFrame([(int(batch_id),)], "snapshot long").write.mode("overwrite").parquet(
-        f"{table}/_snapshot_log/s={int(batch_id)}"
-    )
+    write_committed(read_current(spark, table, keys, schema), f"{table}/_snapshots", batch_id)
 
 
 def apply_changes(

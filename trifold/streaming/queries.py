@@ -27,7 +27,7 @@ from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import photos as ph
 from trifold.sources import tables
-from trifold.streaming.changelog import apply_changes, read_changes, read_current, stream_path
+from trifold.streaming.changelog import apply_changes, read_committed, read_current, stream_path, write_committed
 
 # Batches between compactions of a changelog table into a snapshot.
 COMPACT_EVERY = 20
@@ -204,10 +204,10 @@ def top_locality_tags(
         apply_changes(spark, batch, batch_id, counts_table, ["locality", "tag"], _TAG_COUNTS, compact_every)
         current = read_current(spark, counts_table, ["locality", "tag"], _TAG_COUNTS)
         report = tag_report_from_counts(current, k, tags_k)
-        report.write.mode("overwrite").parquet(f"{report_table}/batch={int(batch_id)}")
+        write_committed(report, report_table, batch_id)
 
     _run(counts, publish, state_dir)
-    reports = read_changes(spark, report_table)
+    reports = read_committed(spark, report_table)
     if reports is None:
         return spark.createDataFrame([], _REPORT)
     last = reports.agg(F.max("batch")).first()[0]
