@@ -463,3 +463,21 @@ def cluster_marker_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Size and mean marker levels of every final k-means cluster."""
     t = Tables(spark, root)
     return cy.cluster_marker_profiles(t.measurements, t.centroids)
+
+
+def locality_tag_trends(spark: SparkSession, root: str) -> DataFrame:
+    """The ten commonest cleaned tags of every locality in each year taken."""
+    t = Tables(spark, root)
+    return ph.locality_tag_trends(t.photos, t.places)
+
+
+def sample_gate_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, events inside the scatter gate and usable for clustering."""
+    t = Tables(spark, root)
+    return cy.sample_gate_yield(t.measurements, t.experiments)
+
+
+def patient_basket_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of active-gene basket sizes per cancer type."""
+    t = Tables(spark, root)
+    return gn.patient_basket_sizes(t.patients, t.expression)

@@ -395,3 +395,23 @@ def cluster_marker_profiles(
     return profile.select(
         "cluster_id", "n", F.array(*[F.col(f"_m{i}") for i in range(len(MARKERS))]).alias("means")
     )
+
+
+def sample_gate_yield(measurements: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Per sample: events, those inside the scatter gate, those usable for clustering, and the instrument.
+
+    The instrument comes from the sample's metadata (null for samples without
+    it; repeated metadata records are copies, so the smallest value is taken).
+    """
+    cols = list(DEFAULT_FEATURES)
+    gated = in_gate(F.col("fsc_a"), F.col("ssc_a"))
+    per_sample = measurements.groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(gated, 1)).alias("gated"),
+        F.count(F.when(gated & all_finite(cols), 1)).alias("usable"),
+    )
+    instruments = experiments.groupBy("sample_id").agg(F.min("instrument").alias("instrument"))
+    return per_sample.join(instruments, "sample_id", "left").select(
+        "sample_id", "instrument", "events", "gated", "usable",
+        (F.col("usable").cast("double") / F.col("events").cast("double")).alias("usable_share"),
+    )

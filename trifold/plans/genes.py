@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.functions.genes import ACTIVE_THRESHOLD, CANCERS, cancer_tokens, is_active
+from trifold.functions.text import strip_whitespace
 from trifold.operators.itemsets import (
     association_rules,
     containment_support,
@@ -20,7 +21,6 @@ from trifold.operators.itemsets import (
     frequent_itemsets,
     rule_splits,
 )
-from trifold.functions.text import strip_whitespace
 from trifold.session import cut_lineage
 
 MIN_SUPPORT = 0.3
@@ -327,3 +327,17 @@ def gene_expression_summary(
         F.countDistinct("patient_id").alias("patients"),
         F.avg("expression_value").alias("mean_value"),
     )
+
+
+def patient_basket_sizes(patients: DataFrame, expression: DataFrame, cancers=CANCERS) -> DataFrame:
+    """Per cancer type and basket size, the number of cohort records with a basket of that size.
+
+    A record counts once for each distinct cancer token it holds.
+    """
+    cohorts = patients.select(
+        "patient_id", F.explode(F.array_distinct(cancer_tokens(F.col("diseases"), cancers))).alias("disease")
+    )
+    sizes = patient_gene_sets(expression).select("patient_id", F.size("genes").alias("size"))
+    return cohorts.join(sizes, "patient_id").groupBy("disease", "size").agg(F.count(F.lit(1)).alias("records")).select(
+        "disease", F.col("size").cast("int").alias("size"), "records"
+    )

@@ -473,3 +473,18 @@ def locality_top_owners(photos: DataFrame, places: DataFrame, k: int = 3) -> Dat
     counts = per_owner.groupBy("locality", "owner_id").agg(F.sum("n").alias("n"))
     ranked = top_k_per_group(counts, ["locality"], [F.desc("n"), F.asc("owner_id")], k)
     return ranked.select("locality", "rank", "owner_id", "n")
+
+
+def locality_tag_trends(photos: DataFrame, places: DataFrame, k: int = TOP_TAGS) -> DataFrame:
+    """Per locality and four-digit year taken, the ``k`` commonest cleaned tags.
+
+    Tags are cleaned as in :func:`locality_tag_counts`; photos without a
+    four-digit year are left out. Counted per (place, year, tag) before the
+    gazetteer join.
+    """
+    dated = photos.where(F.col("place_id").isNotNull()).withColumn("year", four_digit_year(F.col("date_taken")))
+    per_place = tag_frequencies(explode_tags(dated.where(F.col("year").isNotNull()), ["place_id", "year"]), ["place_id", "year"])
+    located = drop_place_tags(locate_photos(per_place, place_localities(places)))
+    counts = tag_frequencies(located, ["locality", "year"], weight="n")
+    ranked = top_k_per_group(counts, ["locality", "year"], [F.desc("n"), F.asc("tag")], k)
+    return ranked.select("locality", "year", "rank", "tag", "n")
