@@ -127,6 +127,35 @@ def test_trim_matches_sorting_with_copies(spark, max_boundary):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_trim_matches_sorting_for_random_sizes(spark, seed):
+    rng = random.Random(seed)
+    values = [0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0]
+    points = [
+        (f"s{rng.randint(0, 2)}", [rng.choice(values), rng.choice(values), 0.0]) for _ in range(rng.randint(50, 250))
+    ]
+    centres = [
+        cl.Centre("1", rng.choice([0, 7, 40, 10_000]), (0.0, 0.0, 0.0)),
+        cl.Centre("2", rng.choice([0, 13, 90]), (3.0, 3.0, 0.0)),
+    ]
+    fraction = rng.choice([0.1, 0.25, 0.5])
+    df = spark.createDataFrame(points, "sample_id string, features array<double>")
+    assigned = cl.assign(df, centres)
+    got = sorted(
+        (r["cluster_id"], r["sample_id"], tuple(r["features"]))
+        for r in cl.trim_outliers(assigned, fraction, tie_cols=["sample_id"], max_boundary=3).collect()
+    )
+    rows = assigned.collect()
+    want = []
+    for c in centres:
+        members = sorted(
+            (r for r in rows if r["cluster_id"] == c.cluster_id),
+            key=lambda r: (-r["distance"], r["features"], r["sample_id"]),
+        )
+        want += [(r["cluster_id"], r["sample_id"], tuple(r["features"])) for r in members[int(np.floor(c.n * fraction)):]]
+    assert got == sorted(want)
+
+
 def numpy_kmeans_until_stable(points, centres, max_rounds=100):
     ids = [c.cluster_id for c in centres]
     cs = np.array([c.center for c in centres])
