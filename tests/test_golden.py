@@ -78,6 +78,24 @@ def test_photo_quarantine_reasons(photos, places):
     assert got == {6: "no_locality", 7: "unknown_place", 9: "missing_place"}
 
 
+def test_only_real_date_times_are_dated(spark, places):
+    from datetime import datetime
+
+    upload = datetime(2010, 6, 1, 0, 0, 0)
+    rows = [
+        (1, "u", "x", "2010-04-01 00:00:00", "p1", upload),  # dated, 61 days before upload: late
+        (2, "u", "x", "2010-05-30 12:00:00", "p1", upload),  # dated, not late
+        (3, "u", "x", "2010-06-02 00:00:00", "p1", upload),  # dated, taken after upload: early
+        (4, "u", "x", "2010-02-30 00:00:00", "p1", upload),  # no such day
+        (5, "u", "x", "2010-05-30 12:00:60", "p1", upload),  # no such second
+        (6, "u", "x", "2010-05-30", "p1", upload),  # date only
+        (7, "u", "x", "0000-00-00 00:00:00", "p1", upload),
+        (8, "u", "x", None, "p1", upload),
+    ]
+    got = ph.late_photo_arrivals(spark.createDataFrame(rows, PHOTOS), places).collect()
+    assert [(r["locality"], r["dated"], r["late"], r["early"]) for r in got] == [("London, England, UK", 3, 1, 1)]
+
+
 def test_year_word_removed_once_per_occurrence(spark):
     df = spark.createDataFrame([(1, "u", "2008 2008 2008 x", "2008-01-01", "p", None)], PHOTOS)
     tags = [r["tag"] for r in ph.photo_tag_tokens(df).orderBy("pos").collect()]

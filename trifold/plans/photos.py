@@ -206,8 +206,9 @@ def late_photo_arrivals(photos: DataFrame, places: DataFrame, late_seconds: int
     def part(start: int, length: int):
         return F.substring("date_taken", start, length).cast("int")
 
+    # make_timestamp turns second 60 into the next minute; a real time stops at 59.
     taken = F.when(
-        exact,
+        exact & (part(18, 2) <= 59),
         F.call_function("try_make_timestamp_ntz", part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
     after = F.col("uploaded_at") - F.col("taken")
