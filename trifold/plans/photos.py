@@ -21,6 +21,7 @@ from trifold.functions.photos import (
     tags_without_year,
     year_word,
 )
+from trifold.functions.text import non_empty_tokens
 from trifold.operators.joins import broadcast_bounded, broadcast_if_small
 from trifold.operators.ranking import positions, top_k, top_k_per_group
 from trifold.session import cut_lineage
@@ -290,8 +291,17 @@ def drop_year_tag(photos: DataFrame) -> DataFrame:
 
 
 def explode_tags(photos: DataFrame, keep: list[str] | tuple[str, ...] = ("place_id",)) -> DataFrame:
-    """One row per cleaned tag of each photo (``keep`` columns and ``tag``), repeats kept."""
-    return photos.select(*keep, F.explode(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag"))
+    """One row per tag token (``keep`` columns and ``tag``): lower-cased, split on white space.
+
+    Empty tokens are dropped and repeats kept. Apply :func:`drop_year_tag`
+    first to get the cleaned tags the reports count.
+    """
+    return photos.select(*keep, F.explode(non_empty_tokens(F.lower(F.col("tags")))).alias("tag"))
+
+
+def cleaned_tags(photos: DataFrame, keep: list[str] | tuple[str, ...] = ("place_id",)) -> DataFrame:
+    """One row per cleaned tag of each photo: own year removed, then tokenized."""
+    return explode_tags(drop_year_tag(photos), keep)
 
 
 def drop_place_tags(tagged: DataFrame) -> DataFrame:
@@ -340,7 +350,7 @@ def photo_tag_tokens(photos: DataFrame) -> DataFrame:
 
 
 def _tag_counts_per_place(photos: DataFrame) -> DataFrame:
-    return tag_frequencies(explode_tags(photos.where(F.col("place_id").isNotNull())), ["place_id"])
+    return tag_frequencies(cleaned_tags(photos.where(F.col("place_id").isNotNull())), ["place_id"])
 
 
 def locality_tag_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
@@ -362,7 +372,7 @@ def top_tags_per_locality(tag_counts: DataFrame, k: int = TOP_TAGS) -> DataFrame
 
 def global_tag_counts(photos: DataFrame) -> DataFrame:
     """Every cleaned tag over all photos: occurrences and distinct photos."""
-    return explode_tags(photos, ["photo_id"]).groupBy("tag").agg(
+    return cleaned_tags(photos, ["photo_id"]).groupBy("tag").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("photo_id").alias("photos")
     )
 
@@ -444,10 +454,7 @@ def approx_locality_tag_counts(
     from trifold.operators.sketches import counters_for, misra_gries
 
     localities = place_localities(places)
-    tokens = photos.join(localities, "place_id").select(
-        "locality", F.explode(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag")
-    )
-    tokens = drop_place_tags(tokens)
+    tokens = drop_place_tags(cleaned_tags(locate_photos(photos, localities), ["locality"]))
     est = misra_gries(tokens, "tag", counters_for(relative_error), group_cols=["locality"])
     return est.where(F.col("est").cast("double") >= F.lit(report_share) * F.col("total").cast("double")).select(
         "locality", "tag", "est"
@@ -484,7 +491,7 @@ def locality_tag_trends(photos: DataFrame, places: DataFrame, k: int = TOP_TAGS)
     gazetteer join.
     """
     dated = photos.where(F.col("place_id").isNotNull()).withColumn("year", four_digit_year(F.col("date_taken")))
-    per_place = tag_frequencies(explode_tags(dated.where(F.col("year").isNotNull()), ["place_id", "year"]), ["place_id", "year"])
+    per_place = tag_frequencies(cleaned_tags(dated.where(F.col("year").isNotNull()), ["place_id", "year"]), ["place_id", "year"])
     located = drop_place_tags(locate_photos(per_place, place_localities(places)))
     counts = tag_frequencies(located, ["locality", "year"], weight="n")
     ranked = top_k_per_group(counts, ["locality", "year"], [F.desc("n"), F.asc("tag")], k)
