@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trifold.session import cut_lineage
+
 
 def _reducers():
     """The counter-reduction steps, built as closures.
@@ -112,7 +114,7 @@ def misra_gries(
 
     partial = source.mapInPandas(summarise, schema)
     # At most k + 1 rows per group and task.
-    combined = partial.groupBy(*g, "is_total", item).agg(F.sum("est").alias("est")).persist()
+    combined = cut_lineage(partial.groupBy(*g, "is_total", item).agg(F.sum("est").alias("est")))
     totals = combined.where(F.col("is_total")).select(*g, F.col("est").alias("total"))
     estimates = combined.where(~F.col("is_total")).select(*g, item, "est")
     if g:
@@ -155,7 +157,7 @@ def basket_item_estimates(baskets: DataFrame, items: str, relative_error: float)
         yield pd.DataFrame(rows, columns=["item", "est", "is_total"])
 
     partial = baskets.select(items).mapInPandas(summarise, schema)
-    combined = partial.groupBy("is_total", "item").agg(F.sum("est").alias("est")).persist()
+    combined = cut_lineage(partial.groupBy("is_total", "item").agg(F.sum("est").alias("est")))
     total = combined.where(F.col("is_total")).agg(F.sum("est")).first()[0] or 0
     return combined.where(~F.col("is_total")).select("item", "est", F.lit(total).cast("long").alias("baskets"))
 

@@ -259,9 +259,11 @@ def itemset_support(gene_itemsets: DataFrame, patients: DataFrame, expression: D
         F.array_sort(F.array_distinct("raw")).alias("items"), "stored"
     ).withColumn("set_id", F.monotonically_increasing_id()).transform(cut_lineage)
     cohort = cancer_cohort(patients).groupBy("patient_id").agg(F.count(F.lit(1)).alias("weight"))
-    baskets = cohort.join(patient_gene_sets(expression), "patient_id").select(
-        "patient_id", "weight", F.col("genes").alias("items")
-    ).persist()
+    baskets = cut_lineage(
+        cohort.join(patient_gene_sets(expression), "patient_id").select(
+            "patient_id", "weight", F.col("genes").alias("items")
+        )
+    )
     n = baskets.agg(F.sum("weight")).first()[0] or 0
     support = containment_support(baskets, sets, "patient_id", "weight")
     fraction = F.col("support").cast("double") / F.lit(float(n)) if n else F.lit(0.0)
