@@ -308,12 +308,12 @@ def _distance_bin(level: int) -> Column:
     )
 
 
-def _split_bins(rows: DataFrame, level: int, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def _split_bins(rows: DataFrame, level: int, cols: list[str]) -> tuple[DataFrame, DataFrame, int]:
     """Keep whole bins before the cut, drop whole bins after it, return the bin holding it.
 
     ``rows`` carry ``_need``: how many of the cluster's rows (farthest first)
-    are still to be dropped. Returns the kept rows and the boundary rows,
-    whose ``_need`` now counts within their bin.
+    are still to be dropped. Returns the kept rows, the boundary rows (whose
+    ``_need`` now counts within their bin) and the number of boundary rows.
     """
     binned = rows.withColumn("_bin", _distance_bin(level))
     hist = binned.groupBy("cluster_id", "_bin").agg(F.count(F.lit(1)).alias("_bn"), F.first("_need").alias("_drop"))
@@ -327,13 +327,16 @@ def _split_bins(rows: DataFrame, level: int, cols: list[str]) -> tuple[DataFrame
             .otherwise(F.lit("cut")),
         )
         .withColumn("_left", F.col("_drop") - F.col("_above"))
-        .select("cluster_id", "_bin", "_action", "_left")
+        .select("cluster_id", "_bin", "_action", "_left", "_bn")
     )
-    # One row per (cluster, bin): bounded by k times the number of distance bins.
-    joined = binned.join(broadcast_bounded(plan), ["cluster_id", "_bin"])
+    # One row per (cluster, bin): bounded by k times the number of distance
+    # bins. Saved once, it is both joined back and read for the boundary size.
+    plan = cut_lineage(plan)
+    boundary_rows = plan.where(F.col("_action") == "cut").agg(F.sum("_bn")).first()[0] or 0
+    joined = binned.join(broadcast_bounded(plan.drop("_bn")), ["cluster_id", "_bin"])
     kept = joined.where(F.col("_action") == "keep").select(*cols)
     boundary = joined.where(F.col("_action") == "cut").select(*cols, F.col("_left").alias("_need"))
-    return kept, boundary
+    return kept, boundary, boundary_rows
 
 
 def trim_outliers(
@@ -364,9 +367,9 @@ def trim_outliers(
     boundary = assigned.withColumn("_need", drop_n)
     kept_parts = []
     for level in range(3):
-        kept, boundary = _split_bins(boundary, level, cols)
+        kept, boundary, boundary_rows = _split_bins(boundary, level, cols)
         kept_parts.append(kept)
-        if level == 2 or boundary.limit(max_boundary + 1).count() <= max_boundary:
+        if level == 2 or boundary_rows <= max_boundary:
             break
         boundary = cut_lineage(boundary)
     kept = kept_parts[0]
