@@ -186,13 +186,11 @@ def top_locality_tags(
     """
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
     located = stream.join(_static(ph.place_localities(places)), "place_id")
-    tokens = F.filter(
-        F.coalesce(clean_tags(F.col("tags"), F.col("date_taken")), F.array().cast("array<string>")),
-        lambda t: F.instr(locality_key(F.col("locality")), t) == 0,
-    )
+    tokens = F.coalesce(clean_tags(F.col("tags"), F.col("date_taken")), F.array().cast("array<string>"))
     marks = F.concat(F.array(F.lit(None).cast("string")), tokens)
     counts = (
         located.select("locality", F.explode(marks).alias("tag"))
+        .where(F.col("tag").isNull() | (F.instr(locality_key(F.col("locality")), F.col("tag")) == 0))
         .groupBy("locality", "tag")
         .agg(F.count(F.lit(1)).alias("n"))
     )
