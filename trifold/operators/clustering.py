@@ -1,10 +1,10 @@
 """k-means building blocks: nearest-centre assignment, mean updates, trimming.
 
-Centres are few (k rows), so they travel inside the query plan as a literal
-array of structs. Assigning points is then a narrow projection over the
-point table — no join, no shuffle — and each k-means round is one
-aggregation that returns k rows to the driver. Lineage stays flat because
-every round starts from the persisted points and new literal centres.
+Centres are few (k rows), so they travel inside the query plan as literals.
+Assigning points is then a narrow projection over the point table — no
+join, no shuffle — and each k-means round is one aggregation that returns k
+rows to the driver. Lineage stays flat because every round starts from the
+persisted points and new literal centres.
 """
 
 from __future__ import annotations
@@ -72,25 +72,6 @@ def centres_frame(spark: SparkSession, centres: list[Centre]) -> DataFrame:
     )
 
 
-def _centres_literal(centres: list[Centre]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(c.cluster_id).alias("cluster_id"),
-                F.lit(c.n).cast("long").alias("n"),
-                F.array(*[F.lit(float(x)) for x in c.center]).alias("center"),
-            )
-            for c in centres
-        ]
-    )
-
-
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared coordinate differences, added left to right."""
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
-
-
 # Above this many centre coordinates the distance is evaluated with array
 # functions instead of unrolled arithmetic, to keep generated code small.
 _UNROLL_LIMIT = 512
