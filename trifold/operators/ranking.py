@@ -1,6 +1,6 @@
-"""Ranking operators: global top-k and top-k per group.
+"""Ranking operators: global top-k, top-k per group and positions within groups.
 
-Both break ties on an explicit, total order so results never depend on
+All break ties on an explicit, total order so results never depend on
 arrival or hash order.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trifold.session import cut_lineage
+
 
 def _order(by: list[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in by]
@@ -41,8 +43,6 @@ def positions(
     rows of each group in earlier ranges (a table of ranges x groups) is
     added as an offset. ``order`` must make rows unique within a group.
     """
-    from trifold.session import cut_lineage
-
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(df.repartitionByRange(n, *group, *order).withColumn("_range", F.spark_partition_id()))
