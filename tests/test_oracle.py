@@ -20,6 +20,9 @@ def duck():
 @pytest.mark.parametrize("sf", SCALES)
 @pytest.mark.parametrize("name", sql_names())
 def test_job_matches_reference_sql(spark, duck, sf, name):
-    got = spark_rows(getattr(jobs, name)(spark, sf_dir(sf)))
+    df = getattr(jobs, name)(spark, sf_dir(sf))
+    got = spark_rows(df)
+    result = duck[sf].execute(sql_for(name))
+    assert df.columns == [d[0] for d in result.description]
     want = duck_rows(duck[sf], sql_for(name))
     assert_same_rows(got, want)
