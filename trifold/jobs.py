@@ -481,3 +481,21 @@ def patient_basket_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of active-gene basket sizes per cancer type."""
     t = Tables(spark, root)
     return gn.patient_basket_sizes(t.patients, t.expression)
+
+
+def owner_locality_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploader, photo records, distinct localities and distinct years."""
+    t = Tables(spark, root)
+    return ph.owner_locality_spread(t.photos, t.places)
+
+
+def gene_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Lift of every frequent gene pair within each cancer type."""
+    t = Tables(spark, root)
+    return gn.gene_pair_lift(t.patients, t.expression)
+
+
+def researcher_instrument_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per researcher and instrument, samples and valid measurements."""
+    t = Tables(spark, root)
+    return cy.researcher_instrument_usage(t.measurements, t.experiments)

@@ -415,3 +415,21 @@ def sample_gate_yield(measurements: DataFrame, experiments: DataFrame) -> DataFr
         "sample_id", "instrument", "events", "gated", "usable",
         (F.col("usable").cast("double") / F.col("events").cast("double")).alias("usable_share"),
     )
+
+
+def researcher_instrument_usage(measurements: DataFrame, experiments: DataFrame, dimensions: int = 3) -> DataFrame:
+    """Per researcher and instrument: distinct samples and valid measurements credited to them.
+
+    Researcher rows come from every experiments record (copies repeat them,
+    as in the researcher counts); each row is credited with all valid
+    measurements of its sample.
+    """
+    rows = experiments.where(F.col("researchers").isNotNull()).select(
+        "sample_id", "instrument", F.explode(researcher_names(F.col("researchers"))).alias("researcher")
+    )
+    per_sample = valid_measurements(measurements, dimensions).groupBy("sample_id").agg(F.count(F.lit(1)).alias("m"))
+    return (
+        rows.join(per_sample, "sample_id", "left")
+        .groupBy("researcher", "instrument")
+        .agg(F.countDistinct("sample_id").alias("samples"), F.coalesce(F.sum("m"), F.lit(0)).alias("measurements"))
+    )

@@ -342,3 +342,35 @@ def patient_basket_sizes(patients: DataFrame, expression: DataFrame, cancers=CAN
     return cohorts.join(sizes, "patient_id").groupBy("disease", "size").agg(F.count(F.lit(1)).alias("records")).select(
         "disease", F.col("size").cast("int").alias("size"), "records"
     )
+
+
+def gene_pair_lift(
+    patients: DataFrame, expression: DataFrame, min_support: float = MIN_SUPPORT, cancers=CANCERS
+) -> DataFrame:
+    """Lift of every frequent gene pair within each cancer type's baskets.
+
+    ``lift = support(pair) * N / (support(a) * support(b))``, with N the
+    cancer type's number of baskets; above 1 the genes are active together
+    more often than independence would give.
+    """
+    cohorts = patients.select(
+        "patient_id", F.explode(F.array_distinct(cancer_tokens(F.col("diseases"), cancers))).alias("disease")
+    )
+    baskets = cohorts.join(patient_gene_sets(expression), "patient_id").select("disease", F.col("genes").alias("items"))
+    totals = baskets.groupBy("disease").agg(F.count(F.lit(1)).alias("n_baskets"))
+    sets = frequent_itemsets(baskets, min_support, max_size=2, group_cols=["disease"])
+    singles = sets.where(F.col("size") == 1).select("disease", F.col("items")[0].alias("gene"), F.col("support").alias("s"))
+    pairs = sets.where(F.col("size") == 2).select("disease", "items", "support")
+    a = singles.select("disease", F.col("gene").alias("a"), F.col("s").alias("sa"))
+    b = singles.select("disease", F.col("gene").alias("b"), F.col("s").alias("sb"))
+    lift = (F.col("support").cast("double") * F.col("n_baskets").cast("double")) / (
+        F.col("sa").cast("double") * F.col("sb").cast("double")
+    )
+    return (
+        pairs.withColumn("a", F.col("items")[0])
+        .withColumn("b", F.col("items")[1])
+        .join(a, ["disease", "a"])
+        .join(b, ["disease", "b"])
+        .join(totals, "disease")
+        .select("disease", "items", "support", lift.alias("lift"))
+    )

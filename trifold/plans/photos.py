@@ -493,3 +493,14 @@ def locality_tag_trends(photos: DataFrame, places: DataFrame, k: int = TOP_TAGS)
     counts = tag_frequencies(located, ["locality", "year"], weight="n")
     ranked = top_k_per_group(counts, ["locality", "year"], [F.desc("n"), F.asc("tag")], k)
     return ranked.select("locality", "year", "rank", "tag", "n")
+
+
+def owner_locality_spread(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Per uploader: photo records credited to a locality, distinct localities and distinct years taken."""
+    keyed = photos.withColumn("year", four_digit_year(F.col("date_taken")))
+    per_place = locate_photos(_per_place(keyed, "owner_id", "year"), place_localities(places))
+    return per_place.groupBy("owner_id").agg(
+        F.sum("n").alias("n"),
+        F.countDistinct("locality").alias("localities"),
+        F.countDistinct("year").alias("years"),
+    )
