@@ -70,6 +70,33 @@ def test_frequent_gene_sets_match_fp_growth(spark, sf):
     assert got == reference
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+def test_association_rules_match_brute_force(spark, seed):
+    from trifold.operators.itemsets import association_rules
+
+    rng = random.Random(seed)
+    baskets = [sorted({rng.randint(1, 6) for _ in range(rng.randint(1, 5))}) for _ in range(60)]
+    baskets += [[1, 2, 3]] * 40  # makes {1, 2, 3} frequent, so consequents of two genes occur
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>")
+    sets = frequent_itemsets(df, 0.15, 3)
+    got = {
+        (tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"]
+        for r in association_rules(sets, 0.5).collect()
+    }
+    support = brute_frequent(baskets, 0.15, 3)
+    want = {}
+    for whole, s in support.items():
+        for size in range(1, len(whole)):
+            for ante in itertools.combinations(whole, size):
+                conf = s / support[ante]
+                if conf >= 0.5:
+                    want[(ante, tuple(x for x in whole if x not in ante))] = conf
+    assert got.keys() == want.keys()
+    for key, conf in want.items():
+        assert got[key] == pytest.approx(conf, rel=1e-12)
+    assert any(len(c) > 1 for _, c in got)
+
+
 def test_grouped_mining_matches_separate_runs(spark):
     rng = random.Random(7)
     rows = [(g, sorted({rng.randint(1, 6) for _ in range(rng.randint(1, 5))})) for g in "xyz" for _ in range(25)]
