@@ -326,6 +326,24 @@ def test_quantile_estimates_are_member_distances(spark):
             assert min(abs(rank - target) for rank in ranks) <= 0.01 * len(dists) + 1
 
 
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("locality_photo_counts", "place_id"),
+        ("locality_owner_counts", "place_id"),
+        ("cancer_type_counts", "patient_id"),
+        ("researcher_measurement_counts", "sample_id"),
+    ],
+)
+def test_large_side_is_aggregated_before_the_join(spark, name, key):
+    from trifold import jobs
+
+    plan = getattr(jobs, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    join_at = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
+    below = plan[join_at:]
+    assert f"HashAggregate(keys=[{key}" in below and "partial_count(1)" in below
+
+
 def test_no_python_or_cartesian_in_plans(spark):
     from trifold import jobs
 
