@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Lets Spark remove the checkpoint files of lineage cuts once the
+    # DataFrames that use them are gone (set when the session starts).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
