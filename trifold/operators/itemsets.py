@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trifold.operators.joins import broadcast_if_small
+from trifold.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from trifold.session import cut_lineage
 
 # Splitting a set of m items gives 2^m - 2 rules; beyond this many items the
@@ -141,13 +141,18 @@ def frequent_itemsets(
         .persist()
     )
     k = 1
-    while (max_size is None or k < max_size) and not level.isEmpty():
+    # Levels and candidates are saved to the checkpoint folder, so counting
+    # them reads small files; each count serves both the stop test and the
+    # broadcast size check.
+    found = level.count()
+    while found and (max_size is None or k < max_size):
         k += 1
-        candidates = _candidates(level, g, k).persist()
-        if candidates.isEmpty():
-            candidates.unpersist()
+        candidates = cut_lineage(_candidates(level, g, k))
+        n_candidates = candidates.count()
+        if not n_candidates:
             break
-        matched = holders.join(broadcast_if_small(candidates), [*g, "prefix"]).where(
+        side = F.broadcast(candidates) if n_candidates <= DEFAULT_BROADCAST_ROWS else candidates
+        matched = holders.join(side, [*g, "prefix"]).where(
             F.array_contains("basket", F.col("last"))
         ).select(*g, "basket", "cand")
         level = (
@@ -156,14 +161,16 @@ def frequent_itemsets(
             .select(*g, F.col("cand").alias("items"), "support")
             .transform(cut_lineage)
         )
-        candidates.unpersist()
-        if level.isEmpty():
+        found = level.count()
+        if not found:
             break
         levels.append(level)
         if max_size is not None and k >= max_size:
             break
+        frequent = level.select(*g, F.col("items").alias("cand"))
+        frequent = F.broadcast(frequent) if found <= DEFAULT_BROADCAST_ROWS else frequent
         next_holders = (
-            matched.join(broadcast_if_small(level.select(*g, F.col("items").alias("cand"))), [*g, "cand"], "left_semi")
+            matched.join(frequent, [*g, "cand"], "left_semi")
             .select(*g, "basket", F.col("cand").alias("prefix"))
             .persist()
         )
