@@ -1,0 +1 @@
+"""General DataFrame operators: ranking, size-checked joins, itemsets, clustering, sketches."""

@@ -1,0 +1 @@
+"""Domain jobs over DataFrames (photos, genes, cytometry, upserts) and their reference SQL."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and the keyed changelog table they maintain."""
