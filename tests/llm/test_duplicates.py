@@ -6,7 +6,6 @@ import re
 from collections import defaultdict
 
 import xxhash
-from conftest import CLASHING, DOCUMENTS, texts_of
 
 from trifold.llm.components import connected_components
 from trifold.llm.exact_dedup import CHUNK, exact_duplicates
@@ -14,6 +13,8 @@ from trifold.llm.line_dedup import boilerplate_lines, remove_boilerplate
 from trifold.llm.simhash import fingerprint, near_duplicates, near_links
 from trifold.llm.substring_dedup import remove_repeated_passages
 
+from text_tables import CLASHING, DOCUMENTS, any_documents, documents, no_documents, odd_documents, texts_of
+
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 

@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import pytest
-from conftest import DOCUMENTS, texts_of
 
 from trifold.llm.decontamination import benchmark_overlap
 from trifold.llm.licences import scan_licences
@@ -15,6 +14,8 @@ from trifold.llm.licence_templates import TEMPLATES
 from trifold.llm.sharding import extra_walks, permuted, shard_rows
 from trifold.llm.toxicity import fit, scored, without_toxic
 
+from text_tables import DOCUMENTS, any_documents, documents, odd_documents, texts_of
+
 
 def words_of(text):
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")

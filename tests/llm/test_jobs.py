@@ -6,10 +6,11 @@ import os
 
 import corpus_pipeline
 import pytest
-from conftest import DOCUMENTS
 
 from trifold.llm import jobs
 
+from text_tables import DOCUMENTS, documents
+
 JOBS = [
     "boilerplate_free_documents", "near_duplicate_documents", "document_shards", "document_toxicity", "packed_documents",
     "exact_duplicate_documents", "documents_without_repeats", "document_tokens", "benchmark_contamination",

@@ -9,7 +9,6 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from conftest import made_up_texts, texts_of
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -18,6 +17,8 @@ from trifold.llm.packing import fill_sequences, pack, token_pieces
 from trifold.llm.token_planes import from_planes, read_tokens, to_planes, write_tokens
 from trifold.llm.tokens import encoder
 
+from text_tables import any_documents, documents, made_up_texts, no_documents, odd_documents, texts_of, tokenizer_file
+
 
 def plain_ids(tokenizer_file: str, texts: list[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
