@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trifold.operators import clustering as cl
 from trifold.operators.itemsets import frequent_itemsets, rule_splits
@@ -359,3 +360,28 @@ def test_no_python_or_cartesian_in_plans(spark):
     scan = jobs.cancer_type_counts(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(gene_id)" in scan or "EqualTo(gene_id,42)" in scan
 
+
+
+def test_splits_of_a_long_set_come_from_several_tasks(spark):
+    splits = rule_splits(spark.createDataFrame([(list(range(20)),), ([1, 2],), ([3],)], "items array<int>"))
+    sizes = splits.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2**20 - 2 + 2 and len(sizes) > 1
+    assert rule_splits(spark.createDataFrame([(list(range(40)),)], "items array<int>")).limit(5).count() == 5
+
+
+@pytest.mark.parametrize("line", ["7\t5", "7\tmany\t1\t2\t3", "7\t5\t1\tx\t3", "7\t5\t1\t2"])
+def test_bad_centre_lines_are_refused(spark, tmp_path, line):
+    from trifold.sources.text import read_centroids
+
+    # Made-up centre lines, the last one damaged.
+    (tmp_path / "centres.txt").write_text(f"1\t5\t0.1\t0.2\t0.3\n{line}\n")
+    with pytest.raises(ValueError):
+        cy.load_centres(read_centroids(spark, str(tmp_path / "centres.txt")))
+
+
+def test_centres_must_have_as_many_coordinates_as_the_points(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    with pytest.raises(ValueError):
+        cy.cluster_measurements(t.measurements, t.centroids, dimensions=5)
+    with pytest.raises(ValueError):
+        cy.assign_clusters(cy.cluster_points(t.measurements, 5), t.centroids)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import photos as ph
@@ -74,22 +76,56 @@ def test_cancer_and_researcher_streams(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_daily_upsert_resumes_and_skips_merged_days(spark):
+def test_daily_upsert_resumes_after_any_stop(spark):
     t = Tables(spark, sf_dir("sf0.001"))
     table = os.path.join(tempfile.mkdtemp(prefix="trifold-upsert-"), "counts")
-    days = sorted(r[0] for r in up.daily_locality_counts(t.photos, t.places).select("day").distinct().collect())
-    cut = days[len(days) // 2]
-    from pyspark.sql import functions as F
-
-    early = t.photos.where(F.to_date("uploaded_at") < F.lit(cut))
-    up.merge_daily_batches(spark, early, t.places, table, days_per_commit=25).collect()
-    # Everything again: days already merged are skipped, the rest are merged.
-    final = up.merge_daily_batches(spark, t.photos, t.places, table, days_per_commit=40)
-    counts = {r["locality"]: r["n"] for r in ph.locality_photo_counts(t.photos, t.places).collect()}
-    got = {r["locality"]: r["n"] for r in final.collect()}
-    assert got == counts
-    again = up.merge_daily_batches(spark, t.photos, t.places, table)
-    assert {r["locality"]: r["n"] for r in again.collect()} == counts
+    want = {r["locality"]: r["n"] for r in ph.locality_photo_counts(t.photos, t.places).collect()}
+
+    def merge(photos):
+        return {r["locality"]: r["n"] for r in up.merge_daily_batches(spark, photos, t.places, table).collect()}
+
+    merge(t.photos.where("uploaded_at < timestamp_ntz'2012-01-01'").repartition(4))
+    assert merge(t.photos) == want
+    # A stop may leave only some of the days' rows, or none.
+    for folder in sorted(os.listdir(os.path.join(table, "merged"))):
+        files = [f for f in os.listdir(os.path.join(table, "merged", folder)) if f.endswith(".parquet")]
+        for name in files[: max(1, len(files) // 2)]:
+            os.remove(os.path.join(table, "merged", folder, name))
+    assert merge(t.photos) == want
+    written = os.listdir(os.path.join(table, "counts"))
+    assert merge(t.photos) == want and os.listdir(os.path.join(table, "counts")) == written
+
+
+def _age(path: str, days: int) -> None:
+    then = os.path.getmtime(path) - days * 86400
+    os.utime(path, (then, then))
+
+
+@pytest.mark.parametrize("name", ["photos", "hours", "tags", "cancer", "researchers"])
+def test_files_that_arrive_late_are_counted(spark, name):
+    t = Tables(spark, sf_dir("sf0.001"))
+    scratch = tempfile.mkdtemp(prefix="trifold-late-")
+    source, state = os.path.join(scratch, "incoming"), os.path.join(scratch, "state")
+    table, run, batch = {
+        "photos": (t.photos, lambda: sq.locality_photo_counts(spark, source, t.places, state), lambda: ph.locality_photo_counts(t.photos, t.places)),
+        "hours": (t.photos, lambda: sq.hourly_locality_uploads(spark, source, t.places, state).groupBy("locality").agg({"n": "sum"}), lambda: ph.locality_photo_counts(t.photos, t.places)),
+        "tags": (t.photos, lambda: sq.top_locality_tags(spark, source, t.places, state), lambda: ph.top_locality_tags(t.photos, t.places)),
+        "cancer": (t.expression, lambda: sq.cancer_type_counts(spark, source, t.patients, state), lambda: gn.cancer_type_counts(t.patients, t.expression)),
+        "researchers": (t.measurements, lambda: sq.researcher_counts(spark, source, t.experiments, state), lambda: cy.researcher_measurement_counts(t.measurements, t.experiments)),
+    }[name]
+    files = _split(table, scratch, 2)
+    _age(files[1], 30)
+    _stage(files[:1], source)
+    run().collect()
+    _stage(files[1:], source)
+    assert sorted(map(tuple, run().collect())) == sorted(map(tuple, batch().collect()))
+
+
+def test_stream_join_spreads_a_hot_key_without_broadcast(spark):
+    records = spark.range(1000).selectExpr("id", "if(id < 900, 'hot', cast(id as string)) as place")
+    static = spark.createDataFrame([("hot", "a"), ("950", "b")], "place string, locality string")
+    joined = sq._join_static(records, static, "place", max_broadcast_rows=0)
+    assert joined.columns == ["place", "id", "locality"] and joined.count() == 901
 
 
 def test_replayed_batch_supersedes_earlier_attempt(spark):

@@ -20,12 +20,12 @@ WHITE_SPACE = (
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing white space (space, tab, newlines, ...)."""
-    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", "")
 
 
 def trim_control(col: Column) -> Column:
     """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(col, f"^{_CONTROL_AND_SPACE}+|{_CONTROL_AND_SPACE}+$", "")
+    return F.regexp_replace(col, f"^{_CONTROL_AND_SPACE}+|{_CONTROL_AND_SPACE}+\\z", "")
 
 
 def split_keep_interior(col: Column, delimiter: str) -> Column:
@@ -36,7 +36,7 @@ def split_keep_interior(col: Column, delimiter: str) -> Column:
     ``''`` give none).
     """
     escaped = "\\" + delimiter if delimiter in r".[]{}()\*+?^$|" else delimiter
-    stripped = F.regexp_replace(col, f"{escaped}+$", "")
+    stripped = F.regexp_replace(col, f"{escaped}+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, escaped)
     )

@@ -54,6 +54,12 @@ def validate_centres(centres: list[Centre], dimensions: int | None = None) -> li
     return sorted(centres, key=lambda c: c.cluster_id)
 
 
+def feature_length(points: DataFrame, default: int, features: str = "features") -> int:
+    """Number of features of the points, read from one of them; ``default`` without points."""
+    first = points.select(F.size(features)).first()
+    return first[0] if first else default
+
+
 def centres_from_rows(rows, coordinate_cols: list[str] | None = None) -> list[Centre]:
     """Centres from collected rows with ``cluster_id, n`` and either ``center`` or coordinate columns."""
     out = []
@@ -62,7 +68,9 @@ def centres_from_rows(rows, coordinate_cols: list[str] | None = None) -> list[Ce
         center = d["center"] if coordinate_cols is None else [d[c] for c in coordinate_cols]
         if center is None:
             raise ValueError(f"centre {d['cluster_id']} has no coordinates")
-        out.append(Centre(d["cluster_id"], int(d["n"] or 0), tuple(None if x is None else float(x) for x in center)))
+        if d["n"] is None:
+            raise ValueError(f"centre {d['cluster_id']} has no size")
+        out.append(Centre(d["cluster_id"], int(d["n"]), tuple(None if x is None else float(x) for x in center)))
     return out
 
 
@@ -206,6 +214,7 @@ def kmeans(points: DataFrame, centres: list[Centre], iterations: int = 10, featu
     """
     current = validate_centres(centres)
     persisted = points.select(features).persist()
+    validate_centres(centres, feature_length(persisted, len(current[0].center), features))
     history = []
     try:
         for r in range(iterations):
@@ -232,6 +241,7 @@ def kmeans_until_stable(
     """
     current = validate_centres(centres)
     persisted = points.select(features).persist()
+    validate_centres(centres, feature_length(persisted, len(current[0].center), features))
     rounds = 0
     try:
         moved, _ = update(persisted, current, features)

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from trifold.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from trifold.session import cut_lineage
 
-# Splitting a set of m items gives 2^m - 2 rules; beyond this many items the
-# output could not be materialised, so such sets are rejected up front.
-MAX_SPLIT_ITEMS = 40
+# Bits of a split number that one step adds.
+SPLIT_BITS = 12
 
 
 def check_support(min_support: float) -> float:
@@ -211,16 +210,21 @@ def rule_splits(sets: DataFrame, items: str = "items", carry: list[str] | tuple[
     distinct = sets.select(*[c for c in carry if c != items], F.array_sort(F.array_distinct(F.col(items))).alias("whole"))
     carry = [c for c in carry if c != items]
     sized = distinct.where(F.size("whole") >= 2)
-    too_long = sized.where(F.size("whole") > MAX_SPLIT_ITEMS)
-    if not too_long.isEmpty():
-        raise ValueError(f"cannot split sets of more than {MAX_SPLIT_ITEMS} items")
-    masks = F.expr("sequence(1L, shiftleft(1L, size(whole)) - 2L)")
-    exploded = sized.select(*carry, "whole", F.explode(masks).alias("mask"))
-    return exploded.select(
+    longest = sized.agg(F.max(F.size("whole"))).first()[0] or 0
+    exploded = sized.withColumn("bits", F.array().cast("array<bigint>"))
+    # The split number is built from its highest bits down, so no row ever holds more than a few thousand numbers.
+    for low in reversed(range(0, longest, SPLIT_BITS)):
+        values = F.expr(f"sequence(0L, shiftleft(1L, least(greatest(size(whole) - {low}, 0), {SPLIT_BITS})) - 1L)")
+        exploded = exploded.withColumn("part", F.explode(values)).withColumn("bits", F.concat(F.array("part"), "bits"))
+        if low:
+            exploded = exploded.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "whole", "bits")
+    chosen = f"(shiftright(bits[int(i div {SPLIT_BITS})], i % {SPLIT_BITS}) & 1)"
+    splits = exploded.select(
         *carry,
-        F.expr("filter(whole, (x, i) -> (shiftright(mask, i) & 1) = 1)").alias("antecedent"),
-        F.expr("filter(whole, (x, i) -> (shiftright(mask, i) & 1) = 0)").alias("consequent"),
+        F.expr(f"filter(whole, (x, i) -> {chosen} = 1)").alias("antecedent"),
+        F.expr(f"filter(whole, (x, i) -> {chosen} = 0)").alias("consequent"),
     )
+    return splits.where((F.size("antecedent") > 0) & (F.size("consequent") > 0))
 
 
 def association_rules(

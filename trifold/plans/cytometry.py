@@ -155,7 +155,9 @@ def assign_clusters(points: DataFrame, centroids: DataFrame) -> DataFrame:
     The k centres travel in the plan as literals, so this is a narrow
     projection over the points: no join and no shuffle.
     """
-    return cl.assign(points, load_centres(centroids))
+    centres = load_centres(centroids)
+    cl.validate_centres(centres, cl.feature_length(points, len(centres[0].center)))
+    return cl.assign(points, centres)
 
 
 def cluster_sizes(points: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -178,18 +180,19 @@ def random_centroids(spark, k: int = 5, dimensions: int = 3, seed: int = 0) -> D
     return cl.centres_frame(spark, cl.random_centres(k, d, seed))
 
 
-def load_centres(centroids: DataFrame, coordinates: list[str] | None = None) -> list[cl.Centre]:
+def load_centres(centroids: DataFrame, dimensions: int | None = None) -> list[cl.Centre]:
     """Centres from a centroid table (k rows), validated.
 
     Accepts the stored table (``cluster_id, n`` and coordinate columns) or a
-    clustering result (``cluster_id, n, center``).
+    clustering result (``cluster_id, n, center``). With ``dimensions``,
+    centres of another length than the points' features are refused.
     """
+    length = len(feature_columns(dimensions)) if dimensions is not None else None
     if "center" in centroids.columns:
         rows = centroids.select("cluster_id", "n", "center").collect()
-        return cl.validate_centres(cl.centres_from_rows(rows))
-    cols = coordinates or CENTRE_COORDINATES
-    rows = centroids.select("cluster_id", "n", *cols).collect()
-    return cl.validate_centres(cl.centres_from_rows(rows, cols))
+        return cl.validate_centres(cl.centres_from_rows(rows), length)
+    rows = centroids.select("cluster_id", "n", *CENTRE_COORDINATES).collect()
+    return cl.validate_centres(cl.centres_from_rows(rows, CENTRE_COORDINATES), length)
 
 
 def _result(spark, centres: list[cl.Centre]) -> DataFrame:
@@ -200,7 +203,7 @@ def cluster_measurements(
     measurements: DataFrame, centroids: DataFrame, iterations: int = ITERATIONS, dimensions: int = 3
 ) -> DataFrame:
     """k-means from the given centres: ``cluster_id, n, center`` per surviving centre."""
-    centres = load_centres(centroids)
+    centres = load_centres(centroids, dimensions)
     run = cl.kmeans(cluster_points(measurements, dimensions), centres, iterations)
     return _result(measurements.sparkSession, run.centres)
 
@@ -218,7 +221,7 @@ def kmeans_cost_per_round(
     measurements: DataFrame, centroids: DataFrame, iterations: int = ITERATIONS, dimensions: int = 3
 ) -> DataFrame:
     """Number of centres and k-means cost before every update and after the last."""
-    run = cl.kmeans(cluster_points(measurements, dimensions), load_centres(centroids), iterations)
+    run = cl.kmeans(cluster_points(measurements, dimensions), load_centres(centroids, dimensions), iterations)
     spark = measurements.sparkSession
     return spark.createDataFrame(run.history, "round int, k int, cost double")
 
@@ -227,7 +230,7 @@ def kmeans_until_converged(
     measurements: DataFrame, centroids: DataFrame, max_rounds: int = 100, dimensions: int = 3
 ) -> DataFrame:
     """k-means until reassignment moves no point, with the number of updates."""
-    run = cl.kmeans_until_stable(cluster_points(measurements, dimensions), load_centres(centroids), max_rounds)
+    run = cl.kmeans_until_stable(cluster_points(measurements, dimensions), load_centres(centroids, dimensions), max_rounds)
     return _result(measurements.sparkSession, run.centres).withColumn("rounds", F.lit(run.rounds).cast("int"))
 
 
@@ -252,7 +255,7 @@ def trimmed_measurements(
     measurements: DataFrame, centroids: DataFrame, fraction: float = TRIM_FRACTION, dimensions: int = 3
 ) -> DataFrame:
     """Points surviving the removal of each cluster's farthest ``fraction`` of its stored size."""
-    assigned = cl.assign(cluster_points(measurements, dimensions), load_centres(centroids))
+    assigned = cl.assign(cluster_points(measurements, dimensions), load_centres(centroids, dimensions))
     survivors = cl.trim_outliers(assigned, fraction, tie_cols=["sample_id"])
     return survivors.select("sample_id", "features", "cluster_id", "distance")
 
@@ -265,7 +268,7 @@ def recluster_without_outliers(
     dimensions: int = 3,
 ) -> DataFrame:
     """Trim each cluster's farthest points (by stored size), then k-means from the same centres."""
-    centres = load_centres(centroids)
+    centres = load_centres(centroids, dimensions)
     # The trim reads the assigned points three times (histogram, kept bins,
     # boundary bin); keep them for the duration of the run.
     assigned = cl.assign(cluster_points(measurements, dimensions), centres).persist()
@@ -294,7 +297,7 @@ def final_assignment(
 ) -> DataFrame:
     """Points assigned to the final k-means centres."""
     points = cluster_points(measurements, dimensions)
-    run = cl.kmeans(points, load_centres(centroids), iterations)
+    run = cl.kmeans(points, load_centres(centroids, dimensions), iterations)
     if not run.centres:
         return cl.assign(points.limit(0), [cl.Centre("", 0, (0.0,) * len(feature_columns(dimensions)))])
     return cl.assign(points, run.centres)
@@ -344,7 +347,7 @@ def approx_cluster_distance_quantiles(
     rank error is at most n / accuracy, and every estimate is a member
     distance.
     """
-    assigned = cl.assign(cluster_points(measurements, dimensions), load_centres(centroids))
+    assigned = cl.assign(cluster_points(measurements, dimensions), load_centres(centroids, dimensions))
     q = F.percentile_approx("distance", [0.5, 0.9, 0.99], accuracy)
     return assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "cluster_id", "n", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99")
@@ -387,7 +390,7 @@ def cluster_marker_profiles(
     """
     cols = feature_columns(dimensions)
     points = select_markers(gate_measurements(measurements), dimensions).where(all_finite(cols))
-    run = cl.kmeans(points.select("features"), load_centres(centroids), iterations)
+    run = cl.kmeans(points.select("features"), load_centres(centroids, dimensions), iterations)
     assigned = cl.assign(points, run.centres)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.when(is_finite(F.col(m)), F.col(m))).alias(f"_m{i}") for i, m in enumerate(MARKERS)]

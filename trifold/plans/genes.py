@@ -168,7 +168,9 @@ def cohort_baskets(baskets: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def patient_gene_baskets(patients: DataFrame, expression: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """One basket per cancer-cohort record whose patient has an active reading."""
-    return cohort_baskets(patient_gene_sets(expression, threshold), cancer_cohort(patients))
+    cohort = cancer_cohort(patients)
+    readings = expression.join(cohort.select("patient_id").distinct(), "patient_id", "left_semi")
+    return cohort_baskets(patient_gene_sets(readings, threshold), cohort)
 
 
 def frequent_genes(

@@ -203,7 +203,7 @@ def late_photo_arrivals(photos: DataFrame, places: DataFrame, late_seconds: int
     wall-clock times without a zone, so they are built and compared without
     the session time zone (no daylight-saving shifts).
     """
-    exact = F.col("date_taken").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    exact = F.col("date_taken").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
 
     def part(start: int, length: int):
         return F.substring("date_taken", start, length).cast("int")
@@ -231,14 +231,16 @@ def late_photo_arrivals(photos: DataFrame, places: DataFrame, late_seconds: int
 def duplicate_photo_records(photos: DataFrame) -> DataFrame:
     """Photo ids delivered more than once, and whether all copies are identical.
 
+    Only the records of ids counted more than once are compared.
     Distinct-counting whole records dedups copies map-side, so even a photo
     delivered millions of times never gathers its copies in one task.
     """
     record = F.struct(*[F.col(c) for c in photos.columns])
+    repeated = photos.groupBy("photo_id").count().where(F.col("count") > 1).select("photo_id")
     return (
-        photos.groupBy("photo_id")
+        photos.join(repeated, "photo_id", "left_semi")
+        .groupBy("photo_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(record).alias("versions"))
-        .where(F.col("copies") > 1)
         .select("photo_id", "copies", (F.col("versions") == 1).alias("identical"))
     )
 

@@ -1,20 +1,15 @@
 """Merging daily batches of photos into a locality count table.
 
-The target table lives in a folder with two parts:
+The table is the sum of the days merged into it. Its folder has two parts:
 
-* ``versions/v=<N>/attempt=<a>/`` — the full table after commit N;
-* ``commits/v=<N>/attempt=<a>/``  — one row per upload day merged by commit N.
+* ``counts/attempt=<a>/`` — photo records per upload day and locality;
+* ``merged/attempt=<a>/`` — one row per day whose counts of that attempt are valid.
 
-A commit first writes its table version, then its commit rows; a version
-without commit rows is ignored, and the next run writes a new attempt for
-it (nothing is deleted or overwritten). The merged days of all commits are
-the skip list, so rerunning a day already merged changes nothing, and a
-stopped run resumes at the first unmerged day.
-
-Merging is associative — counts add, first days take the minimum, last days
-the maximum — so a run of consecutive days can be merged in one atomic
-commit with the same result as merging them one by one; ``days_per_commit``
-sets the run length (default: every pending day in one commit).
+A run writes the counts of all days not merged yet and only then their rows
+under ``merged``. Each day counts from the moment its own row is there, so a
+stop at any point leaves whole days: the next run counts the others again in a
+new attempt, and what the stopped one left behind is ignored. Nothing is
+deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -29,99 +24,49 @@ from pyspark.sql.utils import AnalysisException
 from trifold.plans.photos import place_localities
 from trifold.session import cut_lineage
 
-TABLE_SCHEMA = "locality string, n bigint, first_day date, last_day date"
+COUNTS_SCHEMA = "day date, locality string, n bigint, attempt string"
+MERGED_SCHEMA = "day date, attempt string"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None
-
-
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    return _read(spark, f"{table}/commits")
-
-
-def committed_version(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """The last committed version and the attempt that wrote it."""
-    commits = _commits(spark, table)
-    if commits is None:
-        return None
-    row = commits.groupBy("v", "attempt").count().orderBy(F.desc("v"), F.desc("attempt")).first()
-    return (row["v"], row["attempt"]) if row else None
+        return spark.createDataFrame([], schema)
 
 
 def merged_days(spark: SparkSession, table: str) -> DataFrame:
-    commits = _commits(spark, table)
-    if commits is None:
-        return spark.createDataFrame([], "day date")
-    return commits.select("day").distinct()
+    """The merged days, each with the attempt that holds its counts."""
+    return _read(spark, f"{table}/merged", MERGED_SCHEMA).groupBy("day").agg(F.max("attempt").alias("attempt"))
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table as of its last commit (empty before the first)."""
-    committed = committed_version(spark, table)
-    if committed is None:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    version, attempt = committed
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/versions/v={version}/attempt={attempt}")
-
-
-def daily_locality_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
-    """Photo records per (upload day, locality): the batches to merge."""
-    return (
-        photos.join(place_localities(places), "place_id")
-        .groupBy(F.to_date("uploaded_at").alias("day"), "locality")
-        .agg(F.count(F.lit(1)).alias("n"))
+    """``locality, n, first_day, last_day`` over all merged days (empty before the first)."""
+    counts = _read(spark, f"{table}/counts", COUNTS_SCHEMA)
+    # One row per calendar day.
+    valid = counts.join(F.broadcast(merged_days(spark, table)), ["day", "attempt"], "left_semi")
+    return valid.groupBy("locality").agg(
+        F.sum("n").alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
 
 
-def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert per-day counts into the table: new localities inserted, others updated."""
-    delta = batch.groupBy("locality").agg(
-        F.sum("n").alias("dn"), F.min("day").alias("d_first"), F.max("day").alias("d_last")
-    )
-    merged = current.join(delta, "locality", "full_outer")
-    return merged.select(
-        "locality",
-        (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("long").alias("n"),
-        F.least("first_day", "d_first").alias("first_day"),
-        F.greatest("last_day", "d_last").alias("last_day"),
-    )
+def daily_locality_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Photo records per upload day and locality: ``day, locality, n``."""
+    per_place = photos.groupBy(F.to_date("uploaded_at").alias("day"), "place_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_place.join(place_localities(places), "place_id").groupBy("day", "locality").agg(F.sum("n").alias("n"))
 
 
-def merge_daily_batches(
-    spark: SparkSession,
-    photos: DataFrame,
-    places: DataFrame,
-    table: str,
-    days_per_commit: int | None = None,
-) -> DataFrame:
+def merge_daily_batches(spark: SparkSession, photos: DataFrame, places: DataFrame, table: str) -> DataFrame:
     """Merge every not-yet-merged upload day of ``photos`` into the table at ``table``.
 
-    Returns the table after the last commit.
+    Only the pending days' photos are counted. Returns the table afterwards.
     """
     table = table.rstrip("/")
-    daily = cut_lineage(daily_locality_counts(photos, places))
-    pending = (
-        daily.select("day")
-        .distinct()
-        .join(F.broadcast(merged_days(spark, table)), "day", "left_anti")
-        .orderBy("day")
-    )
-    # One row per calendar day: bounded by the span of upload dates.
-    days = [r["day"] for r in pending.collect()]
-    step = len(days) if not days_per_commit else int(days_per_commit)
-    committed = committed_version(spark, table)
-    version = -1 if committed is None else committed[0]
-    for start in range(0, len(days), max(step, 1)):
-        chunk = days[start : start + step]
-        version += 1
-        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-        chunk_days = spark.createDataFrame([(d,) for d in chunk], "day date")
-        batch = daily.join(F.broadcast(chunk_days), "day")
-        merged = merge_batch(current_table(spark, table), batch)
-        merged.write.mode("errorifexists").parquet(f"{table}/versions/v={version}/attempt={attempt}")
-        chunk_days.write.mode("errorifexists").parquet(f"{table}/commits/v={version}/attempt={attempt}")
+    day = F.to_date("uploaded_at").alias("day")
+    pending = cut_lineage(photos.select(day).distinct().join(F.broadcast(merged_days(spark, table)), "day", "left_anti"))
+    if not pending.isEmpty():
+        attempt = f"attempt=a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        fresh = photos.withColumn("day", day).join(F.broadcast(pending), "day", "left_semi")
+        daily_locality_counts(fresh, places).write.parquet(f"{table}/counts/{attempt}")
+        pending.write.parquet(f"{table}/merged/{attempt}")
     return current_table(spark, table)

@@ -76,11 +76,8 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(e.g. an HDFS or object-store path) before running stateful jobs"
             )
-        # A local-mode session runs on one machine, so a fresh folder of its
-        # own is as shared as it gets; clusters must name one explicitly.
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="trifold-checkpoints-")
+        # Every session has a warehouse folder that outlives its tasks.
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/trifold-checkpoints-{uuid.uuid4().hex[:12]}"
         set_checkpoint_root(spark, path)
     if path and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)

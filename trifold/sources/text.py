@@ -156,15 +156,16 @@ def read_experiments(spark: SparkSession, path: str) -> DataFrame:
 def read_centroids(spark: SparkSession, path: str) -> DataFrame:
     """``id⇥n⇥x1⇥x2…`` centroid lines as ``cluster_id, n, center``.
 
-    Coordinates that are not numbers stay null; loading such a table as
-    centres fails with a clear error.
+    Sizes and coordinates that are not numbers stay null and missing
+    coordinates give an empty list; loading such a table as centres fails
+    with a clear error. Blank lines are skipped.
     """
     return (
         _fields(spark, path, "\t", True)
-        .where(F.size("f") >= 3)
+        .where(F.trim(F.array_join("f", "")) != "")
         .select(
             _at(0).alias("cluster_id"),
             _at(1).try_cast("bigint").alias("n"),
-            F.transform(F.slice("f", 3, F.size("f") - 2), lambda x: x.try_cast("double")).alias("center"),
+            F.transform(F.slice("f", 3, F.greatest(F.size("f") - 2, F.lit(0))), lambda x: x.try_cast("double")).alias("center"),
         )
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trifold.functions.cytometry import all_present, feature_columns, in_gate
 from trifold.functions.genes import ACTIVE_THRESHOLD, is_active
 from trifold.functions.photos import clean_tags, locality_key
-from trifold.operators.joins import broadcast_bounded, broadcast_if_small
+from trifold.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_bounded, broadcast_if_small
 from trifold.operators.ranking import top_k
 from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
@@ -31,22 +31,32 @@ from trifold.streaming.changelog import apply_changes, read_committed, read_curr
 
 # Batches between compactions of a changelog table into a snapshot.
 COMPACT_EVERY = 20
+# Parts over which the records of one key are spread in a shuffled stream join.
+KEY_PARTS = 16
 
 
 def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # Files older than this, counted from the newest, would be skipped without a word.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(stream_path(path))
 
 
-def _static(df: DataFrame) -> DataFrame:
-    """The static side of a stream join, broadcast when its size allows.
+def _join_static(stream: DataFrame, static: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a stream to a static table whose size depends on the data.
 
-    Micro-batches run without adaptive skew handling, so a broadcast keeps a
-    hot key (the place holding a tenth of all photos) out of a single task.
+    A small table is broadcast. Micro-batches run without adaptive skew
+    handling, so with a larger one the records of each key are spread over
+    several parts by their hash and the table is repeated for each part: no
+    task gets all records of a hot key.
     """
-    return broadcast_if_small(df)
+    small = broadcast_if_small(static, max_broadcast_rows)
+    if small is not static:
+        return stream.join(small, key)
+    spread = stream.withColumn("_part", F.pmod(F.xxhash64(*stream.columns), F.lit(KEY_PARTS)).cast("int"))
+    repeated = static.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    return spread.join(repeated, [key, "_part"]).drop("_part")
 
 
 def _run(df: DataFrame, batch_fn, state_dir: str) -> None:
@@ -83,7 +93,7 @@ def locality_photo_counts(
     """Photo records per locality, kept current over a photo stream."""
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
     counts = (
-        stream.join(_static(ph.place_localities(places)), "place_id")
+        _join_static(stream, ph.place_localities(places), "place_id")
         .groupBy("locality")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -103,7 +113,7 @@ def hourly_locality_uploads(
     """Photo records per locality and hour of upload, updated as late records arrive."""
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
     counts = (
-        stream.join(_static(ph.place_localities(places)), "place_id")
+        _join_static(stream, ph.place_localities(places), "place_id")
         .groupBy(F.window("uploaded_at", "1 hour").start.alias("window_start"), "locality")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -138,7 +148,7 @@ def cancer_type_counts(
     active = stream.where(
         is_active(F.col("gene_id"), F.col("expression_value"), threshold) & (F.col("gene_id") == F.lit(gene))
     )
-    counts = active.join(_static(diagnoses), "patient_id").groupBy("disease").agg(F.sum("dn").alias("n"))
+    counts = _join_static(active, diagnoses, "patient_id").groupBy("disease").agg(F.sum("dn").alias("n"))
     return _keyed_counts(
         spark, counts, state_dir, "cancer_counts", ["disease"], "disease string, n bigint", compact_every
     )
@@ -157,7 +167,7 @@ def researcher_counts(
     stream = _source(spark, measurements_path, tables.MEASUREMENTS, max_files_per_trigger)
     valid = stream.where(in_gate(F.col("fsc_a"), F.col("ssc_a")) & all_present(feature_columns(dimensions)))
     researchers = cy.explode_researchers(experiments).select("sample_id", "researcher")
-    counts = valid.join(_static(researchers), "sample_id").groupBy("researcher").agg(F.count(F.lit(1)).alias("n"))
+    counts = _join_static(valid, researchers, "sample_id").groupBy("researcher").agg(F.count(F.lit(1)).alias("n"))
     return _keyed_counts(
         spark, counts, state_dir, "researcher_counts", ["researcher"], "researcher string, n bigint", compact_every
     )
@@ -185,7 +195,7 @@ def top_locality_tags(
     written as that batch's snapshot.
     """
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
-    located = stream.join(_static(ph.place_localities(places)), "place_id")
+    located = _join_static(stream, ph.place_localities(places), "place_id")
     tokens = F.coalesce(clean_tags(F.col("tags"), F.col("date_taken")), F.array().cast("array<string>"))
     marks = F.concat(F.array(F.lit(None).cast("string")), tokens)
     counts = (
