@@ -19,19 +19,22 @@ MIN_SIMILARITY = 0.8
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def word_pairs(text: Column) -> Column:
-    """Distinct pairs of neighbouring words, lower-cased and without punctuation."""
-    words = F.array_remove(F.split(F.lower(text), NOT_WORD), "")
-    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+def words_of(text: Column) -> Column:
+    """Words in order, lower-cased and without punctuation."""
+    return F.array_remove(F.split(F.lower(text), NOT_WORD), "")
+
+
+def word_pairs(words: Column) -> Column:
+    """Distinct pairs of neighbouring words."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def templates_by_size(docs: DataFrame, templates: dict[str, list[str]], similarity: float) -> DataFrame:
     """``n_pairs, licence, template_pairs``: every template under each passage size it can match."""
     rows = [(name, notice) for name, notices in templates.items() for notice in notices]
     pairs = docs.sparkSession.createDataFrame(rows, "licence string, notice string").select(
-        "licence", word_pairs(F.col("notice")).alias("template_pairs")
+        "licence", word_pairs(words_of(F.col("notice"))).alias("template_pairs")
     )
     size = F.size("template_pairs")
     low = F.ceil(size * F.lit(similarity / (2 - similarity)) - 1e-9).cast("int")
@@ -52,7 +55,10 @@ def scan_licences(
     passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t]*\n")))
     compared = identified(docs, "text").select("doc_id", F.explode(passages).alias("passage"))
     known = templates_by_size(docs, templates, similarity)
-    pairs = compared.withColumn("pairs", word_pairs(F.col("passage"))).withColumn("n_pairs", F.size("pairs"))
+    largest = known.agg(F.max("n_pairs")).first()[0] or 0
+    # Every distinct word but the last starts a pair, so more words than that can't fit any template.
+    fitting = compared.withColumn("words", words_of(F.col("passage"))).where(F.size(F.array_distinct("words")) - 1 <= largest)
+    pairs = fitting.withColumn("pairs", word_pairs(F.col("words"))).withColumn("n_pairs", F.size("pairs")).drop("words")
     shared = F.size(F.array_intersect("pairs", "template_pairs"))
     dice = 2 * shared / (F.col("n_pairs") + F.size("template_pairs"))
     found = pairs.join(F.broadcast(known), "n_pairs").withColumn("similarity", dice).where(F.col("similarity") >= similarity)
