@@ -4,11 +4,15 @@ Passages are single lines and blocks of consecutive non-blank lines. A passage
 and a template are alike when the Dice coefficient of their sets of word pairs
 is high. As that coefficient can't exceed a bound set by the two sets' sizes,
 each template is only compared with passages of a fitting size, and the sizes
-are matched before any word pairs are compared.
+are matched before any word pairs are compared. Text that lacks all telling
+words of every template is left out before it is even split into words.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +46,30 @@ def templates_by_size(docs: DataFrame, templates: dict[str, list[str]], similari
     return pairs.where(size > 0).select(F.explode(F.sequence(low, high)).alias("n_pairs"), "licence", "template_pairs")
 
 
+def telling_words(template_pairs: list[list[str]], similarity: float) -> list[str]:
+    """Words of which every passage similar to a template holds at least one.
+
+    A passage can only be similar while it lacks few of the template's pairs.
+    Each template gives its longest words, until more pairs than that would be
+    missing from a text without them. Longer words are rarer in other texts.
+    """
+    chosen: set[str] = set()
+    for pairs in template_pairs:
+        may_lack = len(pairs) * (2 - 2 * similarity) / (2 - similarity) + 1e-9
+        left = [pair.split(" ") for pair in pairs]
+        for word in sorted({w for pair in left for w in pair}, key=lambda w: (w not in chosen, -len(w), w)):
+            if len(pairs) - len(left) > may_lack:
+                break
+            chosen.add(word)
+            left = [pair for pair in left if word not in pair]
+    return sorted(chosen)
+
+
+def holds_any(text: Column, words: list[str]) -> Column:
+    """Whether the lower-cased text, made once for all words, contains one of them."""
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [low.contains(w) for w in words], F.lit(False)))
+
+
 def scan_licences(
     docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -51,11 +79,15 @@ def scan_licences(
     similar licence (ties: the first by name). Null and empty texts have no
     passages.
     """
+    known = templates_by_size(docs, templates, similarity)
+    # As many rows as there are templates.
+    summary = known.groupBy("template_pairs").agg(F.max("n_pairs").alias("largest")).collect()
+    largest = max((row["largest"] for row in summary), default=0)
+    words = telling_words([row["template_pairs"] for row in summary], similarity)
     text = F.regexp_replace("text", "\r", "")
     passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t]*\n")))
-    compared = identified(docs, "text").select("doc_id", F.explode(passages).alias("passage"))
-    known = templates_by_size(docs, templates, similarity)
-    largest = known.agg(F.max("n_pairs")).first()[0] or 0
+    candidates = identified(docs, "text").where(holds_any(F.col("text"), words))
+    compared = candidates.select("doc_id", F.explode(passages).alias("passage")).where(holds_any(F.col("passage"), words))
     # Every distinct word but the last starts a pair, so more words than that can't fit any template.
     fitting = compared.withColumn("words", words_of(F.col("passage"))).where(F.size(F.array_distinct("words")) - 1 <= largest)
     pairs = fitting.withColumn("pairs", word_pairs(F.col("words"))).withColumn("n_pairs", F.size("pairs")).drop("words")
