@@ -76,3 +76,20 @@ def alphabet_bucket(locality: Column) -> Column:
         .when(first.rlike("^[P-Tp-t]$"), 4)
         .otherwise(5)
     )
+
+
+def seconds_taken(date_taken: Column) -> Column:
+    """Seconds from 1970 to the time taken, on a clock without zones; null unless it is a real ``YYYY-MM-DD HH:MM:SS``."""
+    exact = date_taken.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(date_taken, start, length).try_cast("int")
+
+    day = F.unix_date(F.substring(date_taken, 1, 10).try_cast("date")).cast("long")
+    real = exact & (part(12, 2) <= 23) & (part(15, 2) <= 59) & (part(18, 2) <= 59)
+    return F.when(real, day * 86400 + part(12, 2) * 3600 + part(15, 2) * 60 + part(18, 2))
+
+
+def month_taken(date_taken: Column) -> Column:
+    """The month (1 to 12) of a date that begins with ``YYYY-MM``; else null."""
+    return F.when(date_taken.rlike("^[0-9]{4}-(0[1-9]|1[0-2])"), F.substring(date_taken, 6, 2).try_cast("int"))

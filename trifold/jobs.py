@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
+from trifold.plans import journeys as jn
 from trifold.plans import photos as ph
 from trifold.plans import upserts as up
 from trifold.session import fresh_state_path
@@ -499,3 +500,51 @@ def researcher_instrument_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per researcher and instrument, samples and valid measurements."""
     t = Tables(spark, root)
     return cy.researcher_instrument_usage(t.measurements, t.experiments)
+
+
+def locality_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Photo records per locality and calendar month taken."""
+    t = Tables(spark, root)
+    return ph.locality_seasonality(t.photos, t.places)
+
+
+def locality_travel_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of photographers between localities within a day."""
+    t = Tables(spark, root)
+    return jn.locality_travel_flows(t.photos, t.places)
+
+
+def unplaced_photo_localities(spark: SparkSession, root: str) -> DataFrame:
+    """Localities for photos without one, from the uploader's nearest photo in time."""
+    t = Tables(spark, root)
+    return jn.unplaced_photo_localities(t.photos, t.places)
+
+
+def cancer_gene_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Genes that are likelier active in one cancer type than in other patients."""
+    t = Tables(spark, root)
+    return gn.cancer_gene_enrichment(t.patients, t.expression)
+
+
+def gene_drug_response(spark: SparkSession, root: str) -> DataFrame:
+    """Drug response of cancer patients with and without each gene active."""
+    t = Tables(spark, root)
+    return gn.gene_drug_response(t.patients, t.expression)
+
+
+def cluster_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, measurements that change cluster during k-means."""
+    t = Tables(spark, root)
+    return cy.cluster_stability(t.measurements, t.centroids)
+
+
+def cluster_shares_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each final cluster per tissue and study day."""
+    t = Tables(spark, root)
+    return cy.cluster_shares_over_time(t.measurements, t.experiments, t.centroids)
+
+
+def cluster_count_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Clusterings into 1 to 10 clusters, with their costs."""
+    t = Tables(spark, root)
+    return cy.cluster_count_choice(t.measurements)

@@ -276,6 +276,58 @@ def kmeans_until_stable(
     return KMeansRun(final, [], rounds)
 
 
+def growing_kmeans(
+    points: DataFrame, most: int, dimensions: int, tolerance: float = 0.005, features: str = "features"
+) -> list[tuple[list[Centre], float]]:
+    """Centres and cost of k-means with 1, 2, ... ``most`` clusters; nothing without points.
+
+    Each clustering continues the last one with one more centre, and ends
+    when another round would lower its cost by no more than ``tolerance``.
+    """
+    persisted = points.select(features).persist()
+    runs: list[tuple[list[Centre], float]] = []
+    try:
+        centres, _ = update(persisted, [Centre("1", 0, (0.0,) * dimensions)], features)
+        while centres and len(runs) < most:
+            settled = _settle(persisted, centres, len(runs) + 1, tolerance, features)
+            # Every distinct point has its centre already: nothing can change.
+            runs.append(settled or runs[-1])
+            centres = runs[-1][0]
+    finally:
+        persisted.unpersist()
+    return runs
+
+
+def _settle(
+    points: DataFrame, centres: list[Centre], k: int, tolerance: float, features: str
+) -> tuple[list[Centre], float] | None:
+    """Lloyd rounds over ``k`` centres, refilled when one is missing; None if there is no point to add."""
+    last = None
+    while True:
+        while len(centres) < k:
+            extra = _uncovered_point(points, centres, features)
+            if extra is None:
+                return last
+            free = next(str(i) for i in range(1, k + 1) if str(i) not in {c.cluster_id for c in centres})
+            centres, last = [*centres, Centre(free, 0, extra)], None
+        moved, cost = update(points, centres, features)
+        if len(moved) == len(centres):
+            if last and cost >= (1 - tolerance) * last[1]:
+                return last
+            last = centres, cost
+        centres = moved
+
+
+def _uncovered_point(points: DataFrame, centres: list[Centre], features: str) -> tuple[float, ...] | None:
+    """A point that is no centre, drawn with chances that grow with the squared distance to the nearest centre."""
+    squared = nearest(features, centres)["sq"]
+    # Of exponential waiting times, the shortest falls to a point in proportion to its rate.
+    uniform = (F.pmod(F.xxhash64(features, F.lit(len(centres))), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
+    waiting = points.select(features, squared.alias("sq")).where(F.col("sq") > 0)
+    drawn = waiting.agg(F.min_by(features, F.struct(-F.ln(uniform) / F.col("sq"), F.col(features)))).first()[0]
+    return tuple(drawn) if drawn else None
+
+
 def random_centres(k: int, dimensions: int, seed: int) -> list[Centre]:
     """``k`` centres with ids ``'1'..'k'``, size 0, coordinates uniform in [0, 1)."""
     import random

@@ -436,3 +436,49 @@ def researcher_instrument_usage(measurements: DataFrame, experiments: DataFrame,
         .groupBy("researcher", "instrument")
         .agg(F.countDistinct("sample_id").alias("samples"), F.coalesce(F.sum("m"), F.lit(0)).alias("measurements"))
     )
+
+
+def cluster_stability(
+    measurements: DataFrame, centroids: DataFrame, iterations: int = ITERATIONS, dimensions: int = 3
+) -> DataFrame:
+    """Per sample, points and those nearest another centre after k-means than before: ``sample_id, n, changed``."""
+    points = cluster_points(measurements, dimensions)
+    stored = load_centres(centroids, dimensions)
+    # Without points no centre is left, and there is nothing to compare.
+    final = cl.kmeans(points, stored, iterations).centres or stored
+    changed = cl.nearest("features", stored)["cluster_id"] != cl.nearest("features", final)["cluster_id"]
+    return points.groupBy("sample_id").agg(F.count("*").alias("n"), F.count_if(changed).alias("changed"))
+
+
+def cluster_shares_over_time(
+    measurements: DataFrame,
+    experiments: DataFrame,
+    centroids: DataFrame,
+    iterations: int = ITERATIONS,
+    dimensions: int = 3,
+) -> DataFrame:
+    """Mean share of every final cluster in the samples of each tissue and study day.
+
+    Each sample weighs the same, whatever its number of points.
+    """
+    points = cluster_points(measurements, dimensions)
+    stored = load_centres(centroids, dimensions)
+    final = cl.kmeans(points, stored, iterations).centres or stored
+    ids = [c.cluster_id for c in final]
+    parts = [F.avg((F.col("cluster_id") == c).cast("double")).alias(f"share_{i}") for i, c in enumerate(ids)]
+    samples = cl.assign(points, final).groupBy("sample_id").agg(*parts)
+    known = experiments.groupBy("sample_id").agg(F.min(F.struct("kind", "day")).alias("about")).select("sample_id", "about.*")
+    means = [F.struct(F.lit(c).alias("cluster_id"), F.avg(f"share_{i}").alias("share")) for i, c in enumerate(ids)]
+    days = samples.join(known, "sample_id").groupBy("kind", "day").agg(F.count("*").alias("samples"), F.array(*means).alias("shares"))
+    return days.select("kind", "day", "samples", F.inline("shares")).select("kind", "day", "cluster_id", "samples", "share")
+
+
+def cluster_count_choice(measurements: DataFrame, max_clusters: int = 10, dimensions: int = 3) -> DataFrame:
+    """Centres and cost of clusterings into 1 to ``max_clusters`` clusters: ``k, centers, cost``.
+
+    Each clustering starts from the one before it and one more point, so the
+    cost never rises. With fewer distinct points than ``k``, each has a centre.
+    """
+    runs = cl.growing_kmeans(cluster_points(measurements, dimensions), max_clusters, len(feature_columns(dimensions)))
+    rows = [(k, [list(c.center) for c in centres], cost) for k, (centres, cost) in enumerate(runs, 1)]
+    return measurements.sparkSession.createDataFrame(rows, "k int, centers array<array<double>>, cost double")

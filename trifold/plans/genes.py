@@ -376,3 +376,63 @@ def gene_pair_lift(
         .join(totals, "disease")
         .select("disease", "items", "support", lift.alias("lift"))
     )
+
+
+def measured_genes(expression: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
+    """Genes read for each patient, and whether any reading was active: ``patient_id, gene_id, active``."""
+    value = F.col("expression_value")
+    readings = expression.where(F.col("gene_id").isNotNull() & value.isNotNull() & ~F.isnan(value))
+    return readings.groupBy("patient_id", "gene_id").agg(F.max(value > F.lit(threshold)).alias("active"))
+
+
+def cancer_gene_enrichment(patients: DataFrame, expression: DataFrame, cancers=CANCERS) -> DataFrame:
+    """How much likelier each gene is active in the records of a cancer type than in all others.
+
+    The odds ratio has half a record added to each of its four counts, so it
+    is defined when one of them is zero. Records are counted per patient
+    before the join, for all cancer types at once.
+    """
+    tokens = cancer_tokens(F.col("diseases"), cancers)
+    records = patients.withColumn("tokens", tokens).groupBy("patient_id").agg(
+        F.count("*").alias("all"), *[F.count_if(F.array_contains("tokens", c)).alias(c) for c in cancers]
+    )
+
+    def counted(column: str):
+        n = F.col(f"`{column}`")
+        return F.struct(F.sum(n).alias("measured"), F.sum(F.when(F.col("active"), n).otherwise(0)).alias("active"))
+
+    per_gene = measured_genes(expression).join(records, "patient_id").groupBy("gene_id").agg(
+        counted("all").alias("total"),
+        F.array(*[F.struct(F.lit(c).alias("disease"), counted(c).alias("having")) for c in cancers]).alias("types"),
+    )
+    rows = per_gene.select("gene_id", "total", F.inline("types")).where(F.col("having.measured") > 0).select(
+        "disease",
+        "gene_id",
+        F.col("having.measured").alias("measured_with"),
+        F.col("having.active").alias("active_with"),
+        (F.col("total.measured") - F.col("having.measured")).alias("measured_without"),
+        (F.col("total.active") - F.col("having.active")).alias("active_without"),
+    )
+    a, c = F.col("active_with"), F.col("active_without")
+    b, d = F.col("measured_with") - a, F.col("measured_without") - c
+    return rows.withColumn("odds_ratio", (a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5)))
+
+
+def gene_drug_response(patients: DataFrame, expression: DataFrame, min_records: int = 5) -> DataFrame:
+    """Drug response of cancer records with each gene active against those with it inactive.
+
+    ``t`` is Welch's statistic, null when neither group varies. Genes with
+    fewer than ``min_records`` records in a group are left out.
+    """
+    response = F.col("drug_response")
+    finite = response.isNotNull() & ~F.isnan(response) & (F.abs(response) != float("inf"))
+    cohort = patients.where(finite & (F.size(cancer_tokens(F.col("diseases"))) > 0)).select("patient_id", "drug_response")
+    on, off = F.when(F.col("active"), response), F.when(~F.col("active"), response)
+    groups = measured_genes(expression).join(cohort, "patient_id").groupBy("gene_id").agg(
+        F.count(on).alias("n_active"), F.count(off).alias("n_inactive"),
+        F.avg(on).alias("mean_active"), F.avg(off).alias("mean_inactive"),
+        F.var_samp(on).alias("v_active"), F.var_samp(off).alias("v_inactive"),
+    ).where((F.col("n_active") >= min_records) & (F.col("n_inactive") >= min_records))
+    error = F.sqrt(F.col("v_active") / F.col("n_active") + F.col("v_inactive") / F.col("n_inactive"))
+    t = F.when(error >= 1e-9, (F.col("mean_active") - F.col("mean_inactive")) / error)
+    return groups.withColumn("t", t).drop("v_active", "v_inactive")

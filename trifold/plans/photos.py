@@ -18,6 +18,7 @@ from trifold.functions.photos import (
     four_digit_year,
     locality_key,
     locality_of,
+    month_taken,
     tags_without_year,
     year_word,
 )
@@ -162,6 +163,12 @@ def locality_year_photo_counts(photos: DataFrame, places: DataFrame) -> DataFram
     )
 
 
+def locality_seasonality(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Photo records per locality and calendar month taken, all years together (null month kept)."""
+    per_month = _per_place(photos.withColumn("month", month_taken(F.col("date_taken"))), "month")
+    return locate_photos(per_month, place_localities(places)).groupBy("locality", "month").agg(F.sum("n").alias("n"))
+
+
 def top_localities_per_year(photos: DataFrame, places: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most photographed localities of each year taken."""
     counts = locality_year_photo_counts(photos, places).where(F.col("year").isNotNull())
