@@ -25,17 +25,17 @@ FEATURES = 1 << 15
 STEMS = (4, 6)
 # Fitting looks at no more labelled documents than this, however many there are.
 MAX_TRAINING_ROWS = 20_000
+# The machine passes over its few rows a hundred times; more partitions would only add tasks.
+TRAINING_PARTITIONS = 4
 # Chance of letting in any feature that does not differ between the classes.
 CHANCE = 0.01
 NOT_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def terms(text: Column) -> Column:
-    """The distinct word stems of a text; none for a null or empty one."""
+    """The stems of a text's distinct words; none for a null or empty one."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_LETTERS))
-    short = F.transform(words, lambda w: F.substring(w, 1, STEMS[0]))
-    long = F.transform(words, lambda w: F.substring(w, 1, STEMS[1]))
-    return F.array_remove(F.array_union(short, long), "")
+    return F.flatten(F.transform(F.array_remove(words, ""), lambda w: F.array(*[F.substring(w, 1, n) for n in STEMS])))
 
 
 def featurise(texts: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> PipelineModel | No
     if not selection.selectedFeatures:
         return None
     machine = FMClassifier(featuresCol="telling", factorSize=4, maxIter=100, stepSize=0.1, regParam=0.0001, initStd=0.1, seed=seed)
-    return PipelineModel([selection, machine.fit(cut_lineage(selection.transform(rows).select("telling", "label")))])
+    telling = selection.transform(rows).select("telling", "label").coalesce(TRAINING_PARTITIONS)
+    return PipelineModel([selection, machine.fit(cut_lineage(telling))])
 
 
 def rated(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
