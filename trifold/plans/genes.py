@@ -9,7 +9,7 @@ recovered as products of multiplicities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trifold.functions.genes import ACTIVE_THRESHOLD, CANCERS, cancer_tokens, is_active
@@ -280,20 +280,28 @@ def itemset_support(gene_itemsets: DataFrame, patients: DataFrame, expression: D
 # ---------------------------------------------------------------- text lines
 
 
-def itemset_lines(itemsets: DataFrame) -> DataFrame:
+def itemset_line() -> Column:
     """``support⇥item⇥item…`` with items in ascending numeric order."""
     sorted_items = F.array_sort("items")
-    line = F.concat_ws("\t", F.col("support").cast("string"), F.array_join(sorted_items.cast("array<string>"), "\t"))
-    return itemsets.select("items", line.alias("line"))
+    return F.concat_ws("\t", F.col("support").cast("string"), F.array_join(sorted_items.cast("array<string>"), "\t"))
 
 
-def rule_lines(rules: DataFrame) -> DataFrame:
+def itemset_lines(itemsets: DataFrame) -> DataFrame:
+    """Each set's items and text line."""
+    return itemsets.select("items", itemset_line().alias("line"))
+
+
+def rule_line() -> Column:
     """``lhs⇥rhs⇥confidence``; items space-joined in text order, confidence as a shortest decimal."""
     def side(col: str):
         return F.array_join(F.array_sort(F.col(col).cast("array<string>")), " ")
 
-    line = F.concat_ws("\t", side("antecedent"), side("consequent"), F.col("confidence").cast("string"))
-    return rules.select("antecedent", "consequent", line.alias("line"))
+    return F.concat_ws("\t", side("antecedent"), side("consequent"), F.col("confidence").cast("string"))
+
+
+def rule_lines(rules: DataFrame) -> DataFrame:
+    """Each rule's two sides and text line."""
+    return rules.select("antecedent", "consequent", rule_line().alias("line"))
 
 
 def approx_frequent_genes(

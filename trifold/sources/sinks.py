@@ -44,14 +44,17 @@ def write_ranked(df: DataFrame, path: str, name: str = "locality", single_file:
 
 
 def write_alphabetic(counts: DataFrame, path: str) -> None:
-    """Locality counts as five bucket folders (``bucket=1`` .. ``bucket=5``), each sorted by locality."""
+    """Locality counts as five bucket folders (``bucket=1`` .. ``bucket=5``), each sorted by locality.
+
+    Tasks take ranges of (bucket, locality); a bucket's part files follow each other in order.
+    """
     lines = counts.select(
         alphabet_bucket(F.col("locality")).alias("bucket"),
         "locality",
         F.concat_ws("\t", F.col("locality"), F.col("n").cast("string")).alias("value"),
     )
     (
-        lines.repartition("bucket")
+        lines.repartitionByRange("bucket", "locality")
         .sortWithinPartitions("bucket", "locality")
         .select("bucket", "value")
         .write.mode(WRITE_MODE)
@@ -67,13 +70,13 @@ def write_tag_report(report: DataFrame, path: str, single_file: bool = True) ->
 
 def write_itemsets(itemsets: DataFrame, path: str, single_file: bool = False) -> None:
     """Itemset lines, support descending (items ascending on ties)."""
-    lines = genes.itemset_lines(itemsets).join(itemsets.select("items", "support"), "items")
+    lines = itemsets.withColumn("line", genes.itemset_line())
     write_lines(lines, "line", path, [F.desc("support"), F.asc("items")], single_file)
 
 
 def write_rules(rules: DataFrame, path: str, single_file: bool = False) -> None:
     """Rule lines, confidence descending (then antecedent, consequent)."""
-    lines = genes.rule_lines(rules).join(rules, ["antecedent", "consequent"])
+    lines = rules.withColumn("line", genes.rule_line())
     write_lines(lines, "line", path, [F.desc("confidence"), F.asc("antecedent"), F.asc("consequent")], single_file)
 
 

@@ -97,9 +97,13 @@ def read_current(spark: SparkSession, table: str, keys: list[str], schema: str)
 
 
 def compact(spark: SparkSession, table: str, keys: list[str], schema: str, batch_id: int) -> None:
-    """Write the current table as the snapshot up to ``batch_id`` and record it."""
+    """Write the current table as the snapshot up to ``batch_id`` and record it.
+
+    Rows are sorted by key, so readers of a few keys skip most of each file.
+    """
     table = table.rstrip("/")
-    write_committed(read_current(spark, table, keys, schema), f"{table}/_snapshots", batch_id)
+    current = read_current(spark, table, keys, schema).sortWithinPartitions(*keys)
+    write_committed(current, f"{table}/_snapshots", batch_id)
 
 
 def apply_changes(

@@ -173,6 +173,7 @@ def researcher_counts(
     )
 
 
+_PHOTO_COUNTS = "locality string, n bigint"
 _TAG_COUNTS = "locality string, tag string, n bigint"
 _REPORT = "rank int, locality string, n bigint, top_tags array<struct<tag:string,n:bigint>>"
 
@@ -191,8 +192,9 @@ def top_locality_tags(
 
     One stateful aggregation keeps counts for every (locality, tag) of every
     locality; a row with a null tag counts the locality's photo records.
-    After each batch the report is rebuilt from the current counts and
-    written as that batch's snapshot.
+    Photo and tag counts go to tables of their own. After each batch the top
+    localities are picked from the small photo counts, and only their tag
+    counts are read to write the report as that batch's snapshot.
     """
     stream = _source(spark, photos_path, tables.PHOTOS, max_files_per_trigger)
     located = _join_static(stream, ph.place_localities(places), "place_id")
@@ -205,14 +207,19 @@ def top_locality_tags(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     root = state_dir.rstrip("/")
-    counts_table = f"{root}/tag_counts"
+    photo_table, tag_table = f"{root}/photo_counts", f"{root}/tag_counts"
     report_table = f"{root}/report"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(spark, batch, batch_id, counts_table, ["locality", "tag"], _TAG_COUNTS, compact_every)
-        current = read_current(spark, counts_table, ["locality", "tag"], _TAG_COUNTS)
-        report = tag_report_from_counts(current, k, tags_k)
-        write_committed(report, report_table, batch_id)
+        batch.persist()
+        photo_changes = batch.where(F.col("tag").isNull()).select("locality", "n")
+        apply_changes(spark, photo_changes, batch_id, photo_table, ["locality"], _PHOTO_COUNTS, compact_every)
+        tag_changes = batch.where(F.col("tag").isNotNull())
+        apply_changes(spark, tag_changes, batch_id, tag_table, ["locality", "tag"], _TAG_COUNTS, compact_every)
+        batch.unpersist()
+        photo_counts = read_current(spark, photo_table, ["locality"], _PHOTO_COUNTS)
+        tag_counts = read_current(spark, tag_table, ["locality", "tag"], _TAG_COUNTS)
+        write_committed(tag_report_from_counts(photo_counts, tag_counts, k, tags_k), report_table, batch_id)
 
     _run(counts, publish, state_dir)
     reports = read_committed(spark, report_table)
@@ -222,12 +229,14 @@ def top_locality_tags(
     return reports.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
-def tag_report_from_counts(counts: DataFrame, k: int = ph.TOP_LOCALITIES, tags_k: int = ph.TOP_TAGS) -> DataFrame:
-    """Build the top-locality tag report from running (locality, tag) counts.
+def tag_report_from_counts(
+    photo_counts: DataFrame, tag_counts: DataFrame, k: int = ph.TOP_LOCALITIES, tags_k: int = ph.TOP_TAGS
+) -> DataFrame:
+    """Build the top-locality tag report from running photo and tag counts.
 
-    Rows with a null tag carry the locality's photo count.
+    The ``k`` names are known before the tag counts are read, so the filter on
+    them reaches the files.
     """
-    photo_counts = counts.where(F.col("tag").isNull()).select("locality", "n")
     top = broadcast_bounded(top_k(photo_counts, [F.desc("n"), F.asc("locality")], k).select("rank", "locality", "n"))
-    tag_counts = counts.where(F.col("tag").isNotNull()).join(top.select("locality"), "locality", "left_semi")
-    return ph.attach_top_tags(top, ph.ranked_tag_list(tag_counts, tags_k))
+    names = [r["locality"] for r in top.select("locality").collect()]
+    return ph.attach_top_tags(top, ph.ranked_tag_list(tag_counts.where(F.col("locality").isin(names)), tags_k))
