@@ -84,6 +84,18 @@ def test_licences_match_comparing_every_template(spark):
     assert len(found) == len(expected) >= 5
 
 
+def licences_in(spark, texts):
+    found = scan_licences(spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCUMENTS)).collect()
+    return sorted((r.doc_id, r.licence) for r in found), {r.passage for r in found}
+
+
+def test_every_licence_notice_is_its_own(spark):
+    notices = [(name, notice) for name, own in TEMPLATES.items() for notice in own]
+    found, _ = licences_in(spark, [" ".join(notice.split()) for _, notice in notices])
+    assert found == [(i, name) for i, (name, _) in enumerate(notices)]
+    assert {"LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC0-1.0", "EPL-2.0", "Zlib"} <= set(TEMPLATES)
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """Made-up texts: an insult is toxic only next to the mention of a group."""

@@ -51,19 +51,88 @@ TEMPLATES = {
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
     ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "LGPL-2.0": [
+        """This library is free software; you can redistribute it and/or modify it under the terms of the
+        GNU Library General Public License as published by the Free Software Foundation; either version 2 of
+        the License, or (at your option) any later version.""",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the
+        GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of
+        the License, or (at your option) any later version.""",
     ],
-    "Unlicense": [
-        "This is free and unencumbered software released into the public domain.",
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of
+        the License, or (at your option) any later version.""",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU Affero General Public License as published by the Free Software Foundation, either version 3 of
+        the License, or (at your option) any later version.""",
+    ],
+    "MPL-1.1": [
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+        you may not use this file except in compliance with the License. You may obtain a copy of the License
+        at http://www.mozilla.org/MPL/""",
+    ],
+    "CDDL-1.0": [
+        """The contents of this file are subject to the terms of the Common Development and Distribution
+        License (the "License"). You may not use this file except in compliance with the License.""",
     ],
+    "EPL-1.0": [
+        """This program and the accompanying materials are made available under the terms of the Eclipse
+        Public License v1.0 which accompanies this distribution, and is available at
+        http://www.eclipse.org/legal/epl-v10.html""",
+    ],
+    "EPL-2.0": [
+        """This program and the accompanying materials are made available under the terms of the Eclipse
+        Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
+        """This program and the accompanying materials are made available under the terms of the Eclipse
+        Public License v2.0 which accompanies this distribution, and is available at
+        https://www.eclipse.org/legal/epl-v20.html""",
+    ],
+    "BSL-1.0": [
+        """Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt
+        or copy at http://www.boost.org/LICENSE_1_0.txt)""",
+    ],
+    "Zlib": [
+        """This software is provided 'as-is', without any express or implied warranty. In no event will the
+        authors be held liable for any damages arising from the use of this software.""",
+        """Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following restrictions:""",
+    ],
+    "EUPL-1.2": [
+        "Licensed under the European Union Public Licence, version 1.2.",
+    ],
+    "OFL-1.1": [
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and
+        neighboring rights to this software to the public domain worldwide. This software is distributed
+        without any warranty.""",
+    ],
+}
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+for _code, _name in CREATIVE_COMMONS.items():
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES[f"CC-{_code}-{_version}"] = [
+            f"Licensed under CC {_code} {_version}.",
+            f"This work is licensed under a Creative Commons {_name} {_version} {_scope} License.",
+        ]
