@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -89,6 +90,21 @@ def licences_in(spark, texts):
     return sorted((r.doc_id, r.licence) for r in found), {r.passage for r in found}
 
 
+def commented(paragraphs, mark):
+    """Paragraphs of a source file's header, wrapped and with a comment mark before every line."""
+    return f"\n{mark}\n".join("\n".join(f"{mark} {line}" for line in textwrap.wrap(" ".join(p.split()), 70)) for p in paragraphs)
+
+
+def test_licences_in_comments_and_inside_longer_lines(spark):
+    mit = "/*\n" + commented(["Copyright (c) 2020 A. Person", *TEMPLATES["MIT"][2:]], " *") + "\n */\nint main() {}"
+    gpl = commented(["A made-up tool.", TEMPLATES["GPL-3.0"][1], "It is given without any promise."], "#")
+    inline = "Some words come first. Released under the MIT License. Then the text goes on, about other things."
+    twice = inline + " It also holds data: Licensed under CC BY-SA 4.0. That is all."
+    found, passages = licences_in(spark, [mit, gpl, inline, twice])
+    assert found == [(0, "MIT"), (0, "MIT"), (1, "GPL-3.0"), (2, "MIT"), (3, "CC-BY-SA-4.0"), (3, "MIT")]
+    assert {"Released under the MIT License.", "Licensed under CC BY-SA 4.0."} <= passages
+
+
 def test_every_licence_notice_is_its_own(spark):
     notices = [(name, notice) for name, own in TEMPLATES.items() for notice in own]
     found, _ = licences_in(spark, [" ".join(notice.split()) for _, notice in notices])
