@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trifold.llm import decontamination, exact_dedup, licences, line_dedup, packing, sharding, simhash, substring_dedup, token_planes, toxicity
+from trifold.llm import decontamination, exact_dedup, licences, line_dedup, packing, sharding, simhash, substring_dedup, token_planes, toxicity, vector_codes
 from trifold.llm.tables import read_table
-from trifold.session import fresh_state_path
+from trifold.operators.joins import join_per_key
+from trifold.session import cut_lineage, fresh_state_path
 
 SHARDS = 24
 SEQUENCE_TOKENS = 1024
@@ -110,3 +112,17 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         digest(F.array_join("items", ",")).alias("items_sha256"), "contaminated",
     )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each and of its label's vectors together."""
+    encoded, codebooks = vector_codes.compress(read_table(spark, root, "embeddings"))
+    label = [F.coalesce("label", F.lit(0)).alias("known_label"), F.col("label").isNull().alias("unlabelled")]
+    errors = encoded.groupBy(*label).agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    rated = join_per_key(encoded.select("*", *label), cut_lineage(errors), ["known_label", "unlabelled"], "n")
+    digits = F.transform("entries", lambda e: F.lower(F.lpad(F.hex(e), 2, "0")))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return rated.select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
