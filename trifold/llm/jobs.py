@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trifold.llm import decontamination, exact_dedup, licences, line_dedup, packing, sharding, simhash, substring_dedup, token_planes, toxicity, vector_codes
+from trifold.llm import decontamination, exact_dedup, licences, line_dedup, packing, quality, sharding, simhash, substring_dedup, token_planes, toxicity, vector_codes
 from trifold.llm.tables import read_table
 from trifold.operators.joins import join_per_key
 from trifold.session import cut_lineage, fresh_state_path
@@ -71,6 +71,15 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fifth."""
+    docs = read_table(spark, root, "documents")
+    model = quality.fit(docs, read_table(spark, root, "labels").where(~held_out("doc_id")))
+    return quality.scored(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 1,024 tokens."""
     return pack_texts(read_table(spark, root, "documents"))
