@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trifold.llm import decontamination, exact_dedup, licences, line_dedup, packing, quality, sharding, simhash, substring_dedup, token_planes, toxicity, vector_codes
+from trifold.llm import decontamination, exact_dedup, licences, line_dedup, packing, quality, ranked_search, sharding, simhash, substring_dedup, token_planes, toxicity, vector_codes
 from trifold.llm.tables import read_table
 from trifold.operators.joins import join_per_key
 from trifold.session import cut_lineage, fresh_state_path
@@ -123,6 +123,14 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_table(spark, root, "documents")
+    path = fresh_state_path(spark, "search-index")
+    ranked_search.build_index(docs).write.parquet(path)
+    return ranked_search.search(spark.read.parquet(path), docs, read_table(spark, root, "benchmark"), k=10)
+
+
 def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Four-byte codes of all embeddings, with the error of each and of its label's vectors together."""
     encoded, codebooks = vector_codes.compress(read_table(spark, root, "embeddings"))
