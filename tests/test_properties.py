@@ -385,3 +385,41 @@ def test_centres_must_have_as_many_coordinates_as_the_points(spark):
         cy.cluster_measurements(t.measurements, t.centroids, dimensions=5)
     with pytest.raises(ValueError):
         cy.assign_clusters(cy.cluster_points(t.measurements, 5), t.centroids)
+
+
+def test_candidates_unite_sets_that_share_any_items(spark):
+    from trifold.operators.itemsets import candidate_itemsets
+
+    def united(sets, k):
+        df = spark.createDataFrame([(s,) for s in sets], "items array<string>")
+        return sorted(tuple(r["items"]) for r in candidate_itemsets(df, k).collect())
+
+    assert united([["a", "b"], ["b", "c"], ["d", "e"]], 3) == [("a", "b", "c")]
+    sets = [list(s) for s in itertools.combinations("abcdef", 3)][::2]
+    expected = {tuple(sorted({*a, *b})) for a, b in itertools.combinations(sets, 2) if len({*a, *b}) == 4}
+    assert united(sets, 4) == sorted(expected)
+
+
+def test_deep_mining_carries_bitmaps_instead_of_baskets(spark):
+    from pyspark.sql import functions as F
+
+    from trifold.operators.itemsets import intersected, item_bitmaps
+
+    baskets = spark.range(1, 100_001).select(
+        F.col("id").alias("number"), F.expr("filter(array(2, 3, 5), x -> id % x = 0)").alias("basket")
+    )
+    items = spark.createDataFrame([([2],), ([3],), ([5],)], "items array<int>")
+    bitmaps = item_bitmaps(baskets, items, [])
+    assert bitmaps.columns == ["items", "chunk", "baskets"] and bitmaps.count() == 3 * 4
+    pairs = spark.createDataFrame([([2, 3],), ([3, 5],)], "items array<int>")
+    found = intersected(bitmaps, pairs, 2, []).groupBy("items").agg(F.sum(F.bitmap_count("baskets"))).collect()
+    assert {tuple(r[0]): r[1] for r in found} == {(2, 3): 16_666, (3, 5): 6_666}
+
+
+def test_centres_of_another_length_are_refused(spark):
+    from trifold.plans import cytometry as cy
+
+    points = spark.createDataFrame([("s", [1.0, 2.0, 3.0, 4.0, 5.0])], "sample_id string, features array<double>")
+    centres = spark.createDataFrame([("1", 0, 1.0, 2.0, 3.0)], "cluster_id string, n bigint, ly6c double, cd11b double, sca1 double")
+    with pytest.raises(ValueError):
+        cy.cluster_sizes(points, centres)

@@ -1,17 +1,20 @@
 """Frequent itemsets, rule splits and association rules as DataFrame jobs.
 
-Baskets stay distributed. Mining is level-wise (Apriori):
-
-* level 1 counts every item with one ``explode`` + ``groupBy``;
-* level k builds candidates from the frequent (k-1)-sets that share their
-  first k-2 items (an equi-join of the small frequent table with itself),
-  then extends each (basket, frequent (k-1)-prefix) row with the candidates
-  of that prefix whose last item is in the basket, and counts.
-
-Only candidate sets are ever materialised per basket, never all item pairs
-of a basket. The candidate table has at most ``|F(k-1)|^2`` rows, a bound
-that depends on basket widths and the support threshold, not on the number
-of baskets; it is broadcast only after its size is checked.
+Mining is level-wise (Apriori) on a vertical layout: baskets are numbered, and
+every frequent set has a bitmap of the baskets that hold it, cut into chunks
+of 32,768 baskets. Only the first level reads the baskets.
+
+* Level 1 explodes the baskets once and collects each item's bitmap.
+* Level k joins the frequent (k-1)-sets on each k-2 items they may share (an
+  equi-join of the small frequent table with itself), and drops every union
+  with an infrequent subset. A candidate's bitmap is the intersection of two
+  of its subsets' bitmaps; its support is the number of bits left.
+
+No row ever holds a whole basket, and a set's bitmap takes one bit a basket
+instead of a copy of the basket. The candidate table has at most
+``|F(k-1)|^2`` rows, a bound that depends on basket widths and the support
+threshold, not on the number of baskets; it is broadcast only after its size
+is checked.
 
 All supports are absolute basket counts, compared with ``min_support * N``
 in double precision.
@@ -81,12 +84,25 @@ def frequent_items(
 
 
 def candidate_itemsets(frequent: DataFrame, k: int, group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Distinct size-``k`` unions of two frequent (k-1)-sets that share their first k-2 items.
+    """Distinct unions of size ``k`` of two frequent (k-1)-sets: ``group_cols..., items (sorted)``."""
+    return _unions(frequent, k, list(group_cols)).drop("pairs")
+
 
-    Returns ``group_cols..., items``. Built with an equi-join on the shared
-    prefix, never a cross join of the whole table.
+def _unions(frequent: DataFrame, k: int, g: list[str]) -> DataFrame:
+    """Each candidate of size ``k`` with the number of pairs of frequent sets that unite to it.
+
+    Two sets of k-1 items have a union of k items when they share k-2, so
+    every set enters the join once for each item it can do without, keyed by
+    the others: an equi-join, never a cross join of the whole table.
     """
-    return _candidates(frequent, list(group_cols), k).select(*group_cols, F.col("cand").alias("items"))
+    sets = frequent.select(*g, F.array_sort("items").alias("items"))
+    parts = sets.select(*g, "items", F.explode("items").alias("own")).select(
+        *g, F.array_remove("items", F.col("own")).alias("shared"), "own"
+    )
+    others = parts.withColumnRenamed("own", "other")
+    united = parts.join(others, [*g, "shared"]).where(F.col("own") < F.col("other"))
+    items = F.array_sort(F.concat("shared", F.array("own", "other")))
+    return united.groupBy(*g, items.alias("items")).agg(F.count(F.lit(1)).alias("pairs"))
 
 
 def union_levels(*levels: DataFrame) -> DataFrame:
@@ -115,10 +131,11 @@ def frequent_itemsets(
     if max_size is not None and max_size < 1:
         raise ValueError(f"max_size must be at least 1, got {max_size}")
     g = list(group_cols)
-    # Baskets are read at every level; save them once to the checkpoint folder.
+    # Saved once to the checkpoint folder, so that every basket keeps its number.
     basket_rows = (
-        baskets.select(*g, F.array_sort(F.array_distinct(F.col(items))).alias("basket"))
+        baskets.select(*g, F.array_distinct(F.col(items)).alias("basket"))
         .where(F.size("basket") > 0)
+        .withColumn("number", F.monotonically_increasing_id())
         .transform(cut_lineage)
     )
     if g:
@@ -126,77 +143,70 @@ def frequent_itemsets(
     else:
         totals = basket_rows.count()
 
-    singles = basket_rows.select(*g, "basket", F.explode("basket").alias("item"))
     level = (
         frequent_items(basket_rows, min_support, g, "basket", totals)
         .select(*g, F.array("item").alias("items"), "support")
         .transform(cut_lineage)
     )
     levels = [level]
-    # Rows (basket, frequent (k-1)-set it contains), extended level by level.
-    holders = (
-        singles.join(level.select(*g, F.col("items")[0].alias("item")), [*g, "item"], "left_semi")
-        .select(*g, "basket", F.array("item").alias("prefix"))
-        .persist()
-    )
-    k = 1
     # Levels and candidates are saved to the checkpoint folder, so counting
     # them reads small files; each count serves both the stop test and the
     # broadcast size check.
-    found = level.count()
+    k, found = 1, level.count()
+    bitmaps = None
     while found and (max_size is None or k < max_size):
         k += 1
-        candidates = cut_lineage(_candidates(level, g, k))
+        # A candidate unites each pair of its k subsets when all of them are frequent.
+        candidates = cut_lineage(_unions(level, k, g).where(F.col("pairs") == k * (k - 1) // 2).drop("pairs"))
         n_candidates = candidates.count()
         if not n_candidates:
             break
-        side = F.broadcast(candidates) if n_candidates <= DEFAULT_BROADCAST_ROWS else candidates
-        matched = holders.join(side, [*g, "prefix"]).where(
-            F.array_contains("basket", F.col("last"))
-        ).select(*g, "basket", "cand")
+        if bitmaps is None:
+            bitmaps = item_bitmaps(basket_rows, _sized(level, found), g)
+        narrowed = intersected(bitmaps, candidates, n_candidates, g)
+        if k != max_size:
+            narrowed.persist()
+        supports = narrowed.groupBy(*g, "items").agg(F.sum(F.bitmap_count("baskets")).alias("support"))
         level = (
-            _with_totals(matched.groupBy(*g, "cand").agg(F.count(F.lit(1)).alias("support")), totals, g)
+            _with_totals(supports, totals, g)
             .where(_meets(F.col("support"), F.col("n_baskets"), min_support))
-            .select(*g, F.col("cand").alias("items"), "support")
+            .select(*g, "items", "support")
             .transform(cut_lineage)
         )
         found = level.count()
-        if not found:
-            break
-        levels.append(level)
-        if max_size is not None and k >= max_size:
-            break
-        frequent = level.select(*g, F.col("items").alias("cand"))
-        frequent = F.broadcast(frequent) if found <= DEFAULT_BROADCAST_ROWS else frequent
-        next_holders = (
-            matched.join(frequent, [*g, "cand"], "left_semi")
-            .select(*g, "basket", F.col("cand").alias("prefix"))
-            .persist()
-        )
-        next_holders.count()
-        holders.unpersist()
-        holders = next_holders
-    holders.unpersist()
+        if found:
+            levels.append(level)
+        bitmaps.unpersist()
+        bitmaps = narrowed
+    if bitmaps is not None:
+        bitmaps.unpersist()
     return union_levels(*levels).select(*g, "items", F.size("items").cast("int").alias("size"), "support")
 
 
-def _candidates(level: DataFrame, g: list[str], k: int) -> DataFrame:
-    """Size-k candidates: two frequent (k-1)-sets sharing their first k-2 items."""
-    a = level.select(
-        *g,
-        F.col("items").alias("prefix"),
-        F.slice("items", 1, k - 2).alias("head"),
-        F.element_at("items", -1).alias("a_last"),
-    )
-    b = level.select(
-        *g,
-        F.slice("items", 1, k - 2).alias("head"),
-        F.element_at("items", -1).alias("last"),
+def _sized(sets: DataFrame, n: int) -> DataFrame:
+    return F.broadcast(sets) if n <= DEFAULT_BROADCAST_ROWS else sets
+
+
+def item_bitmaps(baskets: DataFrame, frequent: DataFrame, g: list[str]) -> DataFrame:
+    """``g..., items, chunk, baskets``: for each frequent item, bitmaps of the numbers of the baskets that hold it."""
+    held = baskets.select(*g, "number", F.explode("basket").alias("item")).select(*g, "number", F.array("item").alias("items"))
+    return (
+        held.join(frequent.select(*g, "items"), [*g, "items"], "left_semi")
+        .groupBy(*g, "items", F.bitmap_bucket_number("number").alias("chunk"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("baskets"))
     )
+
+
+def intersected(bitmaps: DataFrame, candidates: DataFrame, n_candidates: int, g: list[str]) -> DataFrame:
+    """Each candidate's bitmaps, where two of its subsets both have one."""
+    size = F.size("items")
+    subsets = F.array(F.slice("items", F.lit(1), size - 1), F.concat(F.slice("items", F.lit(1), size - 2), F.slice("items", size, F.lit(1))))
+    halves = candidates.select(*g, F.col("items").alias("candidate"), F.explode(subsets).alias("items"))
     return (
-        a.join(b, [*g, "head"])
-        .where(F.col("a_last") < F.col("last"))
-        .select(*g, "prefix", "last", F.concat("prefix", F.array("last")).alias("cand"))
+        bitmaps.join(_sized(halves, 2 * n_candidates), [*g, "items"])
+        .groupBy(*g, F.col("candidate").alias("items"), "chunk")
+        .agg(F.bitmap_and_agg("baskets").alias("baskets"), F.count(F.lit(1)).alias("subsets"))
+        .where(F.col("subsets") == 2).drop("subsets")
     )
 
 

@@ -164,8 +164,10 @@ def cluster_sizes(points: DataFrame, centroids: DataFrame) -> DataFrame:
     """Live point counts of the given centres, which stay in place.
 
     ``cluster_id, n, stored_n, center``; centres with no point are absent.
+    Centres of another length than the points' features are refused.
     """
     centres = load_centres(centroids)
+    cl.validate_centres(centres, cl.feature_length(points, len(centres[0].center)))
     counts = cl.assign(points, centres).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"))
     stored = cl.centres_frame(points.sparkSession, centres).select(
         "cluster_id", F.col("n").alias("stored_n"), "center"
