@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trifold.operators import clustering as cl
 from trifold.operators.itemsets import frequent_itemsets, rule_splits
-from trifold.operators.sketches import misra_gries
+from trifold.operators.sketches import counters_for, frequent_values
 from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import photos as ph
@@ -232,42 +233,24 @@ def test_random_init_is_seeded(spark):
     assert sum(r["n"] for r in a) == cy.cluster_points(t.measurements).count()
 
 
-def test_heavy_hitters_bounds(spark):
-    rng = random.Random(11)
-    values = [rng.choice("abcdefghij") if rng.random() < 0.7 else str(rng.randint(0, 3000)) for _ in range(20000)]
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(4)
-    k = 50
-    est = {r["v"]: r["est"] for r in misra_gries(df, "v", k).collect()}
-    true = {}
-    for v in values:
-        true[v] = true.get(v, 0) + 1
-    bound = len(values) / (k + 1)
-    for v, n in true.items():
-        assert est.get(v, 0) <= n
-        assert est.get(v, 0) >= n - bound
-
-
-def test_grouped_heavy_hitters_bounds(spark):
+@pytest.mark.parametrize("relative_error", [0.2, 0.02, 0.0001])
+def test_frequent_values_are_within_the_stated_error(spark, relative_error):
     rng = random.Random(12)
     rows = []
-    for _ in range(6000):
-        g = rng.choice(["x", "y", "z", "w"])
-        v = rng.choice("ab") if rng.random() < 0.5 else str(rng.randint(0, 200))
+    for _ in range(20_000):
+        g = rng.choice(["x", "y", None, "w"])
+        v = rng.choice(["a", "b", "c", None]) if rng.random() < 0.6 else str(rng.randint(0, 3000))
         rows.append((g, v))
-    df = spark.createDataFrame(rows, "g string, v string").repartition(3)
-    k = 5
-    got = misra_gries(df, "v", k, group_cols=["g"]).collect()
-    est = {(r["g"], r["v"]): r["est"] for r in got}
-    totals = {r["g"]: r["total"] for r in got}
-    true = {}
-    for g, v in rows:
-        true[(g, v)] = true.get((g, v), 0) + 1
-    for g in {g for g, _ in rows}:
-        assert totals[g] == sum(n for (gg, _), n in true.items() if gg == g)
-    for (g, v), n in true.items():
-        e = est.get((g, v), 0)
-        assert e <= n
-        assert e >= n - totals[g] / (k + 1)
+    df = spark.createDataFrame(rows, "g string, v string").repartition(5)
+    found = frequent_values(df, "v", counters_for(relative_error), ["g"]).collect()
+    true = Counter(r for r in rows if r[1] is not None)
+    totals = Counter(g for g, v in rows if v is not None)
+    est = {(r["g"], r["v"]): r["est"] for r in found}
+    assert {r["g"]: r["total"] for r in found} == totals
+    assert all(abs(n - true[key]) <= relative_error * totals[key[0]] for key, n in est.items())
+    assert all(key in est for key, n in true.items() if n > 2 * relative_error * totals[key[0]])
+    if relative_error == 0.0001:
+        assert est == true
 
 
 def test_approx_jobs_within_stated_error(spark):

@@ -1,167 +1,44 @@
-"""Heavy-hitter summaries with bounded error (Misra-Gries, mergeable form).
+"""Estimated counts of frequent values, from Spark's frequent-items sketches.
 
-Every task summarises its own rows with at most ``k`` counters per group:
-it counts each Arrow batch exactly, adds the counts to its summary, and,
-when a group holds more than ``k`` counters, subtracts the (k+1)-th largest
-count from all of them and drops those that reach zero. The summaries of
-all tasks are then added up by an ordinary Spark aggregation.
-
-Guarantees (Agarwal et al., "Mergeable Summaries", PODS 2012): for a group
-with ``T`` rows, every estimate is at most the true count and at least the
-true count minus ``T / (k + 1)``; an item missing from the result has a true
-count of at most ``T / (k + 1)``. Memory per task is ``k`` counters per group
-plus one Arrow batch.
+A sketch keeps a bounded number of counters for a group, however many values
+the group has. Spark builds one per task and group and merges them, so a hot
+group never lies in one task. As long as a group has fewer distinct values
+than counters, its counts are exact.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trifold.session import cut_lineage
+# Most counters a sketch can have.
+MAX_COUNTERS = 1_000_000
 
 
-def _reducers():
-    """The counter-reduction steps, built as closures.
+def counters_for(relative_error: float) -> int:
+    """Counters that keep every estimate within ``relative_error`` times the number of values.
 
-    Closures travel to the Python workers by value, so tasks do not need
-    this package installed where they run.
+    A sketch with room for m values errs by at most 3.5 / m of them, and
+    fills three quarters of its room with counters.
     """
+    return min(MAX_COUNTERS, math.ceil(0.75 * 3.5 / relative_error))
 
-    def reduce_one(counts: pd.Series, k: int) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def reduce_groups(counts: pd.Series, k: int, g: list[str]) -> pd.Series:
-        """Reduce every group of a (group..., item)-indexed count series to at most k counters."""
-        if not g:
-            return reduce_one(counts, k)
-        levels = list(range(len(g)))
-        sizes = counts.groupby(level=levels, dropna=False, sort=False).transform("size")
-        full = sizes > k
-        if not full.any():
-            return counts
-        crowded = counts[full]
-        order = crowded.groupby(level=levels, dropna=False, sort=False).rank(method="first", ascending=False)
-        cut = crowded.where(order == k + 1).groupby(level=levels, dropna=False, sort=False).transform("max")
-        reduced = crowded - cut
-        return pd.concat([counts[~full], reduced[reduced > 0]])
-
-    return reduce_one, reduce_groups
 
-
-def misra_gries(
-    df: DataFrame, item: str, k: int, group_cols: list[str] | tuple[str, ...] = ()
+def frequent_values(
+    df: DataFrame, value: str, counters: int, group_cols: list[str] | tuple[str, ...] = (), most: int | None = None
 ) -> DataFrame:
-    """Estimated counts of frequent ``item`` values (per group).
-
-    Returns ``group_cols..., item, est, total`` where ``total`` is the exact
-    number of non-null items of the group; ``est`` underestimates the true
-    count by at most ``total / (k + 1)``.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    g = list(group_cols)
-    source = df.select(*g, item).where(F.col(item).isNotNull())
-    item_type = source.schema[item].dataType
-    fields = [source.schema[c] for c in g] + [
-        T.StructField(item, item_type),
-        T.StructField("est", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-    schema = T.StructType(fields)
-    keys = [*g, item]
-    columns = [f.name for f in fields]
-    _, reduce_groups = _reducers()
-
-    def summarise(batches):
-        summary = None
-        totals = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch_counts = pdf.groupby(keys, dropna=False, sort=False).size()
-            if g:
-                batch_totals = batch_counts.groupby(level=g, dropna=False, sort=False).sum()
-            else:
-                batch_totals = pd.Series([int(batch_counts.sum())])
-            totals = batch_totals if totals is None else totals.add(batch_totals, fill_value=0)
-            merged = batch_counts if summary is None else summary.add(batch_counts, fill_value=0)
-            summary = reduce_groups(merged, k, g)
-        if summary is None:
-            yield pd.DataFrame([], columns=columns)
-            return
-        out = summary.reset_index()
-        out.columns = [*keys, "est"]
-        out["is_total"] = False
-        tot = totals.reset_index()
-        if g:
-            tot.columns = [*g, "est"]
-        else:
-            tot = tot[[tot.columns[-1]]].rename(columns={tot.columns[-1]: "est"})
-        tot[item] = None
-        tot["is_total"] = True
-        result = pd.concat([out, tot[[*keys, "est", "is_total"]]], ignore_index=True)
-        result["est"] = result["est"].astype("int64")
-        yield result[columns]
+    """``group_cols..., value, est, total``: the ``most`` frequent values (of each group).
 
-    partial = source.mapInPandas(summarise, schema)
-    # At most k + 1 rows per group and task.
-    combined = cut_lineage(partial.groupBy(*g, "is_total", item).agg(F.sum("est").alias("est")))
-    totals = combined.where(F.col("is_total")).select(*g, F.col("est").alias("total"))
-    estimates = combined.where(~F.col("is_total")).select(*g, item, "est")
-    if g:
-        return estimates.join(totals, g)
-    total = totals.first()
-    return estimates.withColumn("total", F.lit(total["total"] if total else 0).cast("long"))
-
-
-def basket_item_estimates(baskets: DataFrame, items: str, relative_error: float) -> DataFrame:
-    """Estimated number of baskets holding each item, in one pass over the baskets.
-
-    Each task counts its baskets' items exactly, then reduces its summary once
-    to ``k = ceil(M / (relative_error * N))`` counters, where ``N`` is its
-    number of baskets and ``M`` its number of items, so its error is below
-    ``relative_error * N``; summed over tasks the error stays below
-    ``relative_error`` times the total number of baskets. A task holds one
-    counter per distinct item it sees, which the item domain bounds.
-    Returns ``item, est, baskets`` (the exact total number of baskets).
+    ``total`` is the exact number of non-null values of the group. Values too
+    rare to be told from noise are left out, as are nulls. Without ``most``,
+    every value that has a counter may be returned.
     """
-    element = baskets.schema[items].dataType.elementType
-    schema = T.StructType(
-        [T.StructField("item", element), T.StructField("est", T.LongType()), T.StructField("is_total", T.BooleanType())]
+    if not 1 <= (most or counters) <= counters <= MAX_COUNTERS:
+        raise ValueError(f"need 1 <= most <= counters <= {MAX_COUNTERS}")
+    summary = F.call_function("approx_top_k", F.col(value), F.lit(most or counters), F.lit(counters))
+    found = df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(summary.alias("_found"), F.count(F.lit(1)).alias("total"))
+    return found.select(*group_cols, F.explode("_found").alias("_one"), "total").select(
+        *group_cols, F.col("_one.item").alias(value), F.col("_one.count").alias("est"), "total"
     )
-    reduce_one, _ = _reducers()
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        n_baskets = 0
-        n_items = 0
-        for pdf in batches:
-            n_baskets += len(pdf)
-            exploded = pdf[items].explode().dropna()
-            n_items += len(exploded)
-            counts = counts.add(exploded.value_counts(), fill_value=0)
-        if n_baskets:
-            k = max(1, math.ceil(n_items / (relative_error * n_baskets)))
-            counts = reduce_one(counts, k)
-        rows = [(item, int(est), False) for item, est in counts.items()]
-        rows.append((None, n_baskets, True))
-        yield pd.DataFrame(rows, columns=["item", "est", "is_total"])
-
-    partial = baskets.select(items).mapInPandas(summarise, schema)
-    combined = cut_lineage(partial.groupBy("is_total", "item").agg(F.sum("est").alias("est")))
-    total = combined.where(F.col("is_total")).agg(F.sum("est")).first()[0] or 0
-    return combined.where(~F.col("is_total")).select("item", "est", F.lit(total).cast("long").alias("baskets"))
-
-
-def counters_for(relative_error: float) -> int:
-    """Counters needed so that ``T / (k + 1) <= relative_error * T``."""
-    return max(1, math.ceil(1.0 / relative_error) - 1)

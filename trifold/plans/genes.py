@@ -21,7 +21,7 @@ from trifold.operators.itemsets import (
     frequent_itemsets,
     rule_splits,
 )
-from trifold.operators.sketches import basket_item_estimates
+from trifold.operators.sketches import MAX_COUNTERS
 from trifold.session import cut_lineage
 
 MIN_SUPPORT = 0.3
@@ -309,15 +309,20 @@ def approx_frequent_genes(
 ) -> DataFrame:
     """Genes in at least ``min_support`` of cohort baskets, estimated in one pass.
 
-    Every estimate is at most the true support and at least the true support
-    minus ``relative_error * N``; genes whose estimate reaches
-    ``(min_support - relative_error) * N`` are reported, so every truly
-    frequent gene appears.
+    The sketch has room for far more genes than there are, so estimates stay
+    within ``relative_error`` times the number of baskets; genes whose
+    estimate reaches ``(min_support - relative_error / 2)`` of the baskets
+    are reported.
     """
-    baskets = patient_gene_baskets(patients, expression).select("genes")
-    est = basket_item_estimates(baskets, "genes", relative_error)
-    floor = (F.lit(float(min_support)) - F.lit(float(relative_error))) * F.col("baskets").cast("double")
-    return est.where(F.col("est").cast("double") >= floor).select(F.col("item").alias("gene_id"), "est")
+    genes = patient_gene_baskets(patients, expression).select(F.posexplode_outer("genes").alias("place", "gene_id"))
+    found = genes.agg(
+        F.call_function("approx_top_k", F.col("gene_id"), F.lit(MAX_COUNTERS), F.lit(MAX_COUNTERS)).alias("found"),
+        F.count(F.when(F.coalesce("place", F.lit(0)) == 0, 1)).alias("baskets"),
+    )
+    floor = F.lit(min_support - relative_error / 2) * F.col("baskets").cast("double")
+    return found.select(F.explode("found").alias("one"), "baskets").select(
+        F.col("one.item").alias("gene_id"), F.col("one.count").alias("est"), floor.alias("floor")
+    ).where(F.col("gene_id").isNotNull() & (F.col("est") >= F.col("floor"))).select("gene_id", "est")
 
 
 def gene_expression_summary(

@@ -9,6 +9,8 @@ partial aggregation instead of landing in one join task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from trifold.functions.photos import (
 from trifold.functions.text import non_empty_tokens
 from trifold.operators.joins import broadcast_bounded, broadcast_if_small
 from trifold.operators.ranking import positions, top_k, top_k_per_group
-from trifold.operators.sketches import counters_for, misra_gries
+from trifold.operators.sketches import counters_for, frequent_values
 from trifold.session import cut_lineage
 
 TOP_LOCALITIES = 50
@@ -439,29 +441,29 @@ def tag_report_lines(report: DataFrame) -> DataFrame:
 def approx_top_localities(
     photos: DataFrame, places: DataFrame, k: int = TOP_LOCALITIES, relative_error: float = 0.0005
 ) -> DataFrame:
-    """The ``k`` most photographed localities from a heavy-hitter summary.
+    """The ``k`` most photographed localities from a frequent-items sketch.
 
-    Each task keeps ``1 / relative_error`` counters whatever the number of
+    The sketch has a fixed number of counters whatever the number of
     localities; every estimate is within ``relative_error`` times the number
-    of credited photos below the true count.
+    of credited photos of the true count.
     """
-    located = photos.join(place_localities(places), "place_id").select("locality")
-    est = misra_gries(located, "locality", counters_for(relative_error))
+    located = locate_photos(photos.select("place_id"), broadcast_if_small(place_localities(places)))
+    est = frequent_values(located, "locality", counters_for(relative_error))
     return top_k(est, [F.desc("est"), F.asc("locality")], k).select("rank", "locality", "est")
 
 
 def approx_locality_tag_counts(
-    photos: DataFrame, places: DataFrame, relative_error: float = 0.001, report_share: float = 0.005
+    photos: DataFrame, places: DataFrame, relative_error: float = 0.001, report_share: float = 0.0075
 ) -> DataFrame:
     """Each locality's frequent cleaned tags with estimated counts.
 
-    Per-locality summaries keep ``1 / relative_error`` counters; a tag is
-    reported when its estimate reaches ``report_share`` of the locality's
-    tag occurrences.
+    Every estimate is within ``relative_error`` times the locality's tag
+    occurrences of the true count; a tag is reported when its estimate
+    reaches ``report_share`` of them.
     """
-    localities = place_localities(places)
+    localities = broadcast_if_small(place_localities(places))
     tokens = drop_place_tags(cleaned_tags(locate_photos(photos, localities), ["locality"]))
-    est = misra_gries(tokens, "tag", counters_for(relative_error), group_cols=["locality"])
+    est = frequent_values(tokens, "tag", counters_for(relative_error), ["locality"], most=math.ceil(1 / (report_share - relative_error)))
     return est.where(F.col("est").cast("double") >= F.lit(report_share) * F.col("total").cast("double")).select(
         "locality", "tag", "est"
     )
