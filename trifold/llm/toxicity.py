@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector
+from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ STEMS = (4, 6)
 MAX_TRAINING_ROWS = 20_000
 # The machine passes over its few rows a hundred times; more partitions would only add tasks.
 TRAINING_PARTITIONS = 4
+# Times the machine is fitted: on terms that tell by themselves, then with those that tell what it missed.
+FITS = 2
 # Chance of letting in any feature that does not differ between the classes.
 CHANCE = 0.01
 NOT_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -47,22 +49,40 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> PipelineModel | No
     """Learn from the documents with a ``toxic`` label (0 or 1; others are ignored).
 
     With more than ``MAX_TRAINING_ROWS`` labelled documents, those with the
-    smallest hash of their id are taken. Only features that differ between
-    the two classes beyond chance enter the machine; if there are none, as
-    without labels of both kinds, there is no model.
+    smallest hash of their id are taken. The machine learns on the terms that
+    differ between the two classes beyond chance. What it then misses is
+    compared with the harmless documents again: a term that is harmless alone
+    but toxic next to another one is in all documents missed for that pair,
+    so it stands out there. Such terms are added and the machine is fitted
+    anew. Without labels of both kinds, or
+    without any telling term, there is no model.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).where(F.col("label").isin(0.0, 1.0))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
-    rows = cut_lineage(featurise(identified(docs, "text").join(F.broadcast(chosen), "doc_id")).select("features", "label"))
+    rows = cut_lineage(featurise(identified(docs, "text").join(F.broadcast(chosen), "doc_id")).select("features", "label").coalesce(TRAINING_PARTITIONS))
     if rows.select("label").distinct().count() < 2:
         return None
+    features, model = telling_features(rows), None
+    for _ in range(FITS):
+        if not features:
+            break
+        slicer = VectorSlicer(inputCol="features", outputCol="telling", indices=sorted(features))
+        machine = FMClassifier(featuresCol="telling", factorSize=4, maxIter=100, stepSize=0.1, regParam=0.0001, initStd=0.1, seed=seed)
+        model = PipelineModel([slicer, machine.fit(cut_lineage(slicer.transform(rows).select("telling", "label")))])
+        missed = model.transform(rows).where((F.col("label") == 0) | (F.col("prediction") == 0)).select("features", "label")
+        added = telling_features(cut_lineage(missed)) - features
+        if not added:
+            break
+        features |= added
+    return model
+
+
+def telling_features(rows: DataFrame) -> set[int]:
+    """Features whose frequency differs between the labels more than chance explains."""
+    if rows.select("label").distinct().count() < 2:
+        return set()
     selector = UnivariateFeatureSelector(featuresCol="features", labelCol="label", outputCol="telling", selectionMode="fwe")
-    selection = selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE).fit(rows)
-    if not selection.selectedFeatures:
-        return None
-    machine = FMClassifier(featuresCol="telling", factorSize=4, maxIter=100, stepSize=0.1, regParam=0.0001, initStd=0.1, seed=seed)
-    telling = selection.transform(rows).select("telling", "label").coalesce(TRAINING_PARTITIONS)
-    return PipelineModel([selection, machine.fit(cut_lineage(telling))])
+    return set(selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE).fit(rows).selectedFeatures)
 
 
 def rated(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
