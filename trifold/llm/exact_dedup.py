@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trifold.llm.tables import identified
+from trifold.operators.joins import broadcast_if_small, join_per_key
 from trifold.session import cut_lineage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# A chunk ends at the first of these letters after 1,000 characters; text that
-# has none of them (other scripts) is cut every 4,000.
-CHUNK = r"(?s).{1000,4000}?[bdgkpvwBDGKPVW]|.{1,4000}"
+# A chunk ends wherever three letters in a row fall in these sets, about every
+# 400 characters. The place depends on nothing before it, so a passage is cut
+# alike wherever it stands. Text without such letters (other scripts) is cut
+# every 4,000 characters.
+CHUNK = r"(?s).{1,4000}?[bdgkpvwBDGKPVW][aeiou][bdgkpvw]|.{1,4000}"
 
 
 def normalised(text: Column) -> Column:
@@ -73,18 +76,20 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text equals an empty one. Of each group the row with most characters in
     its original text stays, then the one with the smallest ``doc_id``.
     """
-    listed = cut_lineage(recipes(docs))
-    repeated = listed.groupBy("recipe").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    candidates = listed.join(repeated, "recipe", "left_semi").select("doc_id")
-    told_apart = ambiguous_chunks(docs, candidates).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "ordinal"))).alias("clashes")
+    listed = cut_lineage(recipes(docs).withColumn("key", F.xxhash64("recipe")))
+    repeated = cut_lineage(listed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1))
+    candidates = cut_lineage(join_per_key(listed.select("doc_id", "key"), repeated, ["key"], "n").select("doc_id"))
+    told_apart = cut_lineage(
+        ambiguous_chunks(docs, broadcast_if_small(candidates)).groupBy("doc_id").agg(
+            F.array_sort(F.collect_list(F.struct("position", "ordinal"))).alias("clashes")
+        )
     )
-    verified = listed.join(told_apart, "doc_id", "left")
-    identity = ["recipe", "clashes"]
-    verified = verified.withColumn("clashes", F.coalesce("clashes", F.array().cast(told_apart.schema["clashes"].dataType)))
-    best = verified.groupBy(*identity).agg(
-        F.max_by("doc_id", F.struct("characters", -F.col("doc_id"))).alias("keep_id"), F.count("*").alias("group_size")
+    verified = listed.join(broadcast_if_small(told_apart), "doc_id", "left")
+    best = verified.groupBy("recipe", "clashes").agg(
+        F.first("text_sha256").alias("text_sha256"),
+        F.max_by("doc_id", F.struct("characters", -F.col("doc_id"))).alias("keep_id"), F.count("*").alias("group_size"),
     )
-    return verified.join(best, identity).select(
+    # Equal texts also share their digest, a shorter key than the recipe.
+    return join_per_key(listed, cut_lineage(best.drop("recipe", "clashes")), ["text_sha256"], "group_size").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
