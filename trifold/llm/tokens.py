@@ -5,7 +5,8 @@ space and then merges bytes inside each word, so equal words always get equal
 ids. Texts are therefore cut at spaces, the distinct words are encoded, and
 the ids are put together again. Texts where a space stands between other white
 space, which the tokenizer groups differently, are encoded whole, as are all
-texts with a tokenizer of another kind.
+texts with a tokenizer of another kind and those that hold the name of a
+special token, which the tokenizer turns into that token.
 """
 
 from __future__ import annotations
@@ -26,17 +27,17 @@ _UNITS_AT_ONCE = 200_000
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer in a JSON file; special tokens' names count as text."""
+    """Encodes texts with the tokenizer in a JSON file."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         settings = json.loads(self.tokenizer.to_str())
         split = settings.get("pre_tokenizer") or {}
         self.by_word = (
             split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
             and not settings.get("normalizer")
         )
+        self.special = [token["content"] for token in settings.get("added_tokens") or []]
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -48,6 +49,8 @@ class TextEncoder:
             yield from self._encode_each(texts.to_pylist())
             return
         grouped = pc.match_substring_regex(texts, _GROUPED_SPACE).to_numpy(zero_copy_only=False)
+        for token in self.special:
+            grouped = grouped | pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         whole = self._encode_each(texts.filter(pa.array(grouped)).to_pylist())
         parts = pc.split_pattern(pc.if_else(pa.array(grouped), "", texts), " ")
         bounds = parts.offsets.to_numpy().astype(np.int64)
