@@ -13,7 +13,7 @@ from trifold.llm.line_dedup import boilerplate_lines, remove_boilerplate
 from trifold.llm.simhash import fingerprint, near_duplicates, near_links
 from trifold.llm.substring_dedup import remove_repeated_passages
 
-from text_tables import CLASHING, DOCUMENTS, any_documents, documents, no_documents, odd_documents, texts_of
+from text_tables import CLASHING, DOCUMENTS, any_documents, documents, no_documents, odd_documents, texts_of, made_up_texts
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -88,8 +88,16 @@ def test_exact_duplicates_match_grouping_by_text(any_documents):
     assert len(found) == len(expected)
 
 
+def test_moved_passages_are_cut_alike():
+    text = "".join(t for t in made_up_texts() if t)
+    text = re.sub(r"\s", "", text)
+    before, after = re.findall(CHUNK, text), re.findall(CHUNK, "x" * 500 + text)
+    assert len(before) > 50 and len(set(before) & set(after)) >= len(set(before)) - 1
+
+
 def test_texts_that_differ_in_chunk_order_are_kept(spark):
-    chunks = re.findall(CHUNK, "".join(f"sentence{i}b" for i in range(900)))
+    chunks = re.findall(CHUNK, "".join(f"sentence{i}bab" for i in range(90)))
+    assert len(chunks) == 90
     rows = [(1, "".join(chunks[:3]), "", "", 0), (2, "".join([chunks[1], chunks[0], chunks[2]]), "", "", 0)]
     assert all(r.kept for r in exact_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect())
 
@@ -100,7 +108,9 @@ def test_texts_with_equal_chunk_hashes_are_told_apart(spark, monkeypatch):
     from trifold.llm import exact_dedup
 
     # A hash of two values makes different chunks clash.
-    weak = lambda c: F.pmod(F.length(c), F.lit(2)).cast("long")
+    def weak(c):
+        return F.pmod(F.length(c), F.lit(2)).cast("long")
+
     monkeypatch.setattr(exact_dedup, "chunk_hash", weak)
     rows = [(i, t, "", "", 0) for i, t in enumerate(["aa", "a a", "bb", "b", "c", "b ", None, "dddd"])]
     found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()
@@ -124,13 +134,25 @@ def test_repeated_passages_match_a_word_by_word_version(any_documents):
     assert sum(r.n_removed for r in found) > 0 and len(found) == len(texts)
 
 
+BLANKS = " \t\r\x0b\x0c"
+
+
+def test_boilerplate_with_other_line_ends_is_the_same(spark):
+    rows = [(i, f"own {i}" + end + "\tWe use cookies" + end + "last" * i, "en", f"site{i}", 0) for i in range(12) for end in ["\r\n" if i % 2 else "\n"]]
+    found = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), min_sites=10).collect()}
+    assert found == {i: f"own {i}" + ("\r\n" if i % 2 else "\n") + "last" * i for i in range(12)}
+
+
 def test_boilerplate_matches_exact_site_counts(any_documents):
     rows = any_documents.select("doc_id", "text", "source").collect()
     sites = defaultdict(set)
     for r in rows:
         for line in (r.text or "").split("\n"):
-            sites[line.strip(" ")].add(r.source)
-    keep = lambda line: not line.strip(" ") or len(sites[line.strip(" ")]) < 4
+            sites[line.strip(BLANKS)].add(r.source)
+
+    def keep(line: str) -> bool:
+        return not line.strip(BLANKS) or len(sites[line.strip(BLANKS)]) < 4
+
     expected = {r.doc_id: None if r.text is None else "\n".join(filter(keep, r.text.split("\n"))) for r in rows}
     found = remove_boilerplate(any_documents, min_sites=4).collect()
     assert {r.doc_id: r.text for r in found} == expected

@@ -57,6 +57,16 @@ def test_an_empty_benchmark_hits_nothing(spark, odd_documents):
     assert not benchmark_overlap(odd_documents, nothing).where("n_hit > 0 or contaminated").count()
 
 
+@pytest.mark.parametrize("pass_bytes", [10**9, 100])
+def test_every_row_has_its_own_overlap(spark, pass_bytes):
+    copied = " ".join(f"word{i}" for i in map("abcdefghijklmnop".__getitem__, range(15)))
+    rows = [(1, copied), (1, copied), (1, "clean text"), (2, None), (2, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCUMENTS)
+    benchmark = spark.createDataFrame([(i, f"{copied} {i * 'x'}") for i in range(1, 9)], "item_id int, text string")
+    found = [(r.doc_id, r.n_words, r.n_hit, len(r["items"])) for r in benchmark_overlap(docs, benchmark, pass_bytes).collect()]
+    assert sorted(found) == [(1, 2, 0, 0), (1, 15, 15, 8), (1, 15, 15, 8), (2, 0, 0, 0), (2, 0, 0, 0)]
+
+
 def pair_set(text):
     words = words_of(text)
     return set(zip(words, words[1:]))
@@ -141,6 +151,25 @@ def test_toxicity_learns_pairs_of_terms(insults):
     assert kept.count() == sum(r.score < 0.5 for r in scores)
 
 
+def test_toxicity_learns_what_a_common_word_adds(spark):
+    """Made-up texts: one word is toxic only next to a common mention, another one always."""
+    rng = random.Random(3)
+    filler = [a + b + c for a in "bdfgk" for b in "aeiou" for c in ("lm", "rt", "sp", "nk")]
+    rows, kinds = [], {}
+    for i in range(16_000):
+        mention, insult, always = rng.random() < 0.1, rng.random() < 0.03, rng.random() < 0.05
+        words = rng.choices(filler, k=12) + ["neighbours"] * mention + ["grobian"] * insult + ["vile"] * always
+        rows.append((i, " ".join(words), "en", "s", 0))
+        kinds[i] = (mention, insult, always)
+    docs = spark.createDataFrame(rows, DOCUMENTS).repartition(4)
+    labels = spark.createDataFrame([(i, int(a or (m and g))) for i, (m, g, a) in kinds.items()], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in scored(docs, fit(docs, labels.where("doc_id % 4 != 0"))).where("doc_id % 4 = 0").collect()}
+    pairs = [s >= 0.5 for i, s in scores.items() if kinds[i] == (True, True, False)]
+    alone = [s >= 0.5 for i, s in scores.items() if kinds[i] in ((True, False, False), (False, True, False))]
+    assert len(pairs) > 5 and sum(pairs) >= 0.9 * len(pairs)
+    assert sum(alone) <= 0.01 * len(alone)
+
+
 def test_toxicity_without_labels_of_both_kinds(insults):
     docs, labels = insults
     assert fit(docs, labels.where("toxic = 1")) is None is fit(docs, labels.limit(0))

@@ -65,3 +65,16 @@ def test_stages_accept_an_empty_table(spark, root):
     empty = spark.createDataFrame([], DOCUMENTS)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, root).collect() == []
+
+
+def test_stages_judge_rows_and_not_ids(spark, root, scratch_dir):
+    """Made-up texts: one row is delivered twice, and a clean text has the id of a copied one."""
+    clean, copied, doubled = (" ".join(f"{word}{i}" for i in range(60)) for word in ("clean", "copied", "doubled"))
+    rows = [(1, copied), (2, copied), (2, clean), (3, doubled), (3, doubled), (None, copied + " once more")]
+    path = f"{scratch_dir}/repeated-ids"
+    spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCUMENTS).write.parquet(path)
+    kept = spark.read.parquet(path)
+    for number, stage in enumerate((corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated)):
+        stage(spark, kept, root).write.parquet(f"{path}-{number}")
+        kept = spark.read.parquet(f"{path}-{number}")
+        assert sorted(r.text for r in kept.where("doc_id is not null").collect()) == sorted([clean, copied, doubled])

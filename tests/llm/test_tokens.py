@@ -22,12 +22,11 @@ from text_tables import any_documents, documents, made_up_texts, no_documents, o
 
 def plain_ids(tokenizer_file: str, texts: list[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer_file):
-    texts = made_up_texts() + ["it's  <|endoftext|> 3.14", "a\n b", "a \nb", "a\n\n  b", "tail \n", " \n\n x", "\r\n a \r\n"]
+    texts = made_up_texts() + ["it's  <|endoftext|> 3.14", "a<|endoftext|>b c", "a\n b", "a \nb", "a\n\n  b", "tail \n", " \n\n x", "\r\n a \r\n"]
     found = [ids.tolist() for ids in encoder(tokenizer_file).encode(pa.array(texts))]
     assert found == plain_ids(tokenizer_file, texts)
 
