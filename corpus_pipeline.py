@@ -2,11 +2,18 @@
 
 Each stage takes the documents that the one before it kept and returns those
 it keeps, with all their columns; the last one returns the packed sequences.
-Rows without a ``doc_id`` pass the filters and are left out of the sequences.
+
+Filters judge rows, not ids: of rows that repeat, one stays, and a text isn't
+lost because another one with its ``doc_id`` is dropped. Rows without a
+``doc_id`` are judged like all others and left out of the sequences. The
+documents given to a stage must be a stored table, which has its rows in the
+same order each time it is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +33,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that are equal but for white space."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    return without(docs, lambda rows: exact_duplicates(rows).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs, words=3, max_bits=2).where(F.col("doc_id") != F.col("component_id")))
+    """Keep the first document of each group of near-duplicates."""
+    return without(docs, lambda rows: near_duplicates(rows, words=3, max_bits=2).where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of which less than a twentieth is benchmark text."""
-    return without(docs, benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return without(docs, lambda rows: benchmark_overlap(rows, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +51,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return jobs.pack_texts(docs)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``find`` does not return when each has an id of its own."""
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct(*docs.columns).alias("document"))
+    dropped = find(rows.select("doc_id", "text")).select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("document.*")
 
 
 STAGES = [
