@@ -514,6 +514,12 @@ def locality_travel_flows(spark: SparkSession, root: str) -> DataFrame:
     return jn.locality_travel_flows(t.photos, t.places)
 
 
+def traveller_hubs(spark: SparkSession, root: str) -> DataFrame:
+    """Localities scored as travel hubs, where arrivals from other hubs count for more."""
+    t = Tables(spark, root)
+    return jn.traveller_hubs(t.photos, t.places)
+
+
 def unplaced_photo_localities(spark: SparkSession, root: str) -> DataFrame:
     """Localities for photos without one, from the uploader's nearest photo in time."""
     t = Tables(spark, root)
