@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -11,6 +12,7 @@ from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import photos as ph
 from trifold.plans import upserts as up
+from trifold.sources import tables
 from trifold.sources.tables import Tables
 from trifold.streaming import queries as sq
 
@@ -153,3 +155,20 @@ def test_changelog_compaction_keeps_results(spark):
     assert os.path.isdir(os.path.join(state, "locality_counts", "_snapshots"))
     want = ph.locality_photo_counts(t.photos, t.places)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_weekly_counts_take_late_readings_and_copies_once(spark):
+    scratch = tempfile.mkdtemp(prefix="trifold-weeks-")
+    source, state = os.path.join(scratch, "incoming"), os.path.join(scratch, "state")
+    patients = spark.createDataFrame([("p", 50, "f", "", "leukemia leukemia flu", 1.0), ("q", 50, "f", "", "lymphoma", 1.0)], tables.PATIENTS)
+    monday = datetime(2018, 1, 8)
+    deliveries = [
+        [(1, "p", 42, 2e6, monday), (2, "q", 42, 2e6, monday - timedelta(microseconds=1)), (3, "q", 42, 1_250_000.0, monday)],
+        # A copy of the first reading, and one that comes late.
+        [(1, "p", 42, 2e6, monday), (4, "q", 42, 2e6, datetime(2018, 1, 1)), (5, "q", 7, 2e6, monday)],
+        [(2, "q", 42, 2e6, monday - timedelta(microseconds=1)), (6, "p ", 42, 2e6, monday)],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, tables.TIMED_READINGS).coalesce(1).write.mode("append").parquet(source)
+        found = sq.weekly_cancer_type_counts(spark, source, patients, state, max_files_per_trigger=1).collect()
+    assert sorted(map(tuple, found)) == [(date(2018, 1, 1), "lymphoma", 2), (date(2018, 1, 8), "leukemia", 2)]

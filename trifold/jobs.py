@@ -15,6 +15,7 @@ from trifold.plans import cytometry as cy
 from trifold.plans import genes as gn
 from trifold.plans import journeys as jn
 from trifold.plans import photos as ph
+from trifold.plans import suggestions as sg
 from trifold.plans import upserts as up
 from trifold.session import fresh_state_path
 from trifold.sources.tables import Tables, table_path
@@ -413,6 +414,13 @@ def streaming_cancer_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return sq.cancer_type_counts(spark, table_path(root, "expression"), t.patients, state)
 
 
+def weekly_cancer_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cancer type counts kept current over follow-up readings, late and repeated ones included."""
+    t = Tables(spark, root)
+    state = fresh_state_path(spark, "weekly_cancer_type_counts")
+    return sq.weekly_cancer_type_counts(spark, table_path(root, "timed_readings"), t.patients, state)
+
+
 def streaming_researcher_counts(spark: SparkSession, root: str) -> DataFrame:
     """Researcher measurement counts kept current over a measurement stream."""
     t = Tables(spark, root)
@@ -554,3 +562,20 @@ def cluster_count_choice(spark: SparkSession, root: str) -> DataFrame:
     """Clusterings into 1 to 10 clusters, with their costs."""
     t = Tables(spark, root)
     return cy.cluster_count_choice(t.measurements)
+
+
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tags most closely tied to each tag in regular use."""
+    return sg.related_tags(Tables(spark, root).photos)
+
+
+def locality_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Five new localities for each uploader, from where uploaders of the same localities went."""
+    t = Tables(spark, root)
+    return sg.locality_recommendations(t.photos, t.places)
+
+
+def instrument_marker_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How differently each instrument reads each marker."""
+    t = Tables(spark, root)
+    return cy.instrument_marker_shift(t.measurements, t.experiments)

@@ -23,6 +23,8 @@ from trifold.functions.cytometry import (
     researcher_names,
 )
 from trifold.operators import clustering as cl
+from trifold.operators.joins import broadcast_if_small
+from trifold.session import cut_lineage
 from trifold.sources.tables import MARKERS
 
 ITERATIONS = 10
@@ -484,3 +486,57 @@ def cluster_count_choice(measurements: DataFrame, max_clusters: int = 10, dimens
     runs = cl.growing_kmeans(cluster_points(measurements, dimensions), max_clusters, len(feature_columns(dimensions)))
     rows = [(k, [list(c.center) for c in centres], cost) for k, (centres, cost) in enumerate(runs, 1)]
     return measurements.sparkSession.createDataFrame(rows, "k int, centers array<array<double>>, cost double")
+
+
+def instrument_marker_shift(measurements: DataFrame, experiments: DataFrame) -> DataFrame:
+    """How differently each instrument reads each marker: ``instrument, marker, n, n_others, shift``.
+
+    The shift is the greatest difference, over all values x, between the share
+    of the instrument's values up to x and the same share among all other
+    instruments (the two-sample Kolmogorov-Smirnov distance). Between two
+    neighbouring values of an instrument its own share stays the same, so the
+    greatest difference lies at one of its values or just before it.
+
+    Values are counted first and then dealt out by ranges. Each range adds up
+    its own counts, and the totals of earlier ranges are added as offsets, so
+    no task sorts all values of a marker.
+    """
+    gated = gate_measurements(measurements)
+    instruments = experiments.groupBy("sample_id").agg(F.min("instrument").alias("instrument"))
+    readings = F.array(*[F.struct(F.lit(i).alias("marker"), F.col(m).alias("value")) for i, m in enumerate(MARKERS)])
+    values = (
+        gated.join(broadcast_if_small(instruments), "sample_id")
+        .select("instrument", F.explode(readings).alias("reading")).select("instrument", "reading.*")
+        .where(is_finite(F.col("value")))
+    )
+    counts = values.groupBy("marker", "value", "instrument").agg(F.count("*").alias("n"))
+    ranges = int(measurements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(counts.repartitionByRange(ranges, "marker", "value").withColumn("range", F.spark_partition_id()))
+
+    totals = ranged.groupBy("range", "marker", "instrument").agg(F.sum("n").alias("n"))
+    before = (Window.unboundedPreceding, -1)
+    own, every = Window.partitionBy("marker", "instrument"), Window.partitionBy("marker")
+    # One row per range, marker and instrument.
+    offsets = cut_lineage(
+        totals.select(
+            "range", "marker", "instrument", F.sum("n").over(own).alias("own_total"), F.sum("n").over(every).alias("total"),
+            F.coalesce(F.sum("n").over(own.orderBy("range").rowsBetween(*before)), F.lit(0)).alias("own_offset"),
+            F.coalesce(F.sum("n").over(every.orderBy("range").rangeBetween(*before)), F.lit(0)).alias("offset"),
+        )
+    )
+    local = Window.partitionBy("range", "marker")
+    summed = ranged.select(
+        "*", F.sum("n").over(local.orderBy("value")).alias("upto"),
+        F.sum("n").over(Window.partitionBy("range", "marker", "value")).alias("here"),
+        F.sum("n").over(Window.partitionBy("range", "marker", "instrument").orderBy("value")).alias("own_upto"),
+    ).join(broadcast_if_small(offsets), ["range", "marker", "instrument"])
+    others = F.col("total") - F.col("own_total")
+
+    def difference(own_seen, seen):
+        return F.abs(own_seen / F.col("own_total") - (seen - own_seen) / others)
+
+    own_seen, seen = F.col("own_offset") + F.col("own_upto"), F.col("offset") + F.col("upto")
+    shift = F.greatest(difference(own_seen, seen), difference(own_seen - F.col("n"), seen - F.col("here")))
+    return summed.where(others > 0).groupBy("instrument", "marker", F.col("own_total").alias("n"), others.alias("n_others")).agg(
+        F.max(shift).alias("shift")
+    ).select("instrument", "marker", "n", "n_others", "shift")

@@ -50,6 +50,16 @@ EXPRESSION = T.StructType(
     ]
 )
 
+TIMED_READINGS = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("gene_id", T.LongType()),
+        T.StructField("expression_value", T.DoubleType()),
+        T.StructField("read_at", T.TimestampNTZType()),
+    ]
+)
+
 EXPERIMENTS = T.StructType(
     [
         T.StructField("sample_id", T.StringType()),
@@ -97,6 +107,7 @@ SCHEMAS = {
     "places": PLACES,
     "patients": PATIENTS,
     "expression": EXPRESSION,
+    "timed_readings": TIMED_READINGS,
     "experiments": EXPERIMENTS,
     "measurements": MEASUREMENTS,
     "centroids": CENTROIDS,

@@ -154,6 +154,36 @@ def cancer_type_counts(
     )
 
 
+def weekly_cancer_type_counts(
+    spark: SparkSession,
+    readings_path: str,
+    patients: DataFrame,
+    state_dir: str,
+    gene: int = gn.GENE,
+    threshold: float = ACTIVE_THRESHOLD,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Per week and cancer type, diagnosis and active reading pairs: ``week_start, disease, n``.
+
+    Weeks start on Monday. A reading counts in the week it was read, however
+    late it arrives. Records with one ``reading_id`` are copies and count once,
+    however far apart they arrive, so the ids of all active readings of the
+    gene stay in the stream's state. Each batch writes the weeks it changed.
+    """
+    stream = _source(spark, readings_path, tables.TIMED_READINGS, max_files_per_trigger)
+    active = stream.where(
+        is_active(F.col("gene_id"), F.col("expression_value"), threshold) & (F.col("gene_id") == F.lit(gene))
+    )
+    day = F.to_date("read_at")
+    readings = active.dropDuplicates(["reading_id"]).select("patient_id", F.date_sub(day, F.weekday(day)).alias("week_start"))
+    diagnoses = gn.cancer_diagnoses(patients).groupBy("patient_id", "disease").agg(F.count(F.lit(1)).alias("dn"))
+    counts = _join_static(readings, diagnoses, "patient_id").groupBy("week_start", "disease").agg(F.sum("dn").alias("n"))
+    return _keyed_counts(
+        spark, counts, state_dir, "weekly_counts", ["week_start", "disease"], "week_start date, disease string, n bigint", compact_every
+    )
+
+
 def researcher_counts(
     spark: SparkSession,
     measurements_path: str,
