@@ -5,16 +5,19 @@ every pair of terms, the product of two short learned vectors. It can so learn
 that an insult next to the mention of a group is worse than either alone,
 which additive weights can't express.
 
-Terms are the stems (first letters) of lower-cased words, hashed into a fixed
-number of features, so inflected and compounded forms of a word share weights.
+Terms are lower-cased words and their stems (first letters), hashed into a
+fixed number of features. Through the stems, inflected and compounded forms of
+a word share weights; the whole word tells apart those that only start alike.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +38,9 @@ NOT_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def terms(text: Column) -> Column:
-    """The stems of a text's distinct words; none for a null or empty one."""
+    """A text's distinct words and their stems; none for a null or empty one."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_LETTERS))
-    return F.flatten(F.transform(F.array_remove(words, ""), lambda w: F.array(*[F.substring(w, 1, n) for n in STEMS])))
+    return F.flatten(F.transform(F.array_remove(words, ""), lambda w: F.array(w, *[F.substring(w, 1, n) for n in STEMS])))
 
 
 def featurise(texts: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> PipelineModel | No
         machine = FMClassifier(featuresCol="telling", factorSize=4, maxIter=100, stepSize=0.1, regParam=0.0001, initStd=0.1, seed=seed)
         model = PipelineModel([slicer, machine.fit(cut_lineage(slicer.transform(rows).select("telling", "label")))])
         missed = model.transform(rows).where((F.col("label") == 0) | (F.col("prediction") == 0)).select("features", "label")
-        added = telling_features(cut_lineage(missed)) - features
+        added = features_of_the_missed(cut_lineage(missed)) - features
         if not added:
             break
         features |= added
@@ -85,6 +88,26 @@ def telling_features(rows: DataFrame) -> set[int]:
     return set(selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE).fit(rows).selectedFeatures)
 
 
+def features_of_the_missed(rows: DataFrame) -> set[int]:
+    """Features that stand out among the few toxic documents left, by the likelihood ratio.
+
+    For each feature this compares the share of toxic documents among those
+    that have it with the share among all. Unlike the chi-squared test it does
+    not take a rare term's chance meeting with a toxic document for a sign.
+    """
+    total = Summarizer.sum(F.col("features")).alias("total")
+    sums = {r.label: (r.n, r.total.toArray()) for r in rows.groupBy("label").agg(F.count("*").alias("n"), total).collect()}
+    if len(sums) < 2:
+        return set()
+    (harmless, harmless_with), (toxic, toxic_with) = sums[0.0], sums[1.0]
+    having = harmless_with + toxic_with
+    evidence = np.zeros(FEATURES)
+    for found, n in ((harmless_with, harmless), (toxic_with, toxic)):
+        some = found > 0
+        evidence[some] += found[some] * np.log(found[some] / having[some] * (harmless + toxic) / n)
+    return set(np.flatnonzero(evidence > np.log(FEATURES / CHANCE)).tolist())
+
+
 def rated(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
     """``texts`` without its ``text`` but with a ``score``, the probability of being toxic; 0 without a model."""
     if model is None:
