@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.functions.photos import clean_tags
-from trifold.operators.joins import broadcast_if_small, join_per_key
+from trifold.operators.joins import broadcast_if_small
 from trifold.operators.ranking import top_k_per_group
 from trifold.operators.similarity import similar_items
+from trifold.operators.unseen import nearest_unseen
 from trifold.plans.photos import place_localities
 from trifold.session import cut_lineage
 
@@ -41,33 +42,7 @@ def locality_recommendations(photos: DataFrame, places: DataFrame, k: int = 5) -
     divided by the number who visited at least one. A new locality scores its
     highest similarity to one the uploader has visited, named in ``because``;
     ties go to the smaller name.
-
-    An uploader with v visited localities only needs the first v - 1 + k
-    neighbours of each: at most v - 1 of them are visited, and k new ones
-    ahead of a candidate keep it out of the result.
     """
     been = photos.select("owner_id", "place_id").distinct().join(place_localities(places), "place_id")
     visits = cut_lineage(been.select("owner_id", "locality").distinct())
-    needed = F.count("*").over(Window.partitionBy("owner_id")) + k - 1
-    wanted = cut_lineage(visits.withColumn("needed", needed))
-    most = wanted.agg(F.max("needed")).first()[0] or k
-    neighbours = top_k_per_group(
-        similar_items(visits, "owner_id", "locality"), ["item"], [F.desc("similarity"), F.asc("other")], most, "place"
-    )
-    visitors = visits.groupBy("locality").agg(F.count("*").alias("visitors"))
-    listed = cut_lineage(neighbours.withColumnRenamed("item", "locality").join(visitors, "locality"))
-    longest = listed.groupBy("locality").agg(F.max("place").alias("longest"), F.first("visitors").alias("visitors"))
-    # Each visit asks for its neighbours one by one, so a popular locality's visitors are spread over many keys.
-    asked = join_per_key(wanted, cut_lineage(longest), ["locality"], "visitors").select(
-        "owner_id", "locality", F.explode(F.sequence(F.lit(1), F.least("needed", "longest").cast("int"))).alias("place")
-    )
-    found = join_per_key(asked, listed, ["locality", "place"], "visitors")
-    # The highest similarity, then the smallest name, is the least pair.
-    reason = F.struct((-F.col("similarity")).alias("distance"), F.col("locality").alias("because"))
-    scored = found.groupBy("owner_id", F.col("other").alias("locality")).agg(F.min(reason).alias("reason"))
-    new = scored.join(visits, ["owner_id", "locality"], "left_anti").select(
-        "owner_id", "locality", (-F.col("reason.distance")).alias("score"), "reason.because"
-    )
-    return top_k_per_group(new, ["owner_id"], [F.desc("score"), F.asc("locality")], k).select(
-        "owner_id", "rank", "locality", "score", "because"
-    )
+    return nearest_unseen(visits, "owner_id", "locality", k)
