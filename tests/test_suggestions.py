@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from trifold.operators import similarity
 from trifold.operators.similarity import similar_items
 from trifold.plans.cytometry import instrument_marker_shift
@@ -33,6 +37,36 @@ def test_sets_larger_than_one_task_forms_pairs_for(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_only_pairs_near_the_top_leave_the_tasks(spark):
+    numbers = np.random.default_rng(1)
+    sets = [set(numbers.zipf(1.3, 30)[:size].clip(1, 90).tolist()) for size in numbers.integers(1, 30, 400)] * 2
+    members = spark.createDataFrame([(g, i) for g, items in enumerate(sets) for i in items], "g int, i int")
+    every = similar_items(members, "g", "i", least=4)
+    few = similar_items(members, "g", "i", k=3, least=4)
+    holders = {i: {g for g, items in enumerate(sets) if i in items} for i in set().union(*sets)}
+    holders = {i: groups for i, groups in holders.items() if len(groups) >= 4}
+    expected = {(a, b, len(holders[a] & holders[b]), len(holders[a] & holders[b]) / len(holders[a] | holders[b])) for a in holders for b in holders if a != b and holders[a] & holders[b]}
+    assert sorted(map(tuple, every.collect())) == sorted(expected)
+    found = sorted(map(tuple, few.collect()))
+    best = {r for a in holders for r in sorted((r for r in expected if r[0] == a), key=lambda r: (-r[3], r[1]))[:3]}
+    assert best <= set(found) <= expected and len(found) == len(set(found)) < len(expected)
+
+
+def test_pairs_counted_a_few_elements_at_a_time(monkeypatch):
+    monkeypatch.setattr(similarity, "AT_ONCE", 4)
+    sets, sizes = pa.record_batch({"items": [[1, 2, 3, 5], [1, 3], [2, 3, 4, 5]], "n": [2, 1, 1]}), [3, 3, 4, 1, 3]
+    known = {"items": [[1, 2, 3, 4, 5]], "n": [sizes], "is_set": [False]}
+    found = {}
+    for part in range(2):
+        dealt = [b.filter(pc.equal(b["part"], part)) for b in similarity.deal(iter([sets]), 2)]
+        batches = [b.append_column("is_set", pa.array([True] * b.num_rows, pa.bool_())) for b in dealt]
+        first = pa.record_batch({"part": pa.array([part], pa.int32()), **known}).cast(batches[0].schema)
+        for batch in similarity.pairs_of_part(iter([first, *batches]), 2, None, 1):
+            found |= {(r["a"], r["b"]): r["shared"] for r in batch.to_pylist()}
+    one_way = {(1, 2): 2, (1, 3): 3, (1, 5): 2, (2, 3): 3, (2, 4): 1, (2, 5): 3, (3, 4): 1, (3, 5): 3, (4, 5): 1}
+    assert found == one_way | {(b, a): n for (a, b), n in one_way.items()}
+
+
 def test_recommendations_name_the_visited_locality_behind_them(spark):
     places = spark.createDataFrame([(p, 1, 0.0, 0.0, p.upper(), "7") for p in "abcd"], SCHEMAS["places"])
     been = {"ann": "ab", "bob": "abc", "cat": "c", "dan": "d", "eve": "a"}

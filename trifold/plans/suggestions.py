@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.functions.photos import clean_tags
-from trifold.operators.joins import broadcast_if_small
 from trifold.operators.ranking import top_k_per_group
 from trifold.operators.similarity import similar_items
 from trifold.operators.unseen import nearest_unseen
@@ -22,13 +21,9 @@ def related_tags(photos: DataFrame, min_photos: int = 5, k: int = 10) -> DataFra
     the smaller tag. Tags on fewer than ``min_photos`` photos are left out.
     Records that share a photo id are one photo.
     """
-    tags = photos.select("photo_id", F.array_distinct(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tags"))
-    per_photo = cut_lineage(
-        tags.where(F.size("tags") > 0).groupBy("photo_id").agg(F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags"))
-    )
-    tagged = per_photo.select("photo_id", F.explode("tags").alias("tag"))
-    regular = cut_lineage(tagged.groupBy("tag").agg(F.count("*").alias("n")).where(F.col("n") >= min_photos).select("tag"))
-    pairs = similar_items(tagged.join(broadcast_if_small(regular), "tag"), "photo_id", "tag")
+    # Unlike explode, explode_outer adds no filter that would clean the tags a second time.
+    tagged = photos.select("photo_id", F.explode_outer(clean_tags(F.col("tags"), F.col("date_taken"))).alias("tag"))
+    pairs = similar_items(tagged, "photo_id", "tag", k, min_photos)
     return top_k_per_group(pairs, ["item"], [F.desc("similarity"), F.asc("other")], k).select(
         F.col("item").alias("tag"), "rank", F.col("other").alias("related"), F.col("shared").alias("photos"),
         F.col("similarity").alias("strength"),
